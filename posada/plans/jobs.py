@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import analyses, loaders
+from posada.plans import analyses, catalog, channels, clients, graph, loaders, quality, stays, texts
 from posada.plans.inputs import HotelInputs
 
 
@@ -128,3 +128,169 @@ def client_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reservations_by_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.reservations_by_room_type(HotelInputs(spark, base_dir).reservations)
+
+
+# Menu graph -----------------------------------------------------------------
+
+
+def _graph(t: HotelInputs) -> graph.MenuGraph:
+    return graph.build_menu_graph(t.menus, t.raw("menus"), t.dishes_raw, t.edges)
+
+
+def build_menu_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _graph(HotelInputs(spark, base_dir)).edges
+
+
+def flatten_menu_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.flatten_menu_graph(_graph(HotelInputs(spark, base_dir)))
+
+
+def dangling_menu_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return graph.dangling_menu_edges(t.edges, _graph(t).edges)
+
+
+def menu_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return graph.menu_cogroup(t.edges, t.raw("menus"))
+
+
+def dish_ingredients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.dish_ingredients(HotelInputs(spark, base_dir).dishes_raw)
+
+
+def ingredient_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.ingredient_frequency(HotelInputs(spark, base_dir).dishes_raw)
+
+
+def menu_allergens(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return graph.menu_allergens(_graph(t).edges, t.dishes_raw)
+
+
+def menu_dish_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.menu_dish_components(_graph(HotelInputs(spark, base_dir)).edges)
+
+
+# Stays ----------------------------------------------------------------------
+
+def nights_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.nights_per_client(HotelInputs(spark, base_dir).reservations)
+
+
+def stay_stats_by_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.stay_stats_by_room_type(HotelInputs(spark, base_dir).reservations)
+
+
+def top_clients_by_nights(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    return stays.top_clients_by_nights(HotelInputs(spark, base_dir).reservations, k)
+
+
+def stay_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.stay_length_distribution(HotelInputs(spark, base_dir).reservations)
+
+
+def guest_visit_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.guest_visit_frequency(HotelInputs(spark, base_dir).reservations)
+
+
+def nightly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.nightly_occupancy(HotelInputs(spark, base_dir).reservations)
+
+
+def room_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return stays.room_revenue_by_month(t.reservations, t.rooms)
+
+
+def room_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.room_double_bookings(HotelInputs(spark, base_dir).reservations)
+
+
+def stay_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return stays.stay_length_quantiles(t.reservations, t.restaurants)
+
+
+def approx_distinct_clients_per_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.approx_distinct_clients_per_restaurant(HotelInputs(spark, base_dir).reservations)
+
+
+def client_stay_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stays.client_stay_history(HotelInputs(spark, base_dir).reservations)
+
+
+def sample_reservations(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                        seed: int = 42) -> DataFrame:
+    return stays.sample_reservations(HotelInputs(spark, base_dir).reservations, fraction, seed)
+
+
+# Clients --------------------------------------------------------------------
+
+def client_names_upper(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clients.client_names_upper(HotelInputs(spark, base_dir).clients)
+
+
+def client_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clients.client_profile_history(HotelInputs(spark, base_dir).documents)
+
+
+def preference_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return clients.preference_mismatch(t.reservations, t.clients)
+
+
+# Catalogues and quality -----------------------------------------------------
+
+def describe_menu_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.describe_menu_prices(HotelInputs(spark, base_dir).menus)
+
+
+def menu_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.menu_totals(HotelInputs(spark, base_dir).menus)
+
+
+def unknown_room_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.unknown_room_types(HotelInputs(spark, base_dir).reservations)
+
+
+def hotel_staff_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return catalog.hotel_staff_roster(t.hotels, t.employees)
+
+
+def restaurant_menu_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return catalog.restaurant_menu_reconciliation(t.restaurants, t.menus)
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return quality.check_constraints(t.raw("clientes"), t.raw("menus"), t.raw("platos"),
+                                     t.raw("empleados"), t.raw("hoteles"), t.blocks)
+
+
+def cluster_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return texts.cluster_word_count(spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
+                                    .select("text"))
+
+
+# Both channels --------------------------------------------------------------
+
+def all_reservation_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return channels.all_reservation_records(t.reservations, t.messages)
+
+
+def clients_in_both_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return channels.clients_in_both_channels(t.reservations, t.messages)
+
+
+def reservation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return channels.reservation_upsert(t.reservations, t.messages)
+
+
+def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return channels.booking_lead_time(HotelInputs(spark, base_dir).messages)

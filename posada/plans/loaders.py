@@ -188,11 +188,11 @@ def _block_label_sql(label: str) -> str:
             f"' ' || chr(9)), '')")
 
 
-def _int_sql(expr: str) -> str:
+def int_sql(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '[0-9]{{1,18}}') THEN CAST({expr} AS BIGINT) END"
 
 
-def _date_sql(expr: str) -> str:
+def date_sql(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN TRY_CAST({expr} AS DATE) END")
 
@@ -200,9 +200,9 @@ def _date_sql(expr: str) -> str:
 def _typed_label_sql(label: str, col: str) -> str:
     raw = _block_label_sql(label)
     if col in INTEGER_COLUMNS:
-        return _int_sql(raw)
+        return int_sql(raw)
     if col in DATE_COLUMNS:
-        return _date_sql(raw)
+        return date_sql(raw)
     return raw
 
 
@@ -237,7 +237,7 @@ LOADED_MENUS_SQL = (
 LOADED_DISHES_SQL = "SELECT platoID AS id_plato, nombre, ingredientes, alergenos FROM platos"
 
 LOADED_EMPLOYEES_SQL = (
-    "SELECT id_empleado, nombre, puesto, " + _date_sql("fecha_contratacion")
+    "SELECT id_empleado, nombre, puesto, " + date_sql("fecha_contratacion")
     + " AS fecha_contratacion FROM empleados"
 )
 

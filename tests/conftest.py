@@ -16,7 +16,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from posada.session import build_session
 
 TABLES = ("hoteles", "empleados", "habitaciones", "restaurantes", "clientes", "reserva_bloques",
-          "reserva_mensajes", "menus", "platos", "relaciones")
+          "reserva_mensajes", "menus", "platos", "relaciones", "documents")
 
 
 def data_dir(sf: str) -> str:
@@ -49,12 +49,15 @@ def odd() -> str:
 def duck_rows(base_dir: str, sql: str) -> list[tuple]:
     import duckdb
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
@@ -73,7 +76,7 @@ def _norm(v):
 
 
 def as_bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in (r if isinstance(r, tuple) else tuple(r))) for r in rows)
+    return Counter(tuple(_norm(v) for v in tuple(r)) for r in rows)
 
 
 def assert_same_rows(spark_df, duck: list[tuple]):
