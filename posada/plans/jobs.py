@@ -9,8 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import analyses, catalog, channels, clients, graph, loaders, quality, stays, texts
+from posada.plans import (analyses, catalog, channels, clients, forecast, graph, lake, loaders,
+                          prediction, quality, report, stays, texts)
 from posada.plans.inputs import HotelInputs
+from posada.schemas import RAW
+from posada.session import run_dir
+from posada.sources.files import scan_format
+from posada.sources.tables import table_path
+from posada.streaming import jobs as streams
+from posada.streaming import publish
+from posada.streaming.sources import stream_files
 
 
 # Loaders --------------------------------------------------------------------
@@ -294,3 +302,115 @@ def reservation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.booking_lead_time(HotelInputs(spark, base_dir).messages)
+
+
+# Lake, publishing, report, forecast ----------------------------------------
+
+def stage_restaurants_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return lake.stage_restaurants_rooms(spark, t.restaurants, t.rooms, run_dir(spark, "stage"))
+
+
+def export_tables_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return lake.export_tables_to_lake(spark, {"empleados": t.employees, "hoteles": t.hotels},
+                                      run_dir(spark, "snapshots"))
+
+
+def land_raw_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    root = run_dir(spark, "landing")
+    manifest = [
+        lake.Landing("clientes", t.raw("clientes"), "json", f"{root}/clientes", RAW["clientes"]),
+        lake.Landing("restaurantes", t.restaurants, "json", f"{root}/restaurantes", RAW["restaurantes"]),
+        lake.Landing("habitaciones", t.rooms, "csv", f"{root}/habitaciones", RAW["habitaciones"]),
+        lake.Landing("menus", t.raw("menus"), "csv", f"{root}/menus", RAW["menus"]),
+        lake.Landing("platos", t.dishes_raw, "csv", f"{root}/platos", RAW["platos"]),
+    ]
+    return lake.land(spark, manifest)
+
+
+def publish_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.reservation_messages(HotelInputs(spark, base_dir).blocks)
+
+
+def publish_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.client_messages(loaders.load_documents(HotelInputs(spark, base_dir).documents))
+
+
+def publish_menu_dishes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.menu_dish_messages(graph.flatten_menu_graph(_graph(HotelInputs(spark, base_dir))))
+
+
+def full_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return report.full_report(spark, t.reservations, t.clients, t.menus, t.dishes_raw, t.dishes,
+                              t.edges, t.hotels, t.restaurants, run_dir(spark, "report"))
+
+
+def arrival_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return forecast.arrival_forecast(t.reservations, t.restaurants)
+
+
+def preference_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return prediction.preference_prediction(t.reservations, t.clients)
+
+
+# Streams over the tables, run until the available input is consumed --------
+
+def _stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return stream_files(spark, table_path(base_dir, name), RAW[name])
+
+
+def stream_clients_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "clients-csv"), run_dir(spark, "clients-csv-cp")
+    streams.run_to_end(streams.stream_clients_to_lake(
+        _stream_table(spark, base_dir, "clientes").select(*publish.CLIENT_FIELDS), out, cp,
+        available_now=True))
+    return scan_format(spark, "csv", out, streams.CLIENT_ROW, multiLine="true")
+
+
+def stream_menu_dishes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    out, cp = run_dir(spark, "menu-dishes"), run_dir(spark, "menu-dishes-cp")
+    edges = _stream_table(spark, base_dir, "relaciones")
+    kept = graph.MenuGraph(t.menus, t.dishes, None)
+    streams.run_to_end(streams.stream_menu_dishes(edges, kept, out, cp, available_now=True))
+    return spark.read.parquet(out)
+
+
+def stream_reservation_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "dedup"), run_dir(spark, "dedup-cp")
+    streams.run_to_end(streams.stream_reservation_dedup(
+        _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
+    return spark.read.schema("msg_offset bigint, value binary").parquet(out)
+
+
+def stream_arrivals_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "arrivals"), run_dir(spark, "arrivals-cp")
+    streams.run_to_end(streams.stream_arrivals_per_day(
+        _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
+    return streams.arrivals_per_day_table(spark, out)
+
+
+def stream_messages_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "per-hour"), run_dir(spark, "per-hour-cp")
+    streams.run_to_end(streams.stream_messages_per_hour(
+        _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
+    return streams.messages_per_hour_table(spark, out)
+
+
+def stream_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "bad-messages"), run_dir(spark, "bad-messages-cp")
+    streams.run_to_end(streams.stream_bad_messages(
+        _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
+    return spark.read.schema("msg_offset bigint, motivo string, value binary").parquet(out)
+
+
+def client_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = run_dir(spark, "clients-table"), run_dir(spark, "clients-table-cp")
+    streams.run_to_end(streams.client_upsert_stream(
+        _stream_table(spark, base_dir, "clientes"), out, cp, available_now=True))
+    return streams.current_clients(spark, out)

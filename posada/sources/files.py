@@ -73,10 +73,11 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 def scan_format(spark: SparkSession, fmt: str, path: str, schema: str | None = None,
                 **options) -> DataFrame:
-    """Any file format by name, with the options that make CSV and JSON exact."""
-    reader = spark.read.format(fmt).options(**options)
+    """Any file format by name. CSV defaults to a header and the ``\\N`` null
+    marker that the lake's CSV sink writes."""
     if fmt == "csv":
-        reader = reader.option("header", options.get("header", True)).option("escape", '"')
+        options = {"header": "true", "escape": '"', "nullValue": "\\N", **options}
+    reader = spark.read.format(fmt).options(**options)
     if schema:
         reader = reader.schema(schema)
     return reader.load(path)
