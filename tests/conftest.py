@@ -25,7 +25,8 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "posada-tests", {"spark.sql.shuffle.partitions": "4"})
+    session = build_session("local[4]", "posada-tests", {"spark.sql.shuffle.partitions": "4",
+                                                          "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
