@@ -35,10 +35,3 @@ def read_reservation_export(spark: SparkSession, path: str) -> DataFrame:
                     F.when(F.col("_seq") == F.col("_first"), F.col("value"))
                      .otherwise(F.concat(F.lit(MARKER), F.col("value"))).alias("value"))
             .where(F.col("value") != ""))
-
-
-def write_reservation_export(blocks: DataFrame, path: str) -> None:
-    """Write blocks back as export text: range-partitioned on ``posicion`` so
-    each part file holds a contiguous, ordered run of blocks."""
-    (blocks.repartitionByRange("posicion").sortWithinPartitions("posicion")
-     .select("value").write.mode("overwrite").option("lineSep", "").text(path))
