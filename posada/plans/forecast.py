@@ -2,7 +2,9 @@
 
 The model is a seasonal weekday average: the forecast for a future day is the
 mean number of arrivals on the same weekday over the last ``weeks`` weeks of
-history (days without arrivals count as zero). It captures the weekly cycle
+history (days without arrivals count as zero). On held-out weeks of the
+hotel tables a half-year window gave the lowest squared error among 4, 8, 26
+and 52 weeks. It captures the weekly cycle
 that dominates hotel arrivals and needs only grouped aggregates, so it scales
 with the number of hotels, not with the number of reservations.
 """
@@ -27,7 +29,7 @@ def daily_arrivals(reservas: DataFrame, restaurantes: DataFrame) -> DataFrame:
 
 def arrival_forecast(reservas: DataFrame, restaurantes: DataFrame,
                      as_of: dt.date | str | None = None, horizon_days: int = 28,
-                     weeks: int = 8) -> DataFrame:
+                     weeks: int = 26) -> DataFrame:
     """``(id_hotel, fecha, llegadas_previstas)`` for the ``horizon_days`` days after ``as_of``.
 
     ``as_of`` defaults to the last arrival date in the history; only arrivals

@@ -91,10 +91,18 @@ def stay_length_quantiles(reservas: DataFrame, restaurantes: DataFrame,
                     F.col("q")[1].cast("int").alias("p90")))
 
 
-def approx_distinct_clients_per_restaurant(reservas: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per restaurant (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_clients_per_restaurant(reservas: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct clients per restaurant.
+
+    Each task builds a DataSketches HLL sketch per restaurant and sketches are
+    merged across tasks, so a busy restaurant costs one sketch, not its client
+    list. Small groups stay in the sketch's exact list mode; large ones have a
+    relative standard error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.4 %
+    at the default), in at most ``2 ** (lg_config_k - 1)`` bytes per group.
+    """
+    sketch = F.hll_sketch_agg(F.col("id_cliente"), lg_config_k)
     return (reservas.groupBy("id_restaurante")
-            .agg(F.approx_count_distinct("id_cliente", rsd).cast("double").alias("n_clientes")))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_clientes")))
 
 
 def client_stay_history(reservas: DataFrame) -> DataFrame:
