@@ -113,7 +113,7 @@ def test_stay_length_quantiles_rank_tolerance(spark, sf001):
         assert got[h].n == n
         for q, v in ((0.5, got[h].p50), (0.9, got[h].p90)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
-            assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n) + 1
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
 
 
 def test_arrival_forecast_beats_flat_average_on_held_out_weeks(spark, sf001):
