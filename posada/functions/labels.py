@@ -24,16 +24,36 @@ def header_id(block: Column | str) -> Column:
     return F.when(block.rlike(_HEADER), F.regexp_extract(block, _HEADER, 1))
 
 
-def label_values(block: Column | str, label: str) -> Column:
-    """Every raw value of ``label`` lines in the block, in line order."""
+def block_lines(block: Column | str) -> Column:
+    """The block's lines, cut at LF (a trailing CR stays on each line)."""
     block = F.col(block) if isinstance(block, str) else block
-    pattern = r"(?dm)^\Q" + label + r"\E:(.*?)\r?$"
-    return F.regexp_extract_all(block, F.lit(pattern), 1)
+    return F.split(block, "\n", -1)
+
+
+def label_values(block: Column | str, label: str) -> Column:
+    """Every raw value of ``label`` lines in the block, in line order, trailing CR removed."""
+    prefix = label + ":"
+    lines = F.filter(block_lines(block), lambda line: line.startswith(prefix))
+    return F.transform(lines, lambda line: F.regexp_replace(F.substring(line, len(prefix) + 1, 1 << 30),
+                                                            "\r$", ""))
+
+
+def label_value_in_lines(lines: Column, label: str) -> Column:
+    """The trimmed value of the last ``label`` line among ``lines``, or null."""
+    prefix = label + ":"
+    last = F.try_element_at(F.filter(lines, lambda line: line.startswith(prefix)), F.lit(-1))
+    value = F.regexp_replace(F.substring(last, len(prefix) + 1, 1 << 30), "\r$", "")
+    return trim_blanks(value)
 
 
 def label_value(block: Column | str, label: str) -> Column:
-    """The trimmed value of the last ``label`` line, or null when there is none."""
-    return trim_blanks(F.try_element_at(label_values(block, label), F.lit(-1)))
+    """The trimmed value of the last ``label`` line, or null when there is none.
+
+    Filtering the block's lines by prefix is about twice as fast as scanning
+    the text with a multi-line regular expression. To extract several labels,
+    split once into a column and use :func:`label_value_in_lines`.
+    """
+    return label_value_in_lines(block_lines(block), label)
 
 
 def first_line(block: Column | str) -> Column:

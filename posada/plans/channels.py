@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from posada.functions.codec import decode_json, is_json_object
 from posada.functions.text import trim_blanks
-from posada.plans.loaders import LOADED_RESERVATIONS_SQL, date_sql, int_sql, type_reservation
+from posada.plans.loaders import LOADED_RESERVATIONS_SQL, date_sql, int_sql, spread, type_reservation
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS, RESERVATION_ID_LABEL,
                             RESERVATION_LABELS, RESERVATION_MESSAGE)
 
 
 def decode_reservation_messages(messages: DataFrame) -> DataFrame:
     """Raw message fields as text plus ``_ok`` (decodes to a JSON object)."""
-    decoded = messages.select("msg_offset", "ts_kafka", "value",
+    decoded = spread(messages, "msg_offset").select("msg_offset", "ts_kafka", "value",
                               decode_json(F.col("value"), RESERVATION_MESSAGE).alias("m"))
     return decoded.select(
         "msg_offset", "ts_kafka", "value",

@@ -385,7 +385,7 @@ def stream_reservation_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = run_dir(spark, "dedup"), run_dir(spark, "dedup-cp")
     streams.run_to_end(streams.stream_reservation_dedup(
         _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
-    return spark.read.schema("msg_offset bigint, value binary").parquet(out)
+    return streams.first_copies(spark, out)
 
 
 def stream_arrivals_per_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posada.functions.labels import header_id, label_value
+from posada.functions.labels import block_lines, header_id, label_value_in_lines
 from posada.functions.text import parse_flag, strict_bigint, strict_date
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS,
                             RESERVATION_LABELS)
@@ -24,15 +24,31 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a CPU-heavy input on ``key`` when its scan gives fewer
+    tasks than the cluster has cores (a few large files); a large input read
+    in many splits is left as it is, so no shuffle is added at scale."""
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores, key)
+    return df
+
+
 def reservation_fields(blocks: DataFrame) -> DataFrame:
     """Per block: ``posicion``, the header id text and the seven raw label values.
 
-    Blocks without a valid header have a null ``id_text``.
+    Blocks without a valid header have a null ``id_text``. The block is split
+    into lines once, in its own projection, and every label reads that array.
     """
-    return blocks.select(
-        "posicion",
-        header_id("value").alias("id_text"),
-        *[label_value("value", label).alias(col) for label, col in RESERVATION_LABELS.items()],
+    lines = blocks.select("posicion", header_id("value").alias("id_text"),
+                          block_lines("value").alias("_lines"))
+    return lines.select(
+        "posicion", "id_text",
+        *[label_value_in_lines(F.col("_lines"), label).alias(col)
+          for label, col in RESERVATION_LABELS.items()],
     )
 
 
@@ -59,7 +75,7 @@ def parse_reservation_blocks(blocks: DataFrame) -> Loaded:
     wins. ``max_by`` keeps this a single hash aggregation with a map-side
     partial step, so a repeated id never gathers its blocks in one place.
     """
-    fields = reservation_fields(blocks)
+    fields = reservation_fields(spread(blocks, "posicion"))
     valid = type_reservation(fields.where(F.col("id_text").isNotNull()))
     cols = [c for c in RESERVATION_COLUMNS if c != "id_reserva"]
     latest = (valid.groupBy("id_reserva")

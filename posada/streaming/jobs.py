@@ -9,13 +9,9 @@ replaces its earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from posada.functions.codec import decode_json
 from posada.plans.channels import decode_reservation_messages, parse_reservation_messages
@@ -65,31 +61,27 @@ def stream_menu_dishes(edges: DataFrame, graph: MenuGraph, path: str, checkpoint
     return _trigger(writer, available_now, processing_time).start(path)
 
 
-def _first_copies(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-offset copy of a message value the first time it is seen."""
-    frames = list(rows)
-    if state.exists:
-        return
-    batch = pd.concat(frames)
-    state.update((True,))
-    yield batch.nsmallest(1, "msg_offset")[["msg_offset", "value"]]
-
-
 def stream_reservation_dedup(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = False,
                              processing_time: str | None = None) -> StreamingQuery:
-    """Append each distinct message value once, with its smallest offset.
+    """Keep each distinct message value once, with its smallest offset.
 
-    State is kept per distinct value (byte-exact), so a redelivery arriving in
-    any later micro-batch is recognised; within a batch the copy with the
-    smallest offset is kept.
+    A streaming aggregation keeps the smallest offset per distinct value
+    (byte-exact) in the state store, so a redelivery in any later micro-batch
+    is recognised. Every micro-batch appends the values it touched, with
+    their smallest offset so far, to an update log; :func:`first_copies`
+    reads the kept messages from it.
     """
-    firsts = (messages.select("msg_offset", "value").groupBy("value")
-              .applyInPandasWithState(_first_copies, "msg_offset bigint, value binary",
-                                      "seen boolean", "append", GroupStateTimeout.NoTimeout))
-    writer = (firsts.writeStream.format("parquet").outputMode("append")
+    firsts = messages.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(_log_writer(path))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start(path)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def first_copies(spark: SparkSession, path: str) -> DataFrame:
+    """The kept messages: one row per distinct value with its smallest offset."""
+    log = read_log(spark, path, "value binary, msg_offset bigint")
+    return log.groupBy("value").agg(F.min("msg_offset").alias("msg_offset")).select("msg_offset", "value")
 
 
 def _log_writer(path: str):

@@ -31,7 +31,7 @@ def test_messages_dedup_keeps_smallest_offset_and_survives_restart(spark, sf001)
     out, cp = tempfile.mkdtemp(prefix="dedup-"), tempfile.mkdtemp(prefix="dedup-cp-")
     msgs = stream_files(spark, folder, RAW["reserva_mensajes"])
     streams.run_to_end(streams.stream_reservation_dedup(msgs, out, cp, available_now=True))
-    first = spark.read.parquet(out)
+    first = streams.first_copies(spark, out)
     raw = spark.read.parquet(src)
     want = raw.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
     assert as_bag(first.select("msg_offset", "value").collect()) == as_bag(want.select("msg_offset", "value").collect())
@@ -39,7 +39,8 @@ def test_messages_dedup_keeps_smallest_offset_and_survives_restart(spark, sf001)
     shutil.copy(src, os.path.join(folder, "part-1.parquet"))
     streams.run_to_end(streams.stream_reservation_dedup(
         stream_files(spark, folder, RAW["reserva_mensajes"]), out, cp, available_now=True))
-    assert spark.read.parquet(out).count() == want.count()
+    assert as_bag(streams.first_copies(spark, out).collect()) == as_bag(
+        want.select("msg_offset", "value").collect())
 
 
 def test_arrivals_per_day_equals_batch_count(spark, sf001):
