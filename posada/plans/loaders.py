@@ -72,15 +72,17 @@ def parse_reservation_blocks(blocks: DataFrame) -> Loaded:
     """Typed reservations, one row per ``id_reserva``, and the quarantined blocks.
 
     Among valid blocks sharing an id, the one with the greatest ``posicion``
-    wins. ``max_by`` keeps this a single hash aggregation with a map-side
-    partial step, so a repeated id never gathers its blocks in one place.
+    wins. The choice is a first-row-per-id window, which Spark plans as a
+    group limit with a map-side partial step (a repeated id is cut to one row
+    per task before the shuffle). The window reads only the id and position,
+    so a query that uses a few reservation columns never parses the others.
     """
     fields = reservation_fields(spread(blocks, "posicion"))
     valid = type_reservation(fields.where(F.col("id_text").isNotNull()))
-    cols = [c for c in RESERVATION_COLUMNS if c != "id_reserva"]
-    latest = (valid.groupBy("id_reserva")
-              .agg(F.max_by(F.struct(*cols), F.col("posicion")).alias("r"))
-              .select("id_reserva", *[F.col("r")[c].alias(c) for c in cols]))
+    newest_first = Window.partitionBy("id_reserva").orderBy(F.desc("posicion"))
+    latest = (valid.withColumn("_rank", F.row_number().over(newest_first))
+              .where(F.col("_rank") == 1)
+              .select(*RESERVATION_COLUMNS))
     quarantine = (blocks.join(fields.where(F.col("id_text").isNull()).select("posicion"),
                               "posicion", "left_semi"))
     return Loaded(latest, quarantine)
@@ -100,14 +102,15 @@ def valid_blocks(blocks: DataFrame) -> DataFrame:
 def load_clients(docs: DataFrame) -> DataFrame:
     """One current row per client: the document with the greatest ``_id``.
 
-    Fields are copied exactly; the preference field is renamed.
+    Fields are copied exactly; the preference field is renamed. The choice is
+    a first-row-per-client window (a group limit with a map-side partial step),
+    so unused fields are pruned from the scan.
     """
-    return (docs.groupBy("id_cliente")
-            .agg(F.max_by(F.struct("nombre", "direccion", "preferencias_alimenticias"),
-                          F.col("_id")).alias("d"))
-            .select("id_cliente", F.col("d.nombre").alias("nombre"),
-                    F.col("d.direccion").alias("direccion"),
-                    F.col("d.preferencias_alimenticias").alias("preferencias_dieteticas")))
+    newest_first = Window.partitionBy("id_cliente").orderBy(F.desc("_id"))
+    return (docs.withColumn("_rank", F.row_number().over(newest_first))
+            .where(F.col("_rank") == 1)
+            .select("id_cliente", "nombre", "direccion",
+                    F.col("preferencias_alimenticias").alias("preferencias_dieteticas")))
 
 
 def parse_menus(menus: DataFrame) -> Loaded:
@@ -163,10 +166,10 @@ def load_documents(docs: DataFrame) -> DataFrame:
 
     Rows equal in ``_id`` are copies, so any one of them stands for the group.
     """
-    fields = ("id_cliente", "nombre", "direccion", "preferencias_alimenticias")
-    return (docs.groupBy("_id")
-            .agg(F.min(F.struct(*fields)).alias("d"))
-            .select("_id", *[F.col(f"d.{f}").alias(f) for f in fields]))
+    one_copy = Window.partitionBy("_id").orderBy("id_cliente")
+    return (docs.withColumn("_rank", F.row_number().over(one_copy))
+            .where(F.col("_rank") == 1)
+            .select("_id", "id_cliente", "nombre", "direccion", "preferencias_alimenticias"))
 
 
 def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
