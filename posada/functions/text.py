@@ -63,13 +63,15 @@ def too_long(c: Column | str, limit: int) -> Column:
 
 @F.pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    # Columns normalised here hold few distinct values (food names, allergens),
+    # so each batch normalises every distinct value once.
+    distinct = {v: unicodedata.normalize("NFC", v) for v in values.dropna().unique()}
+    return values.map(lambda v: distinct[v] if isinstance(v, str) else None)
 
 
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC form. Pure-ASCII text is passed through without leaving the JVM."""
-    c = _col(c)
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), c).otherwise(_nfc(c))
+    """Unicode NFC form (composed accents)."""
+    return _nfc(_col(c))
 
 
 def normalise_token(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ Parsed messages are typed exactly like exported blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.codec import decode_json, is_json_object
@@ -56,17 +56,19 @@ def clients_in_both_channels(reservas: DataFrame, messages: DataFrame) -> DataFr
 def reservation_upsert(reservas: DataFrame, messages: DataFrame) -> DataFrame:
     """Reservations after applying the topic's changes: per id, the latest message wins.
 
-    Changes are reduced to their latest message per id with ``max_by`` (one
-    aggregation with map-side partial results) and merged with a full outer
+    Changes are reduced to their latest message per id with a group-limited
+    window (cut map-side before the shuffle) and merged with a full outer
     join on the id, so reapplying the same messages gives the same table.
     """
     cols = [c for c in RESERVATION_COLUMNS if c != "id_reserva"]
-    latest = (parse_reservation_messages(messages).groupBy("id_reserva")
-              .agg(F.max_by(F.struct(*cols), F.col("msg_offset")).alias("c")))
+    newest_first = Window.partitionBy("id_reserva").orderBy(F.desc("msg_offset"))
+    latest = (parse_reservation_messages(messages)
+              .withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
+              .select("id_reserva", F.lit(True).alias("_changed"),
+                      *[F.col(c).alias(f"_new_{c}") for c in cols]))
     merged = reservas.join(latest, "id_reserva", "full")
     return merged.select("id_reserva", *[
-        F.when(F.col("c").isNotNull(), F.col("c")[col]).otherwise(F.col(col)).alias(col)
-        for col in cols])
+        F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
 
 
 def booking_lead_time(messages: DataFrame) -> DataFrame:

@@ -40,13 +40,15 @@ def preference_mismatch(reservas: DataFrame, clientes: DataFrame) -> DataFrame:
     client's stored preference, and how many of them differ (case, padding and
     accent encoding ignored).
 
-    Reservations are counted per (client, restaurant, requested food) before
-    the join, which folds a hot client into few rows.
+    Reservations are counted per (client, restaurant, raw requested food)
+    before anything else, which folds a hot client into few rows; the texts
+    are normalised after that count, so the normalisation sees each distinct
+    text of a group once instead of once per reservation.
     """
-    asked = (reservas.where(F.col("id_cliente").isNotNull())
-             .select("id_cliente", "id_restaurante", _comparable("preferencias_comida").alias("pedida"))
-             .where(F.col("pedida").isNotNull())
-             .groupBy("id_cliente", "id_restaurante", "pedida").agg(F.count("*").alias("n")))
+    asked = (reservas.where(F.col("id_cliente").isNotNull() & F.col("preferencias_comida").isNotNull())
+             .groupBy("id_cliente", "id_restaurante", "preferencias_comida").agg(F.count("*").alias("n"))
+             .select("id_cliente", "id_restaurante", _comparable("preferencias_comida").alias("pedida"), "n")
+             .where(F.col("pedida").isNotNull()))
     stored = (clientes.select("id_cliente", _comparable("preferencias_dieteticas").alias("guardada"))
               .where(F.col("guardada").isNotNull()))
     both = asked.join(stored, "id_cliente")

@@ -17,11 +17,16 @@ from posada.functions.text import normalise_token
 
 
 def requested_food(reservas: DataFrame) -> DataFrame:
-    """``(id_cliente, comida, n)``: normalised food requests per client."""
-    return (reservas.where(F.col("id_cliente").isNotNull())
-            .select("id_cliente", normalise_token("preferencias_comida").alias("comida"))
+    """``(id_cliente, comida, n)``: normalised food requests per client.
+
+    Requests are counted per raw text first, so normalisation runs once per
+    distinct (client, text) rather than once per reservation.
+    """
+    raw = (reservas.where(F.col("id_cliente").isNotNull() & F.col("preferencias_comida").isNotNull())
+           .groupBy("id_cliente", "preferencias_comida").agg(F.count("*").alias("n")))
+    return (raw.select("id_cliente", normalise_token("preferencias_comida").alias("comida"), "n")
             .where(F.col("comida").isNotNull())
-            .groupBy("id_cliente", "comida").agg(F.count("*").alias("n")))
+            .groupBy("id_cliente", "comida").agg(F.sum("n").alias("n")))
 
 
 def predict_from_requests(reservas: DataFrame) -> DataFrame:

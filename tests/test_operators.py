@@ -155,3 +155,19 @@ def test_nightly_counts_and_overlaps_match_brute_force(spark):
     got = {r.id_habitacion: (r.n_pares, r.max_simultaneas)
            for r in overlap_stats(stays_df, "id_habitacion").collect()}
     assert got == want
+
+
+def test_text_normalisation(spark):
+    from posada.functions.text import nfc, normalise_token, parse_flag, strict_bigint, strict_date
+    decomposed = "Omnívora".replace("í", "í")
+    df = spark.createDataFrame([(decomposed,), ("  SIN Gluten\t",), (None,), ("",)], "t string")
+    got = [r[0] for r in df.select(nfc("t")).collect()]
+    assert got == ["Omnívora", "  SIN Gluten\t", None, ""]
+    got = [r[0] for r in df.select(normalise_token("t")).collect()]
+    assert got == ["omnívora", "sin gluten", None, None]
+    vals = spark.createDataFrame([(" True ",), ("FALSE",), ("yes",), ("007",), ("2024-02-29",),
+                                  ("2023-02-29",), ("1234567890123456789",)], "v string")
+    rows = vals.select(parse_flag("v"), strict_bigint("v"), strict_date("v")).collect()
+    assert [r[0] for r in rows] == [True, False, None, None, None, None, None]
+    assert [r[1] for r in rows] == [None, None, None, 7, None, None, None]
+    assert [r[2] for r in rows] == [None, None, None, None, dt.date(2024, 2, 29), None, None]
