@@ -162,9 +162,9 @@ def test_text_normalisation(spark):
     decomposed = "Omnívora".replace("í", "í")
     df = spark.createDataFrame([(decomposed,), ("  SIN Gluten\t",), (None,), ("",)], "t string")
     got = [r[0] for r in df.select(nfc("t")).collect()]
-    assert got == ["Omnívora", "  SIN Gluten\t", None, ""]
+    assert got == ["Omn\u00edvora", "  SIN Gluten\t", None, ""]
     got = [r[0] for r in df.select(normalise_token("t")).collect()]
-    assert got == ["omnívora", "sin gluten", None, None]
+    assert got == ["omn\u00edvora", "sin gluten", None, None]
     vals = spark.createDataFrame([(" True ",), ("FALSE",), ("yes",), ("007",), ("2024-02-29",),
                                   ("2023-02-29",), ("1234567890123456789",)], "v string")
     rows = vals.select(parse_flag("v"), strict_bigint("v"), strict_date("v")).collect()
