@@ -159,7 +159,8 @@ def test_nightly_counts_and_overlaps_match_brute_force(spark):
 
 def test_text_normalisation(spark):
     from posada.functions.text import nfc, normalise_token, parse_flag, strict_bigint, strict_date
-    decomposed = "Omnívora".replace("í", "í")
+    decomposed = "Omni\u0301vora"
+    assert decomposed != "Omn\u00edvora"
     df = spark.createDataFrame([(decomposed,), ("  SIN Gluten\t",), (None,), ("",)], "t string")
     got = [r[0] for r in df.select(nfc("t")).collect()]
     assert got == ["Omn\u00edvora", "  SIN Gluten\t", None, ""]
