@@ -202,3 +202,20 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def stream_sink_console(stream: DataFrame, checkpoint: str, available_now: bool = False,
+                        processing_time: str | None = None, rows: int = 20) -> StreamingQuery:
+    """Print each appended micro-batch (for watching a topic while developing)."""
+    writer = (stream.writeStream.outputMode("append").format("console")
+              .option("numRows", rows).option("truncate", "false")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def stream_sink_memory(stream: DataFrame, name: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Append micro-batches to an in-memory table ``name`` of the driver (tests, notebooks)."""
+    writer = (stream.writeStream.outputMode("append").format("memory").queryName(name)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, None).start()
