@@ -11,6 +11,7 @@ import inspect
 
 from posada.plans import jobs
 from posada.session import build_session
+from posada.sinks.files import sink_csv
 
 
 def available() -> dict:
@@ -36,12 +37,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(args.master)
     result = queries[args.query](spark, args.tables)
-    writer = result.write.mode("overwrite")
     if args.format == "csv":
-        from posada.sinks.files import sink_csv
         sink_csv(result, args.out)
     else:
-        writer.format(args.format).save(args.out)
+        result.write.mode("overwrite").format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

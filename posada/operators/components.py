@@ -44,8 +44,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                .where(F.col("a") != F.col("b")).distinct().checkpoint())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.join(current, ["a", "b"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["a", "b"], "left_anti").limit(1).count())
+        old = current.select("a", "b", F.lit(True).alias("_old"))
+        new = nxt.select("a", "b", F.lit(True).alias("_new"))
+        changed = (old.join(new, ["a", "b"], "full")
+                   .where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count())
         current = nxt
         if changed == 0:
             break
