@@ -8,6 +8,8 @@ the report's own result lists every analysis with its heading and row count.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,23 +53,33 @@ def report_plans(reservas: DataFrame, clientes: DataFrame, menus: DataFrame, pla
 
 def full_report(spark: SparkSession, reservas: DataFrame, clientes: DataFrame, menus: DataFrame,
                 platos_raw: DataFrame, platos: DataFrame, edges: DataFrame, hoteles: DataFrame,
-                restaurantes: DataFrame, output_root: str) -> DataFrame:
-    """Write all fourteen results under ``output_root`` and list them with row counts."""
+                restaurantes: DataFrame, output_root: str, parallel_jobs: int = 4) -> DataFrame:
+    """Write all fourteen results under ``output_root`` and list them with row counts.
+
+    The shared inputs are materialised once; the fourteen writes are then
+    independent Spark jobs, submitted ``parallel_jobs`` at a time so that small
+    analyses do not leave the cluster idle.
+    """
     shared = [reservas, clientes, menus]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        for df in shared:
+            df.count()
         plans = report_plans(reservas, clientes, menus, platos_raw, platos, edges, hoteles,
                              restaurantes)
-        rows = []
         root = output_root.rstrip("/")
-        for section, names in SECTIONS:
-            for name in names:
-                path = f"{root}/{name}"
-                sink_parquet(plans[name], path)
-                n = spark.read.parquet(path).count()
-                rows.append((section, name, n))
+
+        def write(name: str) -> int:
+            path = f"{root}/{name}"
+            sink_parquet(plans[name], path)
+            return spark.read.parquet(path).count()
+
+        names = [name for _, names in SECTIONS for name in names]
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            counts = dict(zip(names, pool.map(write, names)))
     finally:
         for df in shared:
             df.unpersist()
+    rows = [(section, name, counts[name]) for section, names in SECTIONS for name in names]
     return spark.createDataFrame(rows, "section string, analysis string, n bigint")
