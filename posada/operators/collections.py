@@ -49,11 +49,13 @@ def sorted_list(value: Column, order: Column | None = None) -> Column:
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str,
-            right_value: str, left_name: str, right_name: str) -> DataFrame:
+            right_value: str, left_name: str, right_name: str,
+            keep_nulls: bool = True) -> DataFrame:
     """For each key on either side, the sorted list of values from each side.
 
-    A side with no rows for a key gives an empty list, never null. Both sides
-    are tagged and unioned, then grouped once.
+    A side with no rows for a key gives an empty list, never null. With
+    ``keep_nulls=False`` null values are left out of the lists while their
+    keys still appear. Both sides are tagged and unioned, then grouped once.
     """
     ltype = left.schema[left_value].dataType
     rtype = right.schema[right_value].dataType
@@ -64,6 +66,8 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str,
                            F.lit(None).cast(ltype).alias("_l"), F.col(right_value).alias("_r"))))
 
     def side(flag: Column, value: str) -> Column:
+        if not keep_nulls:
+            flag = flag & F.col(value).isNotNull()
         items = F.sort_array(F.collect_list(F.when(flag, F.struct(F.col(value).alias("v")))))
         return F.transform(items, lambda s: s["v"])
 

@@ -57,8 +57,8 @@ def dangling_menu_edges(edges: DataFrame, kept: DataFrame) -> DataFrame:
 
 def menu_cogroup(edges: DataFrame, menus: DataFrame) -> DataFrame:
     """Per menu id on either side: its dish ids and its non-null prices, sorted."""
-    return cogroup(edges, menus.where(F.col("precio").isNotNull()), "id_menu",
-                   "id_plato", "precio", "platos", "precios")
+    return cogroup(edges, menus, "id_menu", "id_plato", "precio", "platos", "precios",
+                   keep_nulls=False)
 
 
 def dish_terms(platos: DataFrame, column: str, drop: tuple[str, ...] = ()) -> DataFrame:

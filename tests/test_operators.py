@@ -172,3 +172,13 @@ def test_text_normalisation(spark):
     assert [r[0] for r in rows] == [True, False, None, None, None, None, None]
     assert [r[1] for r in rows] == [None, None, None, 7, None, None, None]
     assert [r[2] for r in rows] == [None, None, None, None, dt.date(2024, 2, 29), None, None]
+
+
+def test_menu_cogroup_keeps_keys_with_only_null_prices(spark):
+    from posada.plans.graph import menu_cogroup
+    edges = spark.createDataFrame([(1, 5), (1, 3), (1, 5), (2, 9)], "id_menu bigint, id_plato bigint")
+    menus = spark.createDataFrame([(1, "4.50"), (3, None), (3, None), (4, "2.00"), (4, "1.00")],
+                                  "id_menu bigint, precio string") \
+        .withColumn("precio", F.col("precio").cast("decimal(12,2)"))
+    got = {r.id_menu: (r.platos, [float(p) for p in r.precios]) for r in menu_cogroup(edges, menus).collect()}
+    assert got == {1: ([3, 5, 5], [4.5]), 2: ([9], []), 3: ([], []), 4: ([], [1.0, 2.0])}
