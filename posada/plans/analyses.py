@@ -80,10 +80,10 @@ def menu_value_by_restaurant(menus: DataFrame) -> DataFrame:
 def revenue_by_hotel(reservas: DataFrame, menus: DataFrame, restaurantes: DataFrame) -> DataFrame:
     """Per hotel, the sum over its reservations of every menu price of their restaurant.
 
-    The reference plan joins reservations to menus many-to-many. Here each side
-    is reduced to one row per restaurant first (reservation count, menu price
-    sum) and the product is taken after the join, which gives the same sum
-    without materialising the pairs.
+    Taken literally this is a many-to-many join of reservations to menus on
+    the restaurant. Here each side is reduced to one row per restaurant first
+    (reservation count, menu price sum) and the product is taken after the
+    join, which gives the same sum without materialising the pairs.
     """
     per_restaurant = reservas.groupBy("id_restaurante").agg(F.count("*").alias("reservas"))
     valued = (attach_hotel(per_restaurant, restaurantes)

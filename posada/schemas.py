@@ -95,7 +95,3 @@ VARCHAR_COLUMNS = {
     "hoteles": ("nombre", "direccion"),
     "menus": (),
 }
-
-
-def struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)

@@ -61,7 +61,3 @@ def is_local_path(path: str) -> bool:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path)) if is_local_path(path) else False

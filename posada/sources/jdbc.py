@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
