@@ -1,8 +1,10 @@
 """Lake jobs: staging, snapshots and raw landing, each verified by reading back.
 
-Verification compares the written data with its source as multisets
-(``exceptAll`` both ways), which Spark runs as distributed set operations; the
-driver only receives counts.
+Verification compares the written data with its source as multisets through
+order-independent fingerprints: the row count and the sums of two 64-bit row
+hashes, each computed in one aggregation pass with map-side partial sums, so
+the check costs a scan of each side and no shuffle. ``exact=True`` compares
+the rows themselves (``exceptAll`` both ways) instead.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posada.sinks.files import sink_format
 from posada.sources.files import scan_format
@@ -23,9 +26,26 @@ class Landing(NamedTuple):
     schema: str
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
+def fingerprint(df: DataFrame) -> tuple:
+    """``(rows, sum of hash 1, sum of hash 2)`` of a DataFrame, whatever its row order.
+
+    Each column is hashed together with its null flag, so moving a null to
+    another column changes the hash; sums are exact decimals.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("posada"), *parts).cast("decimal(38,0)")
+    row = df.agg(F.count("*").alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")).first()
+    return (row["n"], row["h1"] or 0, row["h2"] or 0)
+
+
+def same_rows(a: DataFrame, b: DataFrame, exact: bool = False) -> bool:
     """True when both DataFrames hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    if exact:
+        return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return fingerprint(a) == fingerprint(b.select(*a.columns))
 
 
 def _summary(spark: SparkSession, label: str, counts: list[tuple[str, int]]) -> DataFrame:
@@ -44,13 +64,18 @@ def land(spark: SparkSession, manifest: list[Landing], check: str = "rows",
     for item in manifest:
         source = item.source
         sink_format(source, item.fmt, item.target)
-        back = scan_format(spark, item.fmt, item.target, item.schema)
-        n_back = back.count()
-        n_src = source.count()
-        if n_back != n_src:
-            raise ValueError(f"{item.name}: wrote {n_src} rows, read back {n_back}")
-        if check == "rows" and not same_rows(source, back.select(*source.columns)):
-            raise ValueError(f"{item.name}: rows read back differ from the source")
+        back = scan_format(spark, item.fmt, item.target, item.schema).select(*source.columns)
+        if check == "rows":
+            src_print, back_print = fingerprint(source), fingerprint(back)
+            if src_print[0] != back_print[0]:
+                raise ValueError(f"{item.name}: wrote {src_print[0]} rows, read back {back_print[0]}")
+            if src_print != back_print:
+                raise ValueError(f"{item.name}: rows read back differ from the source")
+            n_back = back_print[0]
+        else:
+            n_back, n_src = back.count(), source.count()
+            if n_back != n_src:
+                raise ValueError(f"{item.name}: wrote {n_src} rows, read back {n_back}")
         counts.append((item.name, n_back))
     return _summary(spark, label, counts)
 
@@ -71,9 +96,10 @@ def stage_restaurants_rooms(spark: SparkSession, restaurantes: DataFrame, habita
     rooms_back = scan_format(spark, "csv", rooms_path, room_schema, header=str(rooms_header).lower())
     for name, src, back in (("restaurantes", restaurantes, rest_back),
                             ("habitaciones", habitaciones, rooms_back)):
-        if not same_rows(src, back.select(*src.columns)):
+        src_print, back_print = fingerprint(src), fingerprint(back.select(*src.columns))
+        if src_print != back_print:
             raise ValueError(f"{name}: rows read back differ from the source")
-        counts.append((name, back.count()))
+        counts.append((name, back_print[0]))
     return _summary(spark, "dataset", counts)
 
 

@@ -176,25 +176,28 @@ def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
     """Number valid blocks ``start + 1 ..`` in export order, without gaps.
 
     A global rank would pull every block through one task. Instead the blocks
-    are range-partitioned on ``posicion``, each partition counts its rows, the
-    (few) partition counts become offsets, and each row gets its offset plus
-    its rank inside the partition.
+    are range-partitioned on ``posicion`` and sorted within each partition;
+    a row's rank inside its partition is read from the partition-local row
+    number, the (few) partition sizes become offsets, and the offsets are
+    broadcast back. The range shuffle has an explicit partition count, so
+    adaptive execution never merges its partitions and partition ids are
+    stable; there is no second shuffle.
     """
     valid = valid_blocks(blocks).select("posicion")
     spark = blocks.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (valid.repartitionByRange(parts, "posicion")
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = (valid.repartitionByRange(parts, "posicion").sortWithinPartitions("posicion")
+              .select("posicion", F.spark_partition_id().alias("_part"),
+                      F.monotonically_increasing_id().alias("_row_id")))
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-         ).alias("_before"))
-    within = Window.partitionBy("_part").orderBy("posicion")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # The row id is the partition id in the upper 31 bits and the row's
+    # position within the partition in the lower 33.
+    rank_in_part = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (ranged.join(F.broadcast(offsets), "_part")
             .select("posicion",
-                    (F.lit(start) + F.coalesce(F.col("_before"), F.lit(0))
-                     + F.row_number().over(within)).cast("bigint").alias("id_serial")))
+                    (F.lit(start) + F.col("_before") + rank_in_part + 1).cast("bigint").alias("id_serial")))
 
 
 # Reference SQL (DuckDB) for the loaded tables, over views named as the raw

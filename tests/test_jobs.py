@@ -169,3 +169,12 @@ def test_components_are_labelled_by_smallest_menu(spark, sf001):
         if tipo == "menu":
             menus_by_comp.setdefault(c, []).append(i)
     assert all(min(v) == c for c, v in menus_by_comp.items())
+
+
+def test_fingerprints_tell_multisets_apart(spark):
+    a = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "x int, y int")
+    b = spark.createDataFrame([(None, 1), (2, 2), (1, None)], "x int, y int")
+    moved_null = spark.createDataFrame([(1, None), (1, None), (2, 2)], "x int, y int")
+    assert lake.same_rows(a, b) and lake.same_rows(a, b, exact=True)
+    assert not lake.same_rows(a, moved_null) and not lake.same_rows(a, moved_null, exact=True)
+    assert not lake.same_rows(a, a.limit(2))
