@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.labels import block_lines, header_id, label_value_in_lines
 from posada.functions.text import parse_flag, strict_bigint, strict_date
+from posada.session import shared_dir
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS,
                             RESERVATION_LABELS)
 
@@ -179,16 +180,19 @@ def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
     are range-partitioned on ``posicion`` and sorted within each partition;
     a row's rank inside its partition is read from the partition-local row
     number, the (few) partition sizes become offsets, and the offsets are
-    broadcast back. The range shuffle has an explicit partition count, so
-    adaptive execution never merges its partitions and partition ids are
-    stable; there is no second shuffle.
+    broadcast back. Range bounds come from sampling, so the ranged rows are
+    checkpointed to the shared folder once: the sizes and the numbering then
+    read the very same partitions, also after a lost executor. There is no
+    second shuffle of the blocks.
     """
     valid = valid_blocks(blocks).select("posicion")
     spark = blocks.sparkSession
+    shared_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (valid.repartitionByRange(parts, "posicion").sortWithinPartitions("posicion")
               .select("posicion", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_row_id")))
+                      F.monotonically_increasing_id().alias("_row_id"))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
