@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from posada.functions.labels import block_lines, header_id, label_value_in_lines
 from posada.functions.text import parse_flag, strict_bigint, strict_date
-from posada.session import shared_dir
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS,
                             RESERVATION_LABELS)
+from posada.session import shared_dir
 
 
 class Loaded(NamedTuple):
@@ -188,7 +188,9 @@ def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
     valid = valid_blocks(blocks).select("posicion")
     spark = blocks.sparkSession
     shared_dir(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # As many ranges as the scan has splits (at least the shuffle setting), so
+    # a range holds about one input split's worth of blocks.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.rdd.getNumPartitions())
     ranged = (valid.repartitionByRange(parts, "posicion").sortWithinPartitions("posicion")
               .select("posicion", F.spark_partition_id().alias("_part"),
                       F.monotonically_increasing_id().alias("_row_id"))
