@@ -28,29 +28,39 @@ def change_points(stays: DataFrame, keys: list[str], arrival: str = "fecha_llega
             .agg(F.sum("p.s").cast("bigint").alias("starts"), F.sum("p.e").cast("bigint").alias("ends")))
 
 
-def occupancy_runs(stays: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``keys + (desde, hasta, n)``: maximal runs of nights with ``n > 0`` stays.
+def occupancy_runs(stays: DataFrame) -> DataFrame:
+    """``(desde, hasta, n)``: maximal runs of nights with ``n > 0`` stays; ``hasta`` is exclusive.
 
-    Each change point opens a run lasting until the key's next change point;
-    ``hasta`` is exclusive.
+    Change points are summed per date, then the running count is a window
+    partitioned by year. Each year starts from the sum of all earlier years'
+    changes, taken from a table with one row per year, and a year's last run
+    lasts until the first change of the next year that has one.
     """
-    keys = keys or []
-    pts = change_points(stays, keys)
-    w = Window.partitionBy(*keys).orderBy("fecha") if keys else Window.orderBy("fecha")
-    running = pts.select(*keys, "fecha",
-                         F.sum(F.col("starts") - F.col("ends")).over(
-                             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-                         F.lead("fecha").over(w).alias("siguiente"))
+    pts = (change_points(stays, [])
+           .select("fecha", (F.col("starts") - F.col("ends")).alias("delta"), F.year("fecha").alias("y")))
+    years = pts.groupBy("y").agg(F.sum("delta").alias("year_delta"), F.min("fecha").alias("first"))
+    by_year = Window.orderBy("y")
+    carry = years.select(
+        "y",
+        F.coalesce(F.sum("year_delta").over(by_year.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("carry_in"),
+        F.lead("first").over(by_year).alias("next_year_first"))
+    within = Window.partitionBy("y").orderBy("fecha")
+    running = (pts.join(F.broadcast(carry), "y")
+               .select("fecha",
+                       (F.col("carry_in") + F.sum("delta").over(
+                           within.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("n"),
+                       F.coalesce(F.lead("fecha").over(within), F.col("next_year_first")).alias("siguiente")))
     return (running.where((F.col("n") > 0) & F.col("siguiente").isNotNull())
-            .select(*keys, F.col("fecha").alias("desde"), F.col("siguiente").alias("hasta"), "n"))
+            .select(F.col("fecha").alias("desde"), F.col("siguiente").alias("hasta"), "n"))
 
 
 def nightly_counts(stays: DataFrame) -> DataFrame:
     """``(fecha, n)`` for every night occupied by at least one stay.
 
-    Change points are first summed per date across the whole table, so the
-    ordered window covers at most one row per calendar date, however many
-    stays there are; each run is then expanded to its nights.
+    Each run of equal occupancy is expanded to its nights, so the output has
+    one row per occupied night and the work grows with the number of stays
+    and occupied nights, never with stay lengths times stays.
     """
     runs = occupancy_runs(stays)
     return runs.select(F.explode(F.sequence("desde", F.date_sub("hasta", 1))).alias("fecha"), "n")

@@ -182,3 +182,16 @@ def test_menu_cogroup_keeps_keys_with_only_null_prices(spark):
         .withColumn("precio", F.col("precio").cast("decimal(12,2)"))
     got = {r.id_menu: (r.platos, [float(p) for p in r.precios]) for r in menu_cogroup(edges, menus).collect()}
     assert got == {1: ([3, 5, 5], [4.5]), 2: ([9], []), 3: ([], []), 4: ([], [1.0, 2.0])}
+
+
+def test_nightly_counts_across_years(spark):
+    d = dt.date
+    rows = [(1, 1, d(2023, 12, 30), d(2024, 1, 3)), (2, 1, d(2021, 12, 31), d(2024, 1, 2)),
+            (3, 2, d(2026, 5, 1), d(2026, 5, 2)), (4, 2, d(2024, 1, 2), d(2024, 1, 2)),
+            (5, 3, d(2019, 6, 1), d(2019, 6, 4)), (6, 3, d(2019, 6, 3), d(2020, 1, 1))]
+    df = spark.createDataFrame(rows, "id_reserva bigint, id_habitacion bigint, fecha_llegada date, fecha_salida date")
+    want = Counter()
+    for _, _, a, e in rows:
+        for k in range(max(0, (e - a).days)):
+            want[a + dt.timedelta(days=k)] += 1
+    assert {r.fecha: r.n for r in nightly_counts(df).collect()} == dict(want)
