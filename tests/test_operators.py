@@ -195,3 +195,17 @@ def test_nightly_counts_across_years(spark):
         for k in range(max(0, (e - a).days)):
             want[a + dt.timedelta(days=k)] += 1
     assert {r.fecha: r.n for r in nightly_counts(df).collect()} == dict(want)
+
+
+def test_collection_catalogue_examples(spark):
+    nums = spark.createDataFrame([(i,) for i in range(1, 6)], "v int")
+    assert [r.sq for r in nums.select((F.col("v") * F.col("v")).alias("sq")).collect()] == [1, 4, 9, 16, 25]
+    doubled = nums.select(F.explode(F.array(F.col("v"), F.col("v") * 2)).alias("x"))
+    assert sorted(r.x for r in doubled.collect()) == sorted([1, 2, 3, 4, 5, 2, 4, 6, 8, 10])
+    assert [r.v for r in nums.where(F.pmod("v", F.lit(2)) == 0).collect()] == [2, 4]
+    assert nums.orderBy(F.desc("v")).limit(2).collect()[1].v == 4
+    assert nums.select(F.try_divide(F.col("v"), F.lit(0)).alias("q")).first().q is None
+    pairs = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
+    mapped = pairs.groupBy("k").agg(F.transform(F.sort_array(F.collect_list("v")), lambda x: x * 10).alias("l"))
+    assert {r.k: r.l for r in mapped.collect()} == {"a": [10, 30], "b": [20]}
+    assert pairs.distinct().count() == 3 and pairs.select("k").distinct().count() == 2
