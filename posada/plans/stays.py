@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posada.functions.sampling import hash_fraction
+from posada.functions.hashing import key_fraction
 from posada.operators.collections import sorted_list
 from posada.operators.hotels import attach_hotel, stay_nights
 from posada.operators.intervals import nightly_counts, overlap_stats
@@ -115,7 +115,7 @@ def client_stay_history(reservas: DataFrame) -> DataFrame:
 
 def sample_reservations(reservas: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable sample: rows whose key hash falls below ``fraction``."""
-    return reservas.where(hash_fraction(F.col("id_reserva"), seed) < F.lit(fraction))
+    return reservas.where(key_fraction(F.col("id_reserva"), seed) < F.lit(fraction))
 
 
 # Reference SQL (DuckDB).

@@ -139,9 +139,11 @@ def test_preference_prediction_covers_clients_without_preference(spark, sf001):
         F.col("preferencias_dieteticas").isNull() | (F.trim("preferencias_dieteticas") == "")).collect()}
     got = preds.collect()
     assert {r.id_cliente for r in got} <= missing
-    assert all(0 < r.confianza <= 1 and r.preferencia_predicha for r in got)
+    assert all(0 <= r.confianza <= 1 and r.preferencia_predicha for r in got)
     acc = prediction.prediction_accuracy(t.reservations, t.clients).first()
-    assert acc.clientes > 0 and 0 <= acc.acierto <= 1
+    # On held-out clients the model must do at least as well as always
+    # answering the most common preference.
+    assert acc.clientes > 0 and acc.acierto >= acc.acierto_mayoritaria
 
 
 def test_user_function_upper_cases_and_keeps_nulls(spark):
@@ -178,3 +180,27 @@ def test_fingerprints_tell_multisets_apart(spark):
     assert lake.same_rows(a, b) and lake.same_rows(a, b, exact=True)
     assert not lake.same_rows(a, moved_null) and not lake.same_rows(a, moved_null, exact=True)
     assert not lake.same_rows(a, a.limit(2))
+
+
+def test_preference_model_learns_a_signal(spark):
+    import random
+    rng = random.Random(11)
+    prefs = ["vegana", "halal", "kosher", "ninguna"]
+    clients, reservations = [], []
+    # Made-up clients: most requests name the stored preference, the rest are noise;
+    # "ninguna" is the most common stored preference.
+    for cid in range(1, 601):
+        pref = "ninguna" if cid % 3 == 0 else prefs[cid % 4]
+        clients.append((cid, f"Cliente {cid}", "Calle", pref if cid % 10 else None))
+        for k in range(rng.randint(1, 6)):
+            food = pref if rng.random() < 0.7 else rng.choice(prefs)
+            reservations.append((cid * 10 + k, cid, food.upper() if k % 2 else f" {food} "))
+    cdf = spark.createDataFrame(clients, "id_cliente bigint, nombre string, direccion string, "
+                                         "preferencias_dieteticas string")
+    rdf = spark.createDataFrame(reservations, "id_reserva bigint, id_cliente bigint, preferencias_comida string")
+    acc = prediction.prediction_accuracy(rdf, cdf, holdout=0.3).first()
+    assert acc.acierto > acc.acierto_mayoritaria + 0.3
+    missing = {r.id_cliente: r.preferencia_predicha for r in prediction.preference_prediction(rdf, cdf).collect()}
+    assert set(missing) == {c for c, _, _, p in clients if p is None}
+    truth = {cid: ("ninguna" if cid % 3 == 0 else prefs[cid % 4]) for cid in missing}
+    assert sum(missing[c] == truth[c] for c in missing) >= 0.8 * len(missing)
