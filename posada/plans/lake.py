@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from posada.sinks.files import sink_format
 from posada.sources.files import scan_format
+from posada.sources.jdbc import scan_jdbc
 
 
 class Landing(NamedTuple):
@@ -103,6 +104,16 @@ def stage_restaurants_rooms(spark: SparkSession, restaurantes: DataFrame, habita
     return _summary(spark, "dataset", counts)
 
 
+def warehouse_tables_over_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
+                               num_partitions: int = 8) -> dict[str, DataFrame]:
+    """The employees and hotels tables of a JDBC warehouse, each read by
+    ``num_partitions`` tasks over ranges of its numeric key."""
+    return {
+        "empleados": scan_jdbc(spark, url, "empleados", properties, "id_empleado", num_partitions),
+        "hoteles": scan_jdbc(spark, url, "hoteles", properties, "id_hotel", num_partitions),
+    }
+
+
 def export_tables_to_lake(spark: SparkSession, tables: dict[str, DataFrame], lake_root: str) -> DataFrame:
     """Snapshot warehouse tables as Parquet, each replacing its previous snapshot.
 
