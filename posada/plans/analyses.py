@@ -173,7 +173,7 @@ def reservations_per_month(blocks: DataFrame) -> DataFrame:
     ``yyyy-MM-dd`` day.
     """
     dates = blocks.select(F.explode(F.regexp_extract_all("value", F.lit(ARRIVAL_LINE), 1)).alias("d"))
-    return (dates.select(F.date_format(F.try_to_date("d", "yyyy-MM-dd"), "yyyy-MM").alias("month_year"))
+    return (dates.select(F.date_format(F.col("d").try_cast("date"), "yyyy-MM").alias("month_year"))
             .where(F.col("month_year").isNotNull())
             .groupBy("month_year").agg(F.count("*").alias("n"))
             .orderBy("month_year"))
