@@ -84,8 +84,7 @@ def parse_reservation_blocks(blocks: DataFrame) -> Loaded:
     latest = (valid.withColumn("_rank", F.row_number().over(newest_first))
               .where(F.col("_rank") == 1)
               .select(*RESERVATION_COLUMNS))
-    quarantine = (blocks.join(fields.where(F.col("id_text").isNull()).select("posicion"),
-                              "posicion", "left_semi"))
+    quarantine = blocks.where(header_id("value").isNull())
     return Loaded(latest, quarantine)
 
 
