@@ -173,3 +173,19 @@ def test_check_constraints_matches_brute_force(spark, odd):
     got = {tuple(r) for r in jobs.check_constraints(spark, odd).collect()}
     assert got == _brute_constraints(odd)
     assert quality.REPORT_COLUMNS == jobs.check_constraints(spark, odd).columns
+
+
+def test_export_in_several_files_keeps_file_then_position_order(spark):
+    out = tempfile.mkdtemp(prefix="export-many-")
+    texts = {}
+    for f in ("b", "a", "c"):
+        blocks = [f"Lote {f}\n"] + [f"*** Reserva {i} ***\nID Cliente: {f}{i}\n" for i in range(1, 120)]
+        texts[f] = blocks
+        with open(os.path.join(out, f"{f}.txt"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(blocks))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        rows = read_reservation_export(spark, out).orderBy("posicion").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.value for r in rows] == texts["a"] + texts["b"] + texts["c"]
