@@ -11,16 +11,31 @@ from posada.schemas import KAFKA_COLUMNS
 from posada.session import is_local_path, local_path
 
 
+def topic_columns(kafka_rows: DataFrame) -> DataFrame:
+    """Rename Kafka's columns to the topic table's names
+    (``msg_offset, particion, topic, ts_kafka, key, value``)."""
+    return kafka_rows.select(*[F.col(k).alias(v) for k, v in KAFKA_COLUMNS.items()])
+
+
 def stream_source(spark: SparkSession, servers: str, topic: str,
                   starting_offsets: str = "latest", **options) -> DataFrame:
-    """Subscribe to a Kafka topic; columns are renamed to the topic table's names
-    (``msg_offset, particion, topic, ts_kafka, key, value``)."""
+    """Subscribe to a Kafka topic (``earliest`` to replay it from the start);
+    the stream has the topic table's column names."""
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .options(**options).load())
-    return raw.select(*[F.col(k).alias(v) for k, v in KAFKA_COLUMNS.items()])
+    return topic_columns(raw)
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
+    """A batch read of a Kafka topic from its earliest to its latest offsets."""
+    raw = (spark.read.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic)
+           .options(**options).load())
+    return topic_columns(raw)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",

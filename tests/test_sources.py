@@ -98,3 +98,15 @@ def test_parsed_messages_type_like_blocks(spark):
     assert got[2].fecha_llegada is None and got[2].tipo_habitacion is None
     reasons = {r.msg_offset: r.motivo for r in streams.bad_messages(df).collect()}
     assert reasons == {3: "malformed", 4: "malformed", 5: "missing_id"}
+
+
+def test_kafka_rows_take_the_topic_table_names(spark):
+    from posada.streaming.sources import topic_columns
+    # Made-up rows in the column layout of Spark's Kafka source.
+    kafka = spark.createDataFrame(
+        [(None, b'{"ID Reserva": "1"}', "reservas_topic", 0, 5, "2024-01-01 10:00:00", 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp string, "
+        "timestampType int").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    rows = topic_columns(kafka)
+    assert rows.columns == ["msg_offset", "particion", "topic", "ts_kafka", "key", "value"]
+    assert channels.parse_reservation_messages(rows).first().id_reserva == 1
