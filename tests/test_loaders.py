@@ -189,3 +189,59 @@ def test_export_in_several_files_keeps_file_then_position_order(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.value for r in rows] == texts["a"] + texts["b"] + texts["c"]
+
+
+def _python_parse(blocks):
+    """Straightforward per-block parsing, as the export format defines it."""
+    import re
+    labels = {"ID Cliente": "id_cliente", "Fecha Llegada": "fecha_llegada", "Fecha Salida": "fecha_salida",
+              "Tipo Habitacion": "tipo_habitacion", "Preferencias Comida": "preferencias_comida",
+              "Id Habitacion": "id_habitacion", "ID Restaurante": "id_restaurante"}
+    best = {}
+    for pos, text in blocks:
+        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+        m = re.fullmatch(r"\*\*\* Reserva ([0-9]{1,18}) \*\*\*", lines[0])
+        if not m:
+            continue
+        row = {c: None for c in labels.values()}
+        for ln in lines:
+            for lbl, col in labels.items():
+                if ln.startswith(lbl + ":"):
+                    row[col] = ln[len(lbl) + 1:].strip(" \t")
+        for col in row:
+            v = row[col] or None
+            if v is not None and col in ("id_cliente", "id_habitacion", "id_restaurante"):
+                v = int(v) if re.fullmatch(r"[0-9]{1,18}", v) else None
+            elif v is not None and col in ("fecha_llegada", "fecha_salida"):
+                try:
+                    v = dt.date.fromisoformat(v) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v) else None
+                except ValueError:
+                    v = None
+            row[col] = v
+        key = int(m.group(1))
+        if key not in best or pos > best[key][0]:
+            best[key] = (pos, row)
+    return {k: r for k, (_, r) in best.items()}
+
+
+def test_random_dirty_blocks_match_python_parser(spark):
+    import random
+    rng = random.Random(5)
+    labels = ["ID Cliente", "Fecha Llegada", "Fecha Salida", "Tipo Habitacion", "Preferencias Comida",
+              "Id Habitacion", "ID Restaurante", "id cliente", "Nota"]
+    values = ["7", " 42 ", "\t9", "007", "12345678901234567890", "", "2024-02-29", "2023-02-29",
+              "2023-2-3", "2024-05-06 (tarde)", "15/06/2019", "Deluxe", " Suite: vista ", "Vegana : estricto"]
+    headers = ["*** Reserva {} ***", "*** Reserva {} *** ", "*** Reserva {}***", "***Reserva {} ***"]
+    blocks = []
+    for pos in range(600):
+        # Made-up blocks with the kinds of dirt the export carries.
+        head = rng.choice(headers if rng.random() < 0.2 else headers[:1]).format(rng.randint(1, 150))
+        eol = "\r\n" if rng.random() < 0.3 else "\n"
+        body = [f"{rng.choice(labels)}:{rng.choice(['', ' ', '  ', chr(9)])}{rng.choice(values)}"
+                for _ in range(rng.randint(0, 9))]
+        tail = eol * rng.randint(0, 2)
+        blocks.append((pos * 10, head + eol + eol.join(body) + tail))
+    df = spark.createDataFrame(blocks, "posicion bigint, value string")
+    got = {r.id_reserva: {k: v for k, v in r.asDict().items() if k != "id_reserva"}
+           for r in loaders.load_reservations(df).collect()}
+    assert got == _python_parse(blocks)
