@@ -1,8 +1,10 @@
 """Queries over a folder of hotel tables: each takes ``(spark, base_dir)``.
 
 These are the entry points a scheduler runs. Each loads what it needs through
-:class:`HotelInputs` and returns the result as a DataFrame, leaving the sink
-to the caller.
+:class:`HotelInputs` and returns the result as a DataFrame. Jobs whose work is
+writing (lake copies, the report, streams) write under a new folder inside the
+shared folder named by ``spark.checkpoint.dir`` and return what they wrote or
+read back; the others leave the sink to the caller.
 """
 
 from __future__ import annotations
