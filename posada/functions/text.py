@@ -1,18 +1,13 @@
 """Strict parsing and text normalisation as column expressions.
 
-Everything here stays inside the JVM (regular expressions, ``try_`` casts)
-except :func:`nfc`, which needs Unicode normalisation that Spark SQL lacks and
-runs as an Arrow-batched pandas UDF.
+Everything here stays inside the JVM: regular expressions, ``try_`` casts and,
+for Unicode normalisation, the ICU library that Spark itself ships.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPACES_AND_TABS = " \t"
 _INTEGER = r"^[0-9]{1,18}$"
@@ -65,17 +60,16 @@ def too_long(c: Column | str, limit: int) -> Column:
     return F.char_length(_col(c)) > limit
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    # Columns normalised here hold few distinct values (food names, allergens),
-    # so each batch normalises every distinct value once.
-    distinct = {v: unicodedata.normalize("NFC", v) for v in values.dropna().unique()}
-    return values.map(lambda v: distinct[v] if isinstance(v, str) else None)
-
-
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC form (composed accents)."""
-    return _nfc(_col(c))
+    """Unicode NFC form (composed accents).
+
+    Spark SQL has no normalisation function, but it ships ICU4J; its static
+    ``Normalizer.compose(text, false)`` is NFC and is called through
+    ``reflect``, so the work stays in the JVM.
+    """
+    c = _col(c)
+    return F.when(c.isNotNull(), F.call_function(
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)))
 
 
 def normalise_token(c: Column | str) -> Column:
