@@ -204,3 +204,12 @@ def test_preference_model_learns_a_signal(spark):
     assert set(missing) == {c for c, _, _, p in clients if p is None}
     truth = {cid: ("ninguna" if cid % 3 == 0 else prefs[cid % 4]) for cid in missing}
     assert sum(missing[c] == truth[c] for c in missing) >= 0.8 * len(missing)
+
+
+def test_reservation_upsert_is_idempotent(spark, sf001):
+    from posada.plans import channels
+    t = HotelInputs(spark, sf001)
+    once = channels.reservation_upsert(t.reservations, t.messages)
+    twice = channels.reservation_upsert(once, t.messages)
+    assert lake.same_rows(once, twice, exact=True)
+    assert once.select("id_reserva").distinct().count() == once.count()
