@@ -13,8 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_hotel(df: DataFrame, restaurantes: DataFrame) -> DataFrame:
-    """Add ``id_hotel``: null for null, unknown or hotel-less restaurants."""
+def attach_hotel(df: DataFrame, restaurantes: DataFrame | None) -> DataFrame:
+    """Add ``id_hotel`` to rows that name a restaurant.
+
+    Three modes: rows that already carry ``id_hotel`` keep it; otherwise the
+    restaurant list links each restaurant to its hotel (null for null, unknown
+    or hotel-less restaurants); without a list, a restaurant id is taken as
+    its hotel's id.
+    """
+    if "id_hotel" in df.columns:
+        return df
+    if restaurantes is None:
+        return df.withColumn("id_hotel", F.col("id_restaurante"))
     link = restaurantes.select("id_restaurante", "id_hotel")
     return df.join(link, "id_restaurante", "left")
 

@@ -147,13 +147,16 @@ def availability_vs_reservations(menus: DataFrame, reservas: DataFrame) -> DataF
             .orderBy(F.asc_nulls_first("id_restaurante"), F.asc_nulls_first("disponibilidad")))
 
 
-def price_comparison(hoteles: DataFrame, restaurantes: DataFrame, menus: DataFrame) -> DataFrame:
-    """Mean menu price per hotel name; hotels sharing a name merge; null without menus."""
+def price_comparison(hoteles: DataFrame, restaurantes: DataFrame | None, menus: DataFrame) -> DataFrame:
+    """Mean menu price per hotel name; hotels sharing a name merge; null without menus.
+
+    A hotel's menus are those of its restaurants in the restaurant list (or,
+    without a list, of the restaurant whose id equals the hotel's).
+    """
     per_restaurant = (menus.where(F.col("precio").isNotNull())
                       .groupBy("id_restaurante")
                       .agg(F.sum("precio").alias("s"), F.count("*").alias("c")))
-    per_hotel = (per_restaurant.join(restaurantes.select("id_restaurante", "id_hotel"),
-                                     "id_restaurante")
+    per_hotel = (attach_hotel(per_restaurant, restaurantes).where(F.col("id_hotel").isNotNull())
                  .groupBy("id_hotel").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
     return (hoteles.select("id_hotel", F.col("nombre").alias("nombre_hotel"))
             .join(per_hotel, "id_hotel", "left")

@@ -209,3 +209,15 @@ def test_collection_catalogue_examples(spark):
     mapped = pairs.groupBy("k").agg(F.transform(F.sort_array(F.collect_list("v")), lambda x: x * 10).alias("l"))
     assert {r.k: r.l for r in mapped.collect()} == {"a": [10, 30], "b": [20]}
     assert pairs.distinct().count() == 3 and pairs.select("k").distinct().count() == 2
+
+
+def test_hotel_link_modes(spark):
+    from posada.operators.hotels import attach_hotel
+    rows = spark.createDataFrame([(1, 10), (2, None), (3, 30)], "id_reserva bigint, id_restaurante bigint")
+    rest = spark.createDataFrame([(10, 100), (30, None)], "id_restaurante bigint, id_hotel bigint")
+    linked = {r.id_reserva: r.id_hotel for r in attach_hotel(rows, rest).collect()}
+    assert linked == {1: 100, 2: None, 3: None}
+    same_id = {r.id_reserva: r.id_hotel for r in attach_hotel(rows, None).collect()}
+    assert same_id == {1: 10, 2: None, 3: 30}
+    carried = rows.withColumn("id_hotel", F.lit(7).cast("bigint"))
+    assert {r.id_hotel for r in attach_hotel(carried, rest).collect()} == {7}
