@@ -30,14 +30,6 @@ def block_lines(block: Column | str) -> Column:
     return F.split(block, "\n", -1)
 
 
-def label_values(block: Column | str, label: str) -> Column:
-    """Every raw value of ``label`` lines in the block, in line order, trailing CR removed."""
-    prefix = label + ":"
-    lines = F.filter(block_lines(block), lambda line: line.startswith(prefix))
-    return F.transform(lines, lambda line: F.regexp_replace(F.substring(line, len(prefix) + 1, 1 << 30),
-                                                            "\r$", ""))
-
-
 def label_value_in_lines(lines: Column, label: str) -> Column:
     """The trimmed value of the last ``label`` line among ``lines``, or null."""
     prefix = label + ":"
@@ -56,11 +48,6 @@ def label_value(block: Column | str, label: str) -> Column:
     return label_value_in_lines(block_lines(block), label)
 
 
-def first_line(block: Column | str) -> Column:
-    block = F.col(block) if isinstance(block, str) else block
-    return F.regexp_replace(F.substring_index(block, "\n", 1), "\r$", "")
-
-
 def label_map(block: Column | str, labels: list[str] | tuple[str, ...]) -> Column:
     """Map of each present label to its (last) value; absent labels are absent keys."""
     entries = [F.struct(F.lit(lbl).alias("key"), label_value(block, lbl).alias("value"))

@@ -45,11 +45,6 @@ def parse_flag(c: Column | str) -> Column:
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    c = _col(c)
-    return F.when(c != "", c)
-
-
 def digit_runs(c: Column | str) -> Column:
     """Every maximal run of ASCII digits, in order of appearance."""
     return F.regexp_extract_all(_col(c), F.lit("[0-9]+"), 0)
