@@ -4,6 +4,7 @@ configuration; writer options such as committer settings pass through."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # CSV options that make a round trip exact: values keep their surrounding
 # spaces, and null is written as \N so that it stays distinct from empty text
@@ -42,9 +43,12 @@ def sink_text(df: DataFrame, path: str, mode: str = "overwrite", **options) -> N
 
 
 def sink_key_value(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """Key and value columns as text lines, tab-separated by default (comma for
-    the relation-style output)."""
-    _writer(df, mode, None, {"sep": sep, "header": "false", **EXACT_CSV}).csv(path)
+    """The first two columns as raw ``key<sep>value`` text lines, tab-separated
+    by default (comma for the relation-style output); nulls are written empty."""
+    key, value = df.columns[:2]
+    line = F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(sep),
+                    F.coalesce(F.col(value).cast("string"), F.lit("")))
+    _writer(df.select(line.alias("value")), mode, None, {}).text(path)
 
 
 def sink_format(df: DataFrame, fmt: str, path: str, mode: str = "overwrite", **options) -> None:
