@@ -401,7 +401,7 @@ def stream_messages_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = run_dir(spark, "per-hour"), run_dir(spark, "per-hour-cp")
     streams.run_to_end(streams.stream_messages_per_hour(
         _stream_table(spark, base_dir, "reserva_mensajes"), out, cp, available_now=True))
-    return streams.messages_per_hour_table(spark, out)
+    return streams.messages_per_hour_table(spark, out, HotelInputs(spark, base_dir).messages)
 
 
 def stream_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:

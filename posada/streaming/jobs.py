@@ -117,27 +117,36 @@ def arrivals_per_day_table(spark: SparkSession, path: str) -> DataFrame:
     return log.groupBy("fecha_llegada").agg(F.max_by("n", BATCH).alias("n"))
 
 
+def _hourly(messages: DataFrame) -> DataFrame:
+    return (messages.groupBy(F.window("ts_kafka", "1 hour").alias("w"))
+            .agg(F.count("*").alias("n"))
+            .select(F.col("w.start").alias("inicio"), "n"))
+
+
 def stream_messages_per_hour(messages: DataFrame, path: str, checkpoint: str,
                              lateness: str = "3 days", available_now: bool = False,
                              processing_time: str | None = None) -> StreamingQuery:
     """Messages per UTC hour of broker time, accepting rows up to ``lateness`` late.
 
-    The watermark bounds the state: an hour older than the latest broker time
-    minus ``lateness`` can no longer change and is dropped from state. Updated
-    hours are appended to an update log after every micro-batch.
+    Append mode with a watermark: an hour is written once, when the latest
+    broker time seen minus ``lateness`` has passed its end, and is then
+    dropped from state. Hours still open when the input pauses are not
+    written yet; :func:`messages_per_hour_table` completes them.
     """
-    counts = (messages.withWatermark("ts_kafka", lateness)
-              .groupBy(F.window("ts_kafka", "1 hour").alias("w"))
-              .agg(F.count("*").alias("n"))
-              .select(F.col("w.start").alias("inicio"), "n"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_log_writer(path))
+    counts = _hourly(messages.withWatermark("ts_kafka", lateness))
+    writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return _trigger(writer, available_now, processing_time).start(path)
 
 
-def messages_per_hour_table(spark: SparkSession, path: str) -> DataFrame:
-    log = read_log(spark, path, "inicio timestamp, n bigint")
-    return log.groupBy("inicio").agg(F.max_by("n", BATCH).alias("n"))
+def messages_per_hour_table(spark: SparkSession, path: str, messages: DataFrame) -> DataFrame:
+    """Closed hours from the stream's sink plus a batch count of the still-open
+    hours (after the last closed one) from the messages themselves."""
+    closed = spark.read.schema("inicio timestamp, n bigint").parquet(path)
+    last = closed.agg(F.max("inicio")).first()[0]
+    recent = messages if last is None else messages.where(
+        F.col("ts_kafka") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    return closed.unionByName(_hourly(recent))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 import os
 import shutil
 import tempfile
@@ -115,3 +116,16 @@ def test_clients_to_lake_keeps_every_row_and_restart_adds_nothing(spark, sf001):
 def test_menu_dish_stream_equals_flat_graph(spark, sf001):
     assert as_bag(jobs.stream_menu_dishes(spark, sf001).collect()) == as_bag(
         jobs.flatten_menu_graph(spark, sf001).collect())
+
+
+def test_hours_are_written_once_closed(spark, sf001):
+    src = f"{sf001}/reserva_mensajes.parquet"
+    folder = _folder_with(src, ["part-0.parquet"])
+    out, cp = tempfile.mkdtemp(prefix="hours-"), tempfile.mkdtemp(prefix="hours-cp-")
+    streams.run_to_end(streams.stream_messages_per_hour(
+        stream_files(spark, folder, RAW["reserva_mensajes"]), out, cp, available_now=True))
+    closed = spark.read.parquet(out)
+    newest = spark.read.parquet(src).agg(F.max("ts_kafka")).first()[0]
+    # Only hours ending at least three days before the newest message are closed, each once.
+    assert closed.count() == closed.select("inicio").distinct().count() > 0
+    assert closed.agg(F.max("inicio")).first()[0] <= newest.replace(tzinfo=None) - timedelta(days=3)
