@@ -2,6 +2,7 @@
 
     python -m posada list
     python -m posada run revenue_by_hotel --tables /data/hotel --out /lake/revenue --format parquet
+    python -m posada build-warehouse --tables /data/hotel --out /warehouse
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import argparse
 import inspect
 
 from posada.plans import jobs
+from posada.plans.warehouse import build_warehouse
 from posada.session import build_session
 from posada.sinks.files import sink_csv
 
@@ -29,6 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True, help="output location")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--master", default=None)
+    build = sub.add_parser("build-warehouse", help="load every raw table once into a warehouse folder")
+    build.add_argument("--tables", required=True)
+    build.add_argument("--out", required=True)
+    build.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     queries = available()
     if args.command == "list":
@@ -36,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
     spark = build_session(args.master)
+    if args.command == "build-warehouse":
+        for name, n in build_warehouse(spark, args.tables, args.out).items():
+            print(f"{name}\t{n}")
+        return
     result = queries[args.query](spark, args.tables)
     if args.format == "csv":
         sink_csv(result, args.out)

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from posada.plans import loaders
+from posada.schemas import CLIENTES, EMPLEADOS, HOTELES, MENUS, PLATOS, RESERVAS
 from posada.sources.tables import read_table
 
 
@@ -75,3 +76,44 @@ class HotelInputs:
     @cached_property
     def documents(self) -> DataFrame:
         return self.raw("clientes")
+
+
+class WarehouseInputs(HotelInputs):
+    """Inputs whose loaded tables come from a warehouse folder written by
+    :func:`posada.plans.warehouse.build_warehouse`; the other tables (restaurants,
+    rooms, edges, messages, raw documents) still come from ``base_dir``.
+
+    Analyses then read a few Parquet columns of the loaded tables instead of
+    parsing the reservation text again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, warehouse_root: str):
+        super().__init__(spark, base_dir)
+        self.root = warehouse_root.rstrip("/")
+
+    def loaded(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+
+    @cached_property
+    def reservations(self) -> DataFrame:
+        return self.loaded("reservas", RESERVAS)
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        return self.loaded("clientes", CLIENTES)
+
+    @cached_property
+    def menus(self) -> DataFrame:
+        return self.loaded("menus", MENUS)
+
+    @cached_property
+    def dishes(self) -> DataFrame:
+        return self.loaded("platos", PLATOS)
+
+    @cached_property
+    def employees(self) -> DataFrame:
+        return self.loaded("empleados", EMPLEADOS)
+
+    @cached_property
+    def hotels(self) -> DataFrame:
+        return self.loaded("hoteles", HOTELES)

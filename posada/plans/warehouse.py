@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from posada.plans import loaders
 from posada.plans.graph import build_menu_graph
+from posada.plans.inputs import HotelInputs
 from posada.schemas import HOTELES, RAW
 from posada.sinks.files import sink_json, sink_key_value, sink_parquet
 from posada.sources.export import read_reservation_export
@@ -102,5 +103,23 @@ def write_violations(report: DataFrame, path: str) -> None:
     sink_parquet(report, path)
 
 
+def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> dict[str, int]:
+    """Load every raw table of ``base_dir`` once and write the loaded tables and
+    quarantines under ``root`` (see :class:`posada.plans.inputs.WarehouseInputs`)."""
+    raw = HotelInputs(spark, base_dir)
+    loaded_res = loaders.parse_reservation_blocks(raw.blocks)
+    loaded_menus = loaders.parse_menus(raw.raw("menus"))
+    loaded_emp = loaders.parse_employees(raw.raw("empleados"))
+    tables = {
+        "reservas": loaded_res.table, "reservas_cuarentena": loaded_res.quarantine,
+        "clientes": raw.clients, "menus": loaded_menus.table, "menus_cuarentena": loaded_menus.quarantine,
+        "platos": raw.dishes, "empleados": loaded_emp.table,
+        "empleados_fechas_invalidas": loaded_emp.quarantine, "hoteles": raw.hotels,
+    }
+    for name, df in tables.items():
+        sink_parquet(df, _table(root, name))
+    return _counts(spark, root, list(tables))
+
+
 def _counts(spark: SparkSession, root: str, names: list[str]) -> dict[str, int]:
     return {n: spark.read.parquet(_table(root, n)).count() for n in names}

@@ -105,3 +105,21 @@ def test_word_counts_violations_and_client_log(spark, sf001, odd):
     streams.compact_clients(spark, log, os.path.join(d, "snapshot"))
     snap = spark.read.parquet(os.path.join(d, "snapshot"))
     assert snap.count() == jobs.load_clients(spark, sf001).count()
+
+
+def test_analyses_over_the_warehouse_equal_those_over_raw_tables(spark, sf001):
+    from posada.plans import analyses
+    from posada.plans.inputs import HotelInputs, WarehouseInputs
+    root = os.path.join(_scratch(), "wh")
+    counts = warehouse.build_warehouse(spark, sf001, root)
+    assert counts["reservas"] == jobs.load_reservations(spark, sf001).count()
+    raw, wh = HotelInputs(spark, sf001), WarehouseInputs(spark, sf001, root)
+    for t in (raw, wh):
+        t.result = [
+            analyses.revenue_by_hotel(t.reservations, t.menus, t.restaurants).collect(),
+            analyses.seasonal_preferences(t.reservations, t.clients).collect(),
+            analyses.price_comparison(t.hotels, t.restaurants, t.menus).collect(),
+            analyses.common_ingredients(t.dishes).collect(),
+        ]
+    for got, want in zip(wh.result, raw.result):
+        assert as_bag(got) == as_bag(want)
