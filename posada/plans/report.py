@@ -53,13 +53,16 @@ def report_plans(reservas: DataFrame, clientes: DataFrame, menus: DataFrame, pla
 
 def full_report(spark: SparkSession, reservas: DataFrame, clientes: DataFrame, menus: DataFrame,
                 platos_raw: DataFrame, platos: DataFrame, edges: DataFrame, hoteles: DataFrame,
-                restaurantes: DataFrame, output_root: str, parallel_jobs: int = 4) -> DataFrame:
+                restaurantes: DataFrame, output_root: str, parallel_jobs: int | None = None) -> DataFrame:
     """Write all fourteen results under ``output_root`` and list them with row counts.
 
     The shared inputs are materialised once; the fourteen writes are then
-    independent Spark jobs, submitted ``parallel_jobs`` at a time so that small
-    analyses do not leave the cluster idle.
+    independent Spark jobs, submitted ``parallel_jobs`` at a time (by default
+    one per two cores, between 2 and 8) so that small analyses do not leave
+    the cluster idle.
     """
+    if parallel_jobs is None:
+        parallel_jobs = min(8, max(2, spark.sparkContext.defaultParallelism // 2))
     shared = [reservas, clientes, menus]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
