@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posada.functions.text import digit_runs
@@ -93,3 +93,44 @@ RESTAURANT_MENU_RECONCILIATION_SQL = with_loaded(
     "r.id_restaurante IS NOT NULL AS en_catalogo, coalesce(m.n, 0) AS n_menus FROM restaurantes r "
     "FULL JOIN (SELECT id_restaurante, count(*) AS n FROM menus_cargados WHERE id_restaurante IS NOT NULL "
     "GROUP BY 1) m ON m.id_restaurante = r.id_restaurante", "menus_cargados")
+
+
+# Menu price bands: lower edges of each band, in order; a price belongs to the
+# last band whose edge it reaches. Prices of 1000 and more are implausible.
+PRICE_BAND_EDGES = ((0, "<10"), (10, "10-20"), (20, "20-50"), (50, "50-1000"), (1000, ">=1000"))
+
+
+def price_band(precio: Column) -> Column:
+    band = F.lit(None).cast("string")
+    for edge, name in PRICE_BAND_EDGES:
+        band = F.when(precio >= F.lit(edge), F.lit(name)).otherwise(band)
+    return F.when(precio.isNull(), F.lit("sin precio")).otherwise(F.coalesce(band, F.lit("<0")))
+
+
+def menu_price_bands(menus: DataFrame) -> DataFrame:
+    """Menus per restaurant, price band and availability, to spot missing and
+    implausible prices."""
+    return (menus.groupBy("id_restaurante", price_band(F.col("precio")).alias("banda"), "disponibilidad")
+            .agg(F.count("*").alias("n"))
+            .orderBy(F.asc_nulls_first("id_restaurante"), "banda", F.asc_nulls_first("disponibilidad")))
+
+
+def hotel_staff_by_post(hoteles: DataFrame, empleados: DataFrame) -> DataFrame:
+    """Entries of each hotel's employee list per post, posts compared without
+    case or surrounding white space; unknown employees form a null post."""
+    roster = hotel_staff_roster(hoteles, empleados)
+    post = F.lower(F.regexp_replace("puesto", r"^\s+|\s+$", ""))
+    return (roster.groupBy("id_hotel", post.alias("puesto")).agg(F.count("*").alias("n"))
+            .orderBy("id_hotel", F.asc_nulls_first("puesto")))
+
+
+MENU_PRICE_BANDS_SQL = with_loaded(
+    "SELECT id_restaurante, CASE WHEN precio IS NULL THEN 'sin precio' WHEN precio >= 1000 THEN '>=1000' "
+    "WHEN precio >= 50 THEN '50-1000' WHEN precio >= 20 THEN '20-50' WHEN precio >= 10 THEN '10-20' "
+    "WHEN precio >= 0 THEN '<10' ELSE '<0' END AS banda, disponibilidad, count(*) AS n "
+    "FROM menus_cargados GROUP BY 1, 2, 3", "menus_cargados")
+
+HOTEL_STAFF_BY_POST_SQL = (
+    "SELECT h.id_hotel, lower(regexp_replace(e.puesto, '^\\s+|\\s+$', '', 'g')) AS puesto, count(*) AS n "
+    "FROM hoteles h, LATERAL (SELECT unnest(regexp_extract_all(h.id_empleados, '[0-9]+')) AS id) x "
+    "LEFT JOIN empleados e ON e.id_empleado = CAST(x.id AS BIGINT) GROUP BY 1, 2")

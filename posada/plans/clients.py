@@ -79,3 +79,26 @@ PREFERENCE_MISMATCH_SQL = with_loaded(
     "WHERE regexp_replace(r.preferencias_comida, '^\\s+|\\s+$', '', 'g') <> '' "
     "AND regexp_replace(c.preferencias_dieteticas, '^\\s+|\\s+$', '', 'g') <> '' GROUP BY 1",
     "reservas", "clientes_actuales")
+
+
+def client_address_changes(docs: DataFrame) -> DataFrame:
+    """Each document version whose address differs from the client's previous
+    version (nulls compared as values), with both addresses and the instant
+    of the change (the new version's creation second)."""
+    versions = client_profile_history(docs)
+    w = Window.partitionBy("id_cliente").orderBy("_id")
+    previous = F.lag("direccion").over(w)
+    has_previous = F.lag("_id").over(w).isNotNull()
+    return (versions.select("id_cliente", "_id", previous.alias("direccion_anterior"), "direccion",
+                            F.col("valido_desde").alias("fecha_cambio"), has_previous.alias("_prev"))
+            .where(F.col("_prev") & ~F.col("direccion").eqNullSafe(F.col("direccion_anterior")))
+            .drop("_prev"))
+
+
+CLIENT_ADDRESS_CHANGES_SQL = (
+    "SELECT id_cliente, _id, direccion_anterior, direccion, fecha_cambio FROM ("
+    "SELECT id_cliente, _id, direccion, lag(direccion) OVER w AS direccion_anterior, "
+    "lag(_id) OVER w AS prev_id, make_timestamp(CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) * 1000000) "
+    "AS fecha_cambio FROM (SELECT DISTINCT _id, id_cliente, nombre, direccion, preferencias_alimenticias "
+    "FROM clientes) WINDOW w AS (PARTITION BY id_cliente ORDER BY _id)) "
+    "WHERE prev_id IS NOT NULL AND direccion IS DISTINCT FROM direccion_anterior")

@@ -416,3 +416,18 @@ def client_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.run_to_end(streams.client_upsert_stream(
         _stream_table(spark, base_dir, "clientes"), out, cp, available_now=True))
     return streams.current_clients(spark, out)
+
+
+# Further catalogue and client queries ---------------------------------------
+
+def menu_price_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.menu_price_bands(HotelInputs(spark, base_dir).menus)
+
+
+def hotel_staff_by_post(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return catalog.hotel_staff_by_post(t.hotels, t.employees)
+
+
+def client_address_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clients.client_address_changes(HotelInputs(spark, base_dir).documents)
