@@ -168,15 +168,26 @@ def price_comparison(hoteles: DataFrame, restaurantes: DataFrame | None, menus:
 ARRIVAL_LINE = r"(?dm)^Fecha Llegada: ([0-9]{4}-[0-9]{2}-[0-9]{2})\r?$"
 
 
-def reservations_per_month(blocks: DataFrame) -> DataFrame:
+def lenient_date(text):
+    """A ``yyyy-MM-dd`` text read the lenient way: day and month overflow roll
+    forward (30 February becomes 2 March), as a lenient calendar does."""
+    parts = F.split(text, "-")
+    year, month, day = (F.get(parts, i).cast("int") for i in range(3))
+    first = F.make_date(year, F.lit(1), F.lit(1))
+    return F.date_add(F.add_months(first, month - 1), day - 1)
+
+
+def reservations_per_month(blocks: DataFrame, lenient: bool = False) -> DataFrame:
     """Arrival lines per month, straight from the raw export text.
 
     Every block counts, repeats and preambles included; a line counts when it
     starts with ``Fecha Llegada: `` and the rest is exactly a real
-    ``yyyy-MM-dd`` day.
+    ``yyyy-MM-dd`` day. With ``lenient=True`` impossible days roll over into
+    the next month instead of being dropped.
     """
     dates = blocks.select(F.explode(F.regexp_extract_all("value", F.lit(ARRIVAL_LINE), 1)).alias("d"))
-    return (dates.select(F.date_format(F.col("d").try_cast("date"), "yyyy-MM").alias("month_year"))
+    parsed = lenient_date(F.col("d")) if lenient else F.col("d").try_cast("date")
+    return (dates.select(F.date_format(parsed, "yyyy-MM").alias("month_year"))
             .where(F.col("month_year").isNotNull())
             .groupBy("month_year").agg(F.count("*").alias("n"))
             .orderBy("month_year"))

@@ -221,3 +221,17 @@ def test_hotel_link_modes(spark):
     assert same_id == {1: 10, 2: None, 3: 30}
     carried = rows.withColumn("id_hotel", F.lit(7).cast("bigint"))
     assert {r.id_hotel for r in attach_hotel(carried, rest).collect()} == {7}
+
+
+def test_monthly_arrival_lines_strict_and_lenient(spark):
+    from posada.plans.analyses import reservations_per_month
+    # Made-up export blocks.
+    blocks = spark.createDataFrame([
+        (1, "*** Reserva 1 ***\nFecha Llegada: 2023-02-30\nFecha Llegada: 2023-01-15\r\n"),
+        (2, "Fecha Llegada: 2023-01-02\nFecha Llegada:2023-01-03\n Fecha Llegada: 2023-01-04\n"),
+        (3, "*** Reserva 3 ***\nFecha Llegada: 2023-2-3\nFecha Llegada: 2023-01-05 (tarde)\n"),
+    ], "posicion bigint, value string")
+    strict = {r.month_year: r.n for r in reservations_per_month(blocks).collect()}
+    assert strict == {"2023-01": 2}
+    lenient = {r.month_year: r.n for r in reservations_per_month(blocks, lenient=True).collect()}
+    assert lenient == {"2023-01": 2, "2023-03": 1}
