@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.text import nfc
 from posada.functions.udf import apply_function, to_upper
-from posada.plans.loaders import load_documents, with_loaded
+from posada.plans.loaders import with_loaded
 
 
 def client_names_upper(clientes: DataFrame, fn=to_upper) -> DataFrame:
@@ -19,15 +19,20 @@ def client_profile_history(docs: DataFrame) -> DataFrame:
     """Every distinct document version with its validity interval.
 
     A version is valid from the creation second encoded in its ``_id`` until
-    the next version of the same client. The window is partitioned by client;
-    a client's versions are few compared with the table.
+    the next version of the same client. Both steps are windows over the
+    client's versions ordered by ``_id`` (verbatim copies sit next to each
+    other and are dropped), so the documents are shuffled once, by client.
     """
-    versions = load_documents(docs)
+    by_client = Window.partitionBy("id_cliente").orderBy("_id")
+    versions = (docs.withColumn("_prev_id", F.lag("_id").over(by_client))
+                .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("_id")))
+                .drop("_prev_id"))
     since = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint"))
-    w = Window.partitionBy("id_cliente").orderBy("_id")
     return (versions.withColumn("valido_desde", since)
-            .withColumn("valido_hasta", F.lead("valido_desde").over(w))
-            .withColumn("actual", F.lead("_id").over(w).isNull()))
+            .withColumn("valido_hasta", F.lead("valido_desde").over(by_client))
+            .withColumn("actual", F.lead("_id").over(by_client).isNull())
+            .select("_id", "id_cliente", "nombre", "direccion", "preferencias_alimenticias",
+                    "valido_desde", "valido_hasta", "actual"))
 
 
 def _comparable(c: str):
