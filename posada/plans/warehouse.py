@@ -9,6 +9,7 @@ by :mod:`posada.sinks.jdbc` with the same DataFrames.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,25 @@ def load_hotels_from_csv(spark: SparkSession, path: str, root: str, **csv_option
     return _counts(spark, root, ["hoteles"])
 
 
+def last_serial(spark: SparkSession, path: str, column: str = "id_serial") -> int:
+    """The largest serial number in an earlier load's table (0 when there is
+    no such table yet); pass it as ``start`` to ``loaders.assign_serial_keys``."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return 0
+    return table.agg(F.max(column)).first()[0] or 0
+
+
+def append_serial_keys(spark: SparkSession, blocks: DataFrame, path: str) -> int:
+    """Number a new export's valid blocks after the last number in ``path`` and
+    append them there; returns the new last number."""
+    start = last_serial(spark, path)
+    keys = loaders.assign_serial_keys(blocks, start)
+    keys.write.mode("append").parquet(path)
+    return last_serial(spark, path)
+
+
 def write_menu_graph(spark: SparkSession, menus_raw: DataFrame, platos: DataFrame, edges: DataFrame,
                      root: str) -> dict[str, int]:
     """Menu vertices, dish vertices and kept edges as three tables."""

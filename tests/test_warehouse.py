@@ -123,3 +123,12 @@ def test_analyses_over_the_warehouse_equal_those_over_raw_tables(spark, sf001):
         ]
     for got, want in zip(wh.result, raw.result):
         assert as_bag(got) == as_bag(want)
+
+
+def test_serial_keys_continue_across_loads(spark, sf001):
+    blocks = spark.read.parquet(f"{sf001}/reserva_bloques.parquet")
+    path = os.path.join(_scratch(), "serials")
+    first = warehouse.append_serial_keys(spark, blocks, path)
+    second = warehouse.append_serial_keys(spark, blocks, path)
+    ids = sorted(r.id_serial for r in spark.read.parquet(path).collect())
+    assert ids == list(range(1, second + 1)) and second == 2 * first
