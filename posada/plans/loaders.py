@@ -209,7 +209,7 @@ def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
 # tables. Each is a query body; :func:`with_loaded` puts the ones a query needs
 # in front of it as named subqueries.
 
-def _block_label_sql(label: str) -> str:
+def block_label_sql(label: str) -> str:
     line = f"list_filter(lines, lambda l: starts_with(l, '{label}:'))[-1]"
     return (f"nullif(trim(regexp_replace(substr({line}, {len(label) + 2}), '\\r$', ''), "
             f"' ' || chr(9)), '')")
@@ -225,7 +225,7 @@ def date_sql(expr: str) -> str:
 
 
 def _typed_label_sql(label: str, col: str) -> str:
-    raw = _block_label_sql(label)
+    raw = block_label_sql(label)
     if col in INTEGER_COLUMNS:
         return int_sql(raw)
     if col in DATE_COLUMNS:
