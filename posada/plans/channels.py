@@ -99,10 +99,14 @@ def _typed_message_sql() -> str:
     return ", ".join(parts)
 
 
-PARSED_MESSAGES_SQL = (
-    f"SELECT msg_offset, ts_kafka, {_typed_message_sql()} FROM ("
-    "SELECT msg_offset, ts_kafka, CAST(decode(value) AS JSON) AS j FROM reserva_mensajes "
-    "WHERE json_valid(decode(value)) AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT')")
+def parsed_messages_sql(source: str) -> str:
+    """Typed reservation messages of a relation with the topic's columns."""
+    return (f"SELECT msg_offset, ts_kafka, {_typed_message_sql()} FROM ("
+            f"SELECT msg_offset, ts_kafka, CAST(decode(value) AS JSON) AS j FROM {source} "
+            "WHERE json_valid(decode(value)) AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT')")
+
+
+PARSED_MESSAGES_SQL = parsed_messages_sql("reserva_mensajes")
 
 _COLS = ", ".join(RESERVATION_COLUMNS)
 
@@ -128,3 +132,9 @@ BOOKING_LEAD_TIME_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY id_reserva ORDER BY msg_offset) = 1) "
     "SELECT CAST(fecha_llegada - CAST(timezone('UTC', ts_kafka) AS DATE) AS INTEGER) AS dias_antelacion, "
     "count(*) AS n FROM first WHERE fecha_llegada IS NOT NULL GROUP BY 1")
+
+STREAM_ARRIVALS_PER_DAY_SQL = (
+    "SELECT fecha_llegada, count(*) AS n FROM ("
+    + parsed_messages_sql("(SELECT min(msg_offset) AS msg_offset, any_value(ts_kafka) AS ts_kafka, value "
+                          "FROM reserva_mensajes GROUP BY value)")
+    + ") WHERE id_reserva IS NOT NULL AND fecha_llegada IS NOT NULL GROUP BY 1")

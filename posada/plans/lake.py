@@ -125,3 +125,18 @@ def export_tables_to_lake(spark: SparkSession, tables: dict[str, DataFrame], lak
                         ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields))
                 for name, df in tables.items()]
     return land(spark, manifest, label="tabla")
+
+
+# Reference SQL (DuckDB): rows per copied dataset.
+
+STAGE_RESTAURANTS_ROOMS_SQL = (
+    "SELECT 'restaurantes' AS dataset, count(*) AS n FROM restaurantes "
+    "UNION ALL SELECT 'habitaciones', count(*) FROM habitaciones")
+
+LAND_RAW_DATASETS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS n FROM {name}"
+    for name in ("clientes", "restaurantes", "habitaciones", "menus", "platos"))
+
+EXPORT_TABLES_TO_LAKE_SQL = (
+    "SELECT 'empleados' AS tabla, count(*) AS n FROM empleados "
+    "UNION ALL SELECT 'hoteles', count(*) FROM hoteles")

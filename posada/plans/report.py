@@ -86,3 +86,18 @@ def full_report(spark: SparkSession, reservas: DataFrame, clientes: DataFrame, m
             df.unpersist()
     rows = [(section, name, counts[name]) for section, names in SECTIONS for name in names]
     return spark.createDataFrame(rows, "section string, analysis string, n bigint")
+
+
+# Reference SQL (DuckDB): the size of every analysis, from each one's own SQL.
+
+def _full_report_sql() -> str:
+    parts = []
+    for section, names in SECTIONS:
+        for name in names:
+            sql = getattr(analyses, f"{name.upper()}_SQL")
+            parts.append(f"SELECT '{section}' AS section, '{name}' AS analysis, "
+                         f"(SELECT count(*) FROM ({sql})) AS n")
+    return " UNION ALL ".join(parts)
+
+
+FULL_REPORT_SQL = _full_report_sql()

@@ -228,3 +228,16 @@ def stream_sink_memory(stream: DataFrame, name: str, checkpoint: str,
     writer = (stream.writeStream.outputMode("append").format("memory").queryName(name)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, None).start()
+
+
+# Reference SQL (DuckDB): what each stream's final result holds.
+
+STREAM_CLIENTS_TO_LAKE_SQL = (
+    "SELECT _id, id_cliente, nombre, direccion, preferencias_alimenticias FROM clientes")
+
+STREAM_RESERVATION_DEDUP_SQL = (
+    "SELECT min(msg_offset) AS msg_offset, value FROM reserva_mensajes GROUP BY value")
+
+STREAM_MESSAGES_PER_HOUR_SQL = (
+    "SELECT CAST(date_trunc('hour', ts_kafka) AS TIMESTAMP) AS inicio, count(*) AS n "
+    "FROM reserva_mensajes GROUP BY 1")
