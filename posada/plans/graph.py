@@ -160,3 +160,18 @@ MENU_ALLERGENS_SQL = (
     "SELECT k.id_menu, list_sort(list_distinct(list(d.t))) AS alergenos, "
     "bool_or(p.alergenos IS NULL) AS incompleto FROM k JOIN platos p ON p.platoID = k.id_plato "
     "LEFT JOIN d ON d.id_plato = k.id_plato GROUP BY 1")
+
+# Components by label propagation: every vertex starts from the smallest menu
+# id among itself and its neighbours, and labels flow along edges while they
+# decrease (a keyed recursive query keeps one label per vertex).
+MENU_DISH_COMPONENTS_SQL = (
+    f"WITH RECURSIVE k AS (SELECT DISTINCT id_menu, id_plato FROM ({BUILD_MENU_GRAPH_SQL})), "
+    "adj AS (SELECT 'menu' AS ta, id_menu AS a, 'plato' AS tb, id_plato AS b FROM k "
+    "UNION ALL SELECT 'plato', id_plato, 'menu', id_menu FROM k), "
+    "lab(tipo, id, componente) USING KEY (tipo, id) AS ("
+    "SELECT ta, a, min(CASE WHEN ta = 'menu' THEN a ELSE b END) FROM adj GROUP BY ta, a "
+    "UNION SELECT adj.tb, adj.b, min(lab.componente) FROM lab "
+    "JOIN adj ON adj.ta = lab.tipo AND adj.a = lab.id "
+    "JOIN recurring.lab cur ON cur.tipo = adj.tb AND cur.id = adj.b "
+    "GROUP BY adj.tb, adj.b HAVING min(lab.componente) < min(cur.componente)) "
+    "SELECT tipo, id, componente FROM lab")
