@@ -241,3 +241,11 @@ STREAM_RESERVATION_DEDUP_SQL = (
 STREAM_MESSAGES_PER_HOUR_SQL = (
     "SELECT CAST(date_trunc('hour', ts_kafka) AS TIMESTAMP) AS inicio, count(*) AS n "
     "FROM reserva_mensajes GROUP BY 1")
+
+STREAM_BAD_MESSAGES_SQL = (
+    "SELECT msg_offset, motivo, value FROM (SELECT msg_offset, value, CASE "
+    "WHEN t IS NULL OR NOT json_valid(t) OR json_type(CAST(t AS JSON)) <> 'OBJECT' THEN 'malformed' "
+    "WHEN NOT coalesce(regexp_full_match(trim(json_extract_string(CAST(t AS JSON), '$.\"ID Reserva\"'), "
+    "' ' || chr(9)), '[0-9]{1,18}'), false) THEN 'missing_id' END AS motivo "
+    "FROM (SELECT msg_offset, value, try(decode(value)) AS t FROM reserva_mensajes)) "
+    "WHERE motivo IS NOT NULL")
