@@ -57,3 +57,19 @@ def send_to_folder(messages: DataFrame, value: str, path: str) -> None:
 def encode_message_map(messages: DataFrame, column: str = "mensaje") -> DataFrame:
     """The JSON text of a label map column, as the topic receives it."""
     return messages.withColumn("value", F.to_json(F.col(column)))
+
+
+# Reference SQL (DuckDB): the label map of every valid block.
+
+def _raw_label_sql(label: str) -> str:
+    line = f"list_filter(lines, lambda l: starts_with(l, '{label}:'))[-1]"
+    return f"trim(regexp_replace(substr({line}, {len(label) + 2}), '\\r$', ''), ' ' || chr(9))"
+
+
+PUBLISH_RESERVATIONS_SQL = (
+    "SELECT posicion, map_from_entries(list_filter(["
+    + ", ".join(f"{{'key': '{lbl}', 'value': {_raw_label_sql(lbl)}}}" for lbl in RESERVATION_LABELS)
+    + f"], lambda e: e.value IS NOT NULL) || [{{'key': '{RESERVATION_ID_LABEL}', 'value': id_text}}]) AS mensaje "
+    "FROM (SELECT posicion, string_split(value, chr(10)) AS lines, "
+    "regexp_extract(value, '^\\*\\*\\* Reserva ([0-9]{1,18}) \\*\\*\\*\\r?(\\n|$)', 1) AS id_text "
+    "FROM reserva_bloques) WHERE id_text <> ''")
