@@ -73,3 +73,8 @@ PUBLISH_RESERVATIONS_SQL = (
     "FROM (SELECT posicion, string_split(value, chr(10)) AS lines, "
     "regexp_extract(value, '^\\*\\*\\* Reserva ([0-9]{1,18}) \\*\\*\\*\\r?(\\n|$)', 1) AS id_text "
     "FROM reserva_bloques) WHERE id_text <> ''")
+
+PUBLISH_CLIENTS_SQL = (
+    "SELECT _id, to_json({'_id': _id, 'id_cliente': id_cliente, 'nombre': nombre, 'direccion': direccion, "
+    "'preferencias_alimenticias': preferencias_alimenticias}) AS value FROM (SELECT DISTINCT _id, "
+    "id_cliente, nombre, direccion, preferencias_alimenticias FROM clientes)")
