@@ -75,7 +75,9 @@ def booking_lead_time(messages: DataFrame) -> DataFrame:
     """Days between a reservation's first message (broker date, UTC) and its arrival."""
     first = (parse_reservation_messages(messages).groupBy("id_reserva")
              .agg(F.min_by(F.struct("ts_kafka", "fecha_llegada"), F.col("msg_offset")).alias("f")))
-    lead = F.datediff(F.col("f.fecha_llegada"), F.to_date(F.col("f.ts_kafka")))
+    # The UTC calendar day of the broker time, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("f.ts_kafka")) / 86400).cast("int"))
+    lead = F.datediff(F.col("f.fecha_llegada"), utc_day)
     return (first.where(F.col("f.fecha_llegada").isNotNull())
             .groupBy(lead.cast("int").alias("dias_antelacion")).agg(F.count("*").alias("n")))
 

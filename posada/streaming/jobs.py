@@ -239,7 +239,7 @@ STREAM_RESERVATION_DEDUP_SQL = (
     "SELECT min(msg_offset) AS msg_offset, value FROM reserva_mensajes GROUP BY value")
 
 STREAM_MESSAGES_PER_HOUR_SQL = (
-    "SELECT CAST(date_trunc('hour', ts_kafka) AS TIMESTAMP) AS inicio, count(*) AS n "
+    "SELECT date_trunc('hour', timezone('UTC', ts_kafka)) AS inicio, count(*) AS n "
     "FROM reserva_mensajes GROUP BY 1")
 
 STREAM_BAD_MESSAGES_SQL = (
