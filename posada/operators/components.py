@@ -32,6 +32,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of edges and two sums of their hashes: equal for equal edge sets."""
+    hashes = [F.sum(F.xxhash64("a", "b", F.lit(seed)).cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *hashes).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
     """``(vertex, component)`` for every vertex that has an edge.
@@ -42,15 +48,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     shared_dir(edges.sparkSession)
     current = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    before = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        old = current.select("a", "b", F.lit(True).alias("_old"))
-        new = nxt.select("a", "b", F.lit(True).alias("_new"))
-        changed = (old.join(new, ["a", "b"], "full")
-                   .where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count())
+        fingerprint = _fingerprint(nxt)
         current = nxt
-        if changed == 0:
+        if fingerprint == before:
             break
+        before = fingerprint
     else:
         raise RuntimeError("connected components did not converge")
     vertices = (edges.select(F.col(src).alias("v")).unionByName(edges.select(F.col(dst).alias("v")))
