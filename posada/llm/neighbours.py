@@ -8,10 +8,10 @@ Comparing all sets is avoided by using how sets relate to each other:
   a chance below 4e-12, while sets that only share a passage rarely meet.
 * Every list has one leading set. Each member is compared with it in full, which
   needs one comparison a member rather than one a pair.
-* Answers of the leader are then carried over: members linked to it belong
-  together. 1 - similarity is a metric, so a member that is not linked only has to be
-  compared with members whose distance to the leader differs from its own by at
-  most 0.25, and of those only with the blocks of the list whose set sizes allow it.
+* Answers of the leader are carried over: members linked to it belong together and
+  need no comparison with each other. Only members that are not linked to it are
+  compared with the rest of its members, many at once through an index of their shingles
+  that skips those whose size rules a link out.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ LISTS = 48
 HASHES_PER_LIST = 3
 #: The members of one leading set are compared in up to so many tasks.
 SPREAD = 64
+#: Shingles that are indexed in memory at once, and sets that pass by them in one task.
+INDEX_SHINGLES = 1_000_000
+MEMBERS_PER_TASK = 5_000
 
 _ROLL = np.random.default_rng(7)
 _FACTORS = _ROLL.integers(0, 2 ** 32, LISTS * HASHES_PER_LIST, dtype=np.uint32) | np.uint32(1)
@@ -101,37 +104,85 @@ def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("doc_id", "b", "role", "body").mapInArrow(compare, "a bigint, b bigint, shared bigint")
 
 
-def sizes_allow(n: str, m: str):
-    """Whether sets of ``n`` and ``m`` shingles can be linked at all."""
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+def linked(shared, n, m):
+    """Whether two sets of ``n`` and ``m`` members with ``shared`` common ones are similar enough."""
+    return 100 * shared >= PERCENT * (n + m - shared)
 
 
-def similarity(shared: str, n: str, m: str):
-    return F.col(shared) / (F.col(n) + F.col(m) - F.col(shared))
+class SetIndex:
+    """Sets in memory with their shingles in one sorted list, to count what another set shares with each of them."""
 
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        order = np.argsort(self.sizes, kind="stable")
+        self.order, self.sizes = order, self.sizes[order]
+        shingles = np.concatenate([sets[i] for i in order])
+        owners = np.repeat(np.arange(len(sets)), self.sizes)
+        by_shingle = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[by_shingle], owners[by_shingle]
 
-def linked(shared: str, n: str, m: str):
-    return 100 * F.col(shared) >= PERCENT * (F.col(n) + F.col(m) - F.col(shared))
+    def links(self, own: np.ndarray) -> np.ndarray:
+        """The positions of all sets that ``own`` is linked to."""
+        low, high = np.searchsorted(self.sizes, [len(own) * PERCENT / 100, len(own) * 100 / PERCENT + 1])
+        if low == high:
+            return self.order[:0]
+        starts, ends = (np.searchsorted(self.shingles, own, side=side) for side in ("left", "right"))
+        counts = ends - starts
+        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self.owners[places], minlength=len(self.sizes))[low:high]
+        return self.order[low:high][linked(shared, len(own), self.sizes[low:high])]
 
 
-def pairs_left(entries: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one list that the comparisons with its leading set do not settle."""
-    group = groups.select(F.col("vertex").alias("doc_id"), "component")
-    lead = groups.select(F.col("vertex").alias("lead"), F.col("component").alias("lead_component"))
-    known = (entries.join(compared.select(F.col("a").alias("doc_id"), F.col("b").alias("lead"), "shared"), ["doc_id", "lead"])
-             .join(group, "doc_id", "left").join(lead, "lead", "left")
-             .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
-                     F.coalesce("lead_component", "lead").alias("lead_component"),
-                     (1 - similarity("shared", "n", "lead_n")).alias("distance"),
-                     F.floor(F.log(F.col("n")) / F.log(F.lit(4 / 3))).alias("block")))
-    loose = (known.where("component != lead_component")
-             .select("key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"),
-                     F.col("distance").alias("a_distance"),
-                     F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)])).alias("block")))
-    return (loose.join(known, ["key", "block"])
-            .where((F.col("a_component") != F.col("component")) & sizes_allow("a_n", "n")
-                   & (F.abs(F.col("a_distance") - F.col("distance")) <= 1 - PERCENT / 100 + 1e-9))
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
+def links_past_leaders(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between two members of one leading set that lie in different groups so far.
+
+    Members that are not grouped with their leader are indexed in blocks of bounded size,
+    and all members of that leader pass by each block in several tasks. One link from a
+    set to each other group is enough, so no more are returned.
+    """
+    group = groups.select(F.col("vertex").alias("a"), F.col("component").alias("a_group"))
+    lead = groups.select(F.col("vertex").alias("b"), F.col("component").alias("b_group"))
+    members = saved(pairs.join(group, "a", "left").join(lead, "b", "left")
+                    .select("a", "b", "n", F.coalesce("a_group", "a").alias("group"),
+                            (F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).alias("loose")))
+    plan = (members.groupBy("b").agg(F.sum(F.when(F.col("loose"), F.col("n"))).alias("n_indexed"), F.count("*").alias("n_members"))
+            .where("n_indexed > 0 AND n_members > 1")
+            .select("b", F.ceil(F.col("n_indexed") / INDEX_SHINGLES).cast("int").alias("blocks"),
+                    F.ceil(F.col("n_members") / MEMBERS_PER_TASK).cast("int").alias("parts")))
+    planned = members.join(plan, "b").withColumn("hash", F.xxhash64("a"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    indexed = planned.where("loose").select("a", "b", "group", F.pmod("hash", "blocks").cast("int").alias("block"),
+                                            every("parts").alias("part"), F.lit(0).alias("role"))
+    passing = planned.select("a", "b", "group", every("blocks").alias("block"),
+                             F.pmod("hash", "parts").cast("int").alias("part"), F.lit(1).alias("role"))
+    bodies = saved(texts.join(small_side(saved(planned.select(F.col("a").alias("doc_id")).distinct()), 16), "doc_id"))
+    rows = (indexed.unionByName(passing).withColumnRenamed("a", "doc_id").join(bodies, "doc_id")
+            .repartition("b", "block", "part").sortWithinPartitions("b", "block", "part", "role"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, index, waiting, known = None, None, [], set()
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                found = []
+                columns = (part[name].to_pylist() for name in ("b", "block", "part", "role", "doc_id", "group"))
+                for *here, role, doc, group, own in zip(*columns, shingle_sets(part["body"])):
+                    if here != place:
+                        place, index, waiting, known = here, None, [], set()
+                    if role == 0:
+                        waiting.append((doc, group, own))
+                        continue
+                    if index is None:
+                        index = SetIndex([entry[2] for entry in waiting])
+                    for i in index.links(own):
+                        other, other_group, _ = waiting[i]
+                        if other_group != group and (other, group) not in known:
+                            known.add((other, group))
+                            found.append((other, doc))
+                columns = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
+    return rows.select("b", "block", "part", "role", "doc_id", "group", "body").mapInArrow(search, "a bigint, b bigint")
 
 
 def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,19 +198,13 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     entries = sets.select("doc_id", "n", F.explode("keys").alias("key"))
     leaders = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("lead"), F.count("*").alias("members"))
                .where("members > 1").select("key", F.col("lead.doc_id").alias("lead"), F.col("lead.n").alias("lead_n")))
-    entries = saved(entries.join(leaders, "key").where("doc_id != lead"))
-
-    sizes = entries.select(F.col("doc_id").alias("a"), F.col("lead").alias("b"), "n", "lead_n").distinct()
-    pairs = saved(sizes)
-    compared = saved(compare_sets(pairs.select("a", "b"), texts))
-    links = compared.join(pairs, ["a", "b"]).where(linked("shared", "n", "lead_n")).select("a", "b")
+    entries = entries.join(leaders, "key").where("doc_id != lead")
+    pairs = saved(entries.select(F.col("doc_id").alias("a"), F.col("lead").alias("b"), "n", "lead_n").distinct())
+    links = saved(compare_sets(pairs.select("a", "b"), texts).join(pairs, ["a", "b"])
+                  .where(linked(F.col("shared"), F.col("n"), F.col("lead_n"))).select("a", "b"))
     groups = saved(connected_components(links, "a", "b"))
-
-    left = saved(pairs_left(entries, compared, groups))
-    if not left.isEmpty():
-        size = sketches.select("doc_id", F.col("n_shingles"))
-        more = (compare_sets(left, texts).join(size.toDF("a", "n"), "a").join(size.toDF("b", "m"), "b")
-                .where(linked("shared", "n", "m")).select("a", "b"))
+    more = saved(links_past_leaders(pairs, groups, texts))
+    if not more.isEmpty():
         groups = saved(connected_components(links.unionByName(more), "a", "b"))
 
     members = (sets.select("set_hash", "n", "doc_id").join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
