@@ -60,10 +60,11 @@ def fingerprint_chunks(chunks: DataFrame, fields: tuple = FIELDS) -> DataFrame:
         for batch in batches:
             found = [[polynomial(chunk.as_py(), p, x) * pow(x, after.as_py(), p) % p for p, x in fields]
                      for chunk, after in zip(batch["chunk"], batch["after"])]
-            columns = [batch["row"], *(pa.array([f[i] for f in found], pa.int64()) for i in range(2))]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "f1", "f2"])
+            columns = [*(batch[name] for name in kept), *(pa.array([f[i] for f in found], pa.int64()) for i in range(2))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "f1", "f2"])
 
-    return chunks.mapInArrow(values, "row bigint, f1 bigint, f2 bigint")
+    kept = ["doc_id", "size", "text_sha256", "after"]
+    return chunks.mapInArrow(values, "doc_id bigint, size bigint, text_sha256 string, after bigint, f1 bigint, f2 bigint")
 
 
 def fingerprint_texts(df: DataFrame, chunk_bytes: int = CHUNK_BYTES, fields: tuple = FIELDS) -> DataFrame:
@@ -81,20 +82,20 @@ def fingerprint_texts(df: DataFrame, chunk_bytes: int = CHUNK_BYTES, fields: tup
     columns = "doc_id bigint, size bigint, f1 bigint, f2 bigint, text_sha256 string"
     whole = sized.where(F.octet_length("body") <= chunk_bytes).mapInArrow(short, columns)
 
-    huge = (sized.where(F.octet_length("body") > chunk_bytes)
-            .select("doc_id", "body", F.octet_length("body").cast("bigint").alias("size"),
-                    F.monotonically_increasing_id().alias("row")))
     start = F.col("number") * chunk_bytes
-    chunks = (huge.select("row", "body", "size", F.explode(F.sequence(
-                  F.lit(0), F.floor((F.col("size") - 1) / chunk_bytes).cast("int"))).alias("number"))
-              .select("row", F.substring("body", start + 1, F.lit(chunk_bytes)).alias("chunk"),
+    chunks = (sized.where(F.octet_length("body") > chunk_bytes)
+              .select("doc_id", "body", F.octet_length("body").cast("bigint").alias("size"), F.sha2("body", 256).alias("text_sha256"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / chunk_bytes).cast("int"))).alias("number"))
+              .select("doc_id", "size", "text_sha256", F.substring("body", start + 1, F.lit(chunk_bytes)).alias("chunk"),
                       F.greatest(F.col("size") - start - chunk_bytes, F.lit(0)).cast("bigint").alias("after"))
-              .repartition("row", "after"))
-    summed = (fingerprint_chunks(chunks, fields).groupBy("row")
-              .agg(*[F.pmod(F.sum(f"f{i + 1}"), F.lit(p)).alias(f"f{i + 1}") for i, (p, _) in enumerate(fields)]))
-    joined = (huge.select("row", "doc_id", "size", F.sha2("body", 256).alias("text_sha256")).join(summed, "row")
-              .select("doc_id", "size", "f1", "f2", "text_sha256"))
-    return whole.unionByName(joined)
+              .repartition("doc_id", "after"))
+    document = ["doc_id", "size", "text_sha256"]
+    summed = (fingerprint_chunks(chunks, fields)
+              .groupBy(*document, "after").agg(F.max("f1").alias("f1"), F.max("f2").alias("f2"), F.count("*").alias("copies"))
+              .groupBy(*document).agg(*[F.pmod(F.sum(f"f{i + 1}"), F.lit(p)).alias(f"f{i + 1}") for i, (p, _) in enumerate(fields)],
+                                      F.max("copies").alias("copies"))
+              .select("doc_id", "size", "f1", "f2", "text_sha256", F.explode(F.sequence(F.lit(1), "copies"))).drop("col"))
+    return whole.unionByName(summed)
 
 
 def colliding_fingerprints(texts: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:

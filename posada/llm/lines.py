@@ -4,24 +4,31 @@ Lines within ``edits`` edits of each other are found by segment partition (Li et
 al., "Pass-Join"): a line is cut into ``edits + 1`` segments, and a line at most
 ``edits`` away must contain one of them unchanged, near the same place. Each line
 therefore enters its segments in an index by line length and looks up the few of its
-own substrings that can match there. Candidates are verified by an automaton whose
+own substrings that can match there. Candidates whose letter counts allow it are verified by an automaton whose
 states are the bits of a narrow band around the diagonal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posada.llm.frames import packed_row, saved, small_side
+from posada.llm.shingles import mix, powers
 
 #: Most edits between two lines that count as the same.
 EDITS = 2
 #: Shorter lines stay as they are: they repeat by chance.
 MIN_CHARS = 40
+#: Characters that are hashed together.
+STEP = 1 << 20
+BASE = 0x9E3779B97F4A7C15
+POWERS = powers(BASE, STEP + 1), powers(pow(BASE, -1, 2 ** 64), STEP + 1)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -49,61 +56,172 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(states[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` of a line of ``length`` characters; the last ones are longer."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    longer = length - short * (edits + 1)
-    before = F.greatest(longer - (edits + 1 - i), F.lit(0))
-    return short * i + before, short + F.when(longer >= edits + 1 - i, 1).otherwise(0)
+@dataclass
+class Lines:
+    """The lines of at least ``min_chars`` characters of some texts, as positions in one array of characters.
+
+    Running sums of weighted characters give the hash of any substring in one step, for
+    all lines at once.
+    """
+
+    doc: np.ndarray
+    number: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    codes: np.ndarray
+
+    def __post_init__(self) -> None:
+        n = len(self.codes)
+        self.up, self.down = (POWERS if n <= STEP else (powers(BASE, n + 1), powers(pow(BASE, -1, 2 ** 64), n + 1)))
+        self.sums = self.running(mix(self.codes + np.uint64(1)) * self.up[:n])
+
+    @staticmethod
+    def running(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
+
+    def hashes(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The hash of ``size`` characters from ``start`` on, within each line."""
+        first = self.start + start
+        return mix((self.sums[first + size] - self.sums[first]) * self.down[first])
+
+    def identity(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of each whole line."""
+        other = self.running(mix(self.codes + np.uint64(1 << 40)) * self.up[:len(self.codes)])
+        return (self.hashes(np.zeros_like(self.size), self.size),
+                mix((other[self.start + self.size] - other[self.start]) * self.down[self.start]))
+
+    def letters(self) -> np.ndarray:
+        """How many characters of each of 8 kinds a line has, modulo 256, in one number."""
+        kind, packed = (self.codes % np.uint64(8)).astype(np.intp), np.zeros(len(self.size), dtype=np.uint64)
+        for pair in range(4):
+            ones = np.zeros(8, dtype=np.uint64)
+            ones[2 * pair:2 * pair + 2] = 1, 1 << 32
+            sums = self.running(ones[kind])
+            both = sums[self.start + self.size] - sums[self.start]
+            packed |= (both & np.uint64(255) | (both >> np.uint64(32) & np.uint64(255)) << np.uint64(8)) << np.uint64(16 * pair)
+        return packed
+
+    def segment(self, size: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of segment ``i`` of lines of ``size`` characters; the last segments are the longer ones."""
+        short, longer = np.divmod(size, edits + 1)
+        return short * i + np.maximum(longer - (edits + 1 - i), 0), short + (longer >= edits + 1 - i)
+
+    def key(self, i: int, size: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return mix(hashes + np.uint64((i + 1) * BASE % 2 ** 64) + size.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+    def own_segments(self, edits: int) -> list[np.ndarray]:
+        """The keys under which each line is indexed: one for each of its segments."""
+        return [self.key(i, self.size, self.hashes(*self.segment(self.size, i, edits))) for i in range(edits + 1)]
+
+    def matching_substrings(self, edits: int) -> list[np.ndarray]:
+        """The keys under which lines at most ``edits`` away, and not longer than this one, are indexed.
+
+        For a line shorter by ``less`` characters, segment ``i`` can have moved by at most ``i``
+        edits before it, and by what the edits behind it leave over.
+        """
+        keys = []
+        for less in range(edits + 1):
+            for i in range(edits + 1):
+                start, size = self.segment(self.size - less, i, edits)
+                for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                    keys.append(self.key(i, self.size - less, self.hashes(start + shift, size)))
+        return keys
+
+
+def lines_in(batch: pa.RecordBatch, min_chars: int) -> Iterator[Lines]:
+    """The lines of a batch of documents, about ``STEP`` characters at a time; no line is cut."""
+    docs, texts, first, chars = [], [], [], 0
+    for doc, text in zip(batch["doc_id"].to_pylist(), batch["body"]):
+        text, number = text.as_py(), 0
+        while text is not None:
+            end = text.find("\n", STEP) if len(text) > STEP else -1
+            part, text = (text, None) if end < 0 else (text[:end], text[end + 1:])
+            if texts and chars + len(part) > STEP:
+                yield from cut_lines(docs, texts, first, min_chars)
+                docs, texts, first, chars = [], [], [], 0
+            docs.append(doc)
+            texts.append(part)
+            first.append(number)
+            chars += len(part) + 1
+            number += part.count("\n") + 1
+    if texts:
+        yield from cut_lines(docs, texts, first, min_chars)
+
+
+def cut_lines(docs: list[int], texts: list[str], first: list[int], min_chars: int) -> Iterator[Lines]:
+    codes = np.frombuffer("\n".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    breaks = np.flatnonzero(codes == 10)
+    start = np.concatenate([[0], breaks + 1])
+    size = np.concatenate([breaks, [len(codes)]]) - start
+    text_start = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])[:-1]])
+    text = np.searchsorted(text_start, start, side="right") - 1
+    number = np.arange(len(start)) - np.searchsorted(start, text_start)[text] + np.array(first)[text]
+    long = size >= min_chars
+    if long.any():
+        yield Lines(np.array(docs, dtype=np.int64)[text][long], number[long], start[long], size[long], codes)
+
+
+def signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def line_places(texts: DataFrame, min_chars: int) -> DataFrame:
+    """Document, number and identity (``h1``, ``h2``) of every line of at least ``min_chars`` characters."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lines in lines_in(batch, min_chars):
+                h1, h2 = lines.identity()
+                yield pa.RecordBatch.from_arrays([pa.array(lines.doc), pa.array(lines.number, pa.int32()), signed(h1), signed(h2)],
+                                                 names=["doc_id", "line_no", "h1", "h2"])
+
+    return texts.mapInArrow(places, "doc_id bigint, line_no int, h1 bigint, h2 bigint")
+
+
+def line_keys(texts: DataFrame, find: str, edits: int, min_chars: int) -> DataFrame:
+    """``h1``, ``letters`` and each ``key`` of every line; ``find`` names the method of ``Lines`` that gives the keys."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lines in lines_in(batch, min_chars):
+                h1, once = np.unique(lines.identity()[0], return_index=True)
+                letters = lines.letters()[once]
+                for key in getattr(lines, find)(edits):
+                    yield pa.RecordBatch.from_arrays([signed(h1), signed(letters), signed(key[once])],
+                                                     names=["h1", "letters", "key"])
+
+    return texts.mapInArrow(keys, "h1 bigint, letters bigint, key bigint")
 
 
-def own_segments(line: Column, length: Column, edits: int) -> Column:
-    """The index keys of a line: one for each of its segments."""
-    keys = []
-    for i in range(edits + 1):
-        start, size = segment(length, i, edits)
-        keys.append(F.xxhash64(F.lit(i), length, F.substring(line, start + 1, size)))
-    return F.array(*keys)
+def letter_distance(x: str, y: str) -> Column:
+    """By how many characters two lines differ in their letter counts; an edit changes it by at most 2."""
+    total = F.lit(0)
+    for kind in range(8):
+        count = lambda c: F.shiftrightunsigned(c, 8 * kind).bitwiseAND(F.lit(255))
+        apart = F.abs(count(x) - count(y))
+        total = total + F.least(apart, 256 - apart)
+    return total
 
 
-def matching_substrings(line: Column, length: Column, edits: int) -> Column:
-    """The keys under which lines at most ``edits`` away, and not longer than this one, are indexed.
+def similar_lines(texts: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different lines, by ``h1``, at most ``edits`` edits apart; each pair once.
 
-    For a line shorter by ``less`` characters, segment ``i`` can have moved by at most
-    ``i`` edits before it, and by what the edits behind it leave over.
+    ``first`` tells where each line occurs first, to fetch its text.
     """
-    keys = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = segment(length - less, i, edits)
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), length - less, F.substring(line, start + shift + 1, size)))
-    return F.array_distinct(F.array(*keys))
-
-
-def lines_of(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The lines of at least ``min_chars`` characters with their number and a 128-bit identity ``h1``, ``h2``."""
-    return (texts.select("doc_id", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= min_chars)
-            .select("doc_id", "line_no", "line", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2")))
-
-
-def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines, by ``h1``, at most ``edits`` edits apart; each pair once."""
-    length = F.char_length("line")
-    indexed = lines.select(F.col("h1").alias("a"), F.explode(own_segments(F.col("line"), length, edits)).alias("key")).distinct()
-    looked_up = lines.select(F.col("h1").alias("b"), F.explode(matching_substrings(F.col("line"), length, edits)).alias("key"))
-    pairs = saved(indexed.join(looked_up, "key").where("a != b")
+    # Partitioned by key, copies of a line meet before the join and need no shuffle of their own.
+    indexed = line_keys(texts, "own_segments", edits, min_chars).toDF("a", "x", "key").repartition("key").distinct()
+    looked_up = line_keys(texts, "matching_substrings", edits, min_chars).toDF("b", "y", "key")
+    pairs = saved(indexed.join(looked_up, "key").where((F.col("a") != F.col("b")) & (letter_distance("x", "y") <= 2 * edits))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = saved(pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct())
-    texts = saved(lines.select("h1", "line").join(small_side(ends, 16), "h1").dropDuplicates(["h1"]))
+    ends = pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct()
+    wanted = saved(first.join(ends, "h1").select("h1", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")))
+    found = saved(texts.join(small_side(wanted, 40), "doc_id")
+                  .select("h1", F.get(F.split("body", "\n"), F.col("line_no")).alias("line")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(x, y, edits) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(verify, "a bigint, b bigint"))
 
 
@@ -113,11 +231,10 @@ def repeated_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     Lines are ordered by document id and place. A line also goes if the earlier line that
     it resembles goes itself, for that one resembles a line that is earlier still.
     """
-    lines = lines_of(texts, min_chars)
-    places = saved(lines.drop("line"))
+    places = saved(line_places(texts, min_chars))
     first = (places.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")))
     first = saved(first.select("h1", "h2", "n", "first"))
-    near = saved(similar_lines(lines, edits))
+    near = saved(similar_lines(texts, first, edits, min_chars))
     ends = near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
     resembling = (ends.join(first.select(F.col("h1").alias("a"), F.col("first").alias("earlier")), "a")
                   .groupBy(F.col("b").alias("h1")).agg(F.min("earlier").alias("earlier")))

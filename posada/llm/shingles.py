@@ -27,13 +27,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2^64."""
     steps = np.full(n, base, dtype=np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
-_UP, _DOWN = _powers(_BASE, STEP + 1), _powers(pow(_BASE, -1, 2 ** 64), STEP + 1)
+_UP, _DOWN = powers(_BASE, STEP + 1), powers(pow(_BASE, -1, 2 ** 64), STEP + 1)
 
 
 def _hash_part(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,7 @@ def _hash_part(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = (_UP, _DOWN) if len(data) <= STEP else (_powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2 ** 64), len(data)))
+    up, down = (_UP, _DOWN) if len(data) <= STEP else (powers(_BASE, len(data)), powers(pow(_BASE, -1, 2 ** 64), len(data)))
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE[data] * up[:len(data)], dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
