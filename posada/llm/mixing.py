@@ -13,26 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions.hashing import key_fraction
-from posada.llm.frames import packed_row, saved, small_side
+from posada.llm.frames import let, packed_row, saved, small_side
 
 MARGINS = ("source", "lang", "topic")
 
 #: Words that mark a topic, in the languages of the corpus; the first topic that matches counts.
 TOPIC_WORDS = {
-    "software": "license|licence|software|copyright|código|logiciel|lizenz",
-    "contact": "phone|email|e-mail|address|teléfono|adresse|telefon",
-    "listing": "table|list|price|precio|prix|preis",
-    "people": "people|family|gente|familia|gens|famille|leute|familie",
+    "software": "license licence software copyright código logiciel lizenz",
+    "contact": "phone email e-mail address teléfono adresse telefon",
+    "listing": "table list price precio prix preis",
+    "people": "people family gente familia gens famille leute familie",
 }
 
 
 def topic_of(text: Column) -> Column:
     """The topic whose marker words a text contains, or ``general``."""
-    topic = None
-    for name, words in TOPIC_WORDS.items():
-        hit = text.rlike(f"(?iU)\\b({words})\\b")
-        topic = F.when(hit, name) if topic is None else topic.when(hit, name)
-    return topic.otherwise("general")
+    marks = {name: F.array(*map(F.lit, words.split())) for name, words in TOPIC_WORDS.items()}
+    found = F.array_intersect(F.split(F.lower(text), "[^\\p{L}-]+"), F.array_distinct(F.concat(*marks.values())))
+
+    def first_match(words: Column) -> Column:
+        topic = F.when(F.size(words) == 0, "general")
+        for name, own in marks.items():
+            topic = topic.when(F.arrays_overlap(words, own), name)
+        return topic
+
+    return let(found, first_match)
 
 
 def target_shares(cells: DataFrame, flatten: float) -> DataFrame:
