@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_json(value: Column, schema: T.StructType) -> Column:
@@ -18,14 +20,19 @@ def decode_json(value: Column, schema: T.StructType) -> Column:
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     text = value.cast("string")
-    return F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, with_corrupt, {**STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_json_object(value: Column, decoded: Column) -> Column:
-    """True when the bytes are valid UTF-8 and decode to a JSON object."""
+    """True when the bytes are valid UTF-8 and hold one JSON object and nothing else.
+
+    The parser stops at the object's end. Put in brackets, text behind the object
+    breaks the array or adds an element.
+    """
     text = value.cast("string")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", STRICT)) == 1
     return (value.isNotNull() & F.is_valid_utf8(text) & decoded.isNotNull()
-            & decoded[CORRUPT].isNull())
+            & decoded[CORRUPT].isNull() & F.coalesce(alone, F.lit(False)))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -34,7 +34,7 @@ def label_value_in_lines(lines: Column, label: str) -> Column:
     """The trimmed value of the last ``label`` line among ``lines``, or null."""
     prefix = label + ":"
     last = F.try_element_at(F.filter(lines, lambda line: line.startswith(prefix)), F.lit(-1))
-    value = F.regexp_replace(F.substring(last, len(prefix) + 1, 1 << 30), "\r$", "")
+    value = F.regexp_replace(F.substr(last, F.lit(len(prefix) + 1)), r"\r\z", "")
     return trim_blanks(value)
 
 

@@ -9,18 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def python_column_function(fn: Callable, return_type: T.DataType = T.StringType()):
-    """Wrap ``fn`` (value -> value) as a vectorised column function; nulls stay null."""
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None or v is pd.NA else fn(v))
-    return apply
+    """Wrap ``fn`` (value -> value) as a column function on Arrow batches; nulls stay null.
+
+    Values arrive as Python objects of the column's type, so a nullable bigint stays an int.
+    """
+    return F.udf(lambda v: None if v is None else fn(v), return_type, useArrow=True)
 
 
 def apply_function(c: Column | str, fn: Callable, return_type: T.DataType = T.StringType()) -> Column:

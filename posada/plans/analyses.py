@@ -48,8 +48,10 @@ def menu_availability(menus: DataFrame) -> DataFrame:
 
 def avg_stay_by_hotel(reservas: DataFrame, restaurantes: DataFrame) -> DataFrame:
     """Mean nights per hotel; zero and negative stays count."""
-    return (attach_hotel(reservas, restaurantes)
-            .groupBy("id_hotel").agg(F.avg(stay_nights()).alias("avg_nights"))
+    key = "id_hotel" if "id_hotel" in reservas.columns else "id_restaurante"
+    stays = reservas.groupBy(key).agg(F.sum(stay_nights()).alias("nights"), F.count(stay_nights()).alias("stays"))
+    return (attach_hotel(stays, restaurantes)
+            .groupBy("id_hotel").agg((F.try_divide(F.sum("nights"), F.sum("stays"))).alias("avg_nights"))
             .orderBy(F.asc_nulls_first("id_hotel")))
 
 
@@ -66,8 +68,9 @@ def avg_employees_per_hotel(hoteles: DataFrame) -> DataFrame:
 
 def occupancy_by_room_type(reservas: DataFrame, restaurantes: DataFrame) -> DataFrame:
     """Reservations per hotel and room type."""
-    return (attach_hotel(reservas.select("id_restaurante", "tipo_habitacion"), restaurantes)
-            .groupBy("id_hotel", "tipo_habitacion").agg(F.count("*").alias("n"))
+    booked = reservas.groupBy("id_restaurante", "tipo_habitacion").agg(F.count("*").alias("n"))
+    return (attach_hotel(booked, restaurantes)
+            .groupBy("id_hotel", "tipo_habitacion").agg(F.sum("n").alias("n"))
             .orderBy(F.asc_nulls_first("id_hotel"), F.asc_nulls_first("tipo_habitacion")))
 
 

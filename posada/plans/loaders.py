@@ -25,19 +25,6 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a CPU-heavy input on ``key`` when its scan gives fewer
-    tasks than the cluster has cores (a few large files); a large input read
-    in many splits is left as it is, so no shuffle is added at scale."""
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores, key)
-    return df
-
-
 def reservation_fields(blocks: DataFrame) -> DataFrame:
     """Per block: ``posicion``, the header id text and the seven raw label values.
 
@@ -78,7 +65,7 @@ def parse_reservation_blocks(blocks: DataFrame) -> Loaded:
     per task before the shuffle). The window reads only the id and position,
     so a query that uses a few reservation columns never parses the others.
     """
-    fields = reservation_fields(spread(blocks, "posicion"))
+    fields = reservation_fields(blocks)
     valid = type_reservation(fields.where(F.col("id_text").isNotNull()))
     newest_first = Window.partitionBy("id_reserva").orderBy(F.desc("posicion"))
     latest = (valid.withColumn("_rank", F.row_number().over(newest_first))
@@ -189,7 +176,7 @@ def assign_serial_keys(blocks: DataFrame, start: int = 0) -> DataFrame:
     shared_dir(spark)
     # As many ranges as the scan has splits (at least the shuffle setting), so
     # a range holds about one input split's worth of blocks.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.rdd.getNumPartitions())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (valid.repartitionByRange(parts, "posicion").sortWithinPartitions("posicion")
               .select("posicion", F.spark_partition_id().alias("_part"),
                       F.monotonically_increasing_id().alias("_row_id"))

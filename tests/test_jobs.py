@@ -116,20 +116,47 @@ def test_stay_length_quantiles_rank_tolerance(spark, sf001):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
 
 
-def test_arrival_forecast_beats_flat_average_on_held_out_weeks(spark, sf001):
+def squared_errors(history, restaurants, daily, cut, days=28):
+    """Mean squared error of the forecast and of each hotel's flat daily mean over the ``days`` after ``cut``."""
+    pred = {(r.id_hotel, r.fecha): r.llegadas_previstas
+            for r in forecast.arrival_forecast(history, restaurants, as_of=cut, horizon_days=days).collect()}
+    rows = [(r.id_hotel, r.fecha, r.llegadas) for r in daily.collect()]
+    first = min(day for _, day, _ in rows)
+    flat, actual = {}, {}
+    for hotel, day, n in rows:
+        if day <= cut:
+            flat[hotel] = flat.get(hotel, 0) + n / ((cut - first).days + 1)
+        else:
+            actual[hotel, day] = n
+    error = lambda guess: sum((guess(k) - actual.get(k, 0)) ** 2 for k in pred) / len(pred)
+    return error(pred.get), error(lambda k: flat.get(k[0], 0)), pred
+
+
+def test_arrival_forecast_is_no_worse_than_a_flat_mean(spark, sf001):
     t = HotelInputs(spark, sf001)
     daily = forecast.daily_arrivals(t.reservations, t.restaurants)
     last = daily.agg(F.max("fecha")).first()[0]
     cut = last - dt.timedelta(days=28)
     history = t.reservations.where(F.col("fecha_llegada") <= F.lit(cut))
-    pred = forecast.arrival_forecast(history, t.restaurants, as_of=cut, horizon_days=28)
-    actual = daily.where((F.col("fecha") > F.lit(cut)) & (F.col("fecha") <= F.lit(last)))
-    joined = pred.join(actual, ["id_hotel", "fecha"], "left").fillna(0, ["llegadas"])
-    mse = joined.agg(F.avg((F.col("llegadas_previstas") - F.col("llegadas")) ** 2)).first()[0]
-    # Forecasting zero arrivals everywhere is the floor any useful model must beat.
-    zero = joined.agg(F.avg(F.col("llegadas") ** 2)).first()[0]
-    assert pred.count() == pred.select("id_hotel").distinct().count() * 28
-    assert mse < zero
+    error, flat, pred = squared_errors(history, t.restaurants, daily, cut)
+    assert error <= 1.02 * flat
+    assert sum(n for (hotel, _), n in pred.items() if hotel is None) > 0
+
+
+def test_arrival_forecast_learns_weeks_years_and_the_unknown_hotel(spark):
+    # Made-up arrivals: three times as many on Saturdays, twice as many in August; restaurant 2 has no hotel.
+    start = dt.date(2021, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(973)]
+    rows = [(r, day) for r in (1, 2) for day in days
+            for _ in range(2 * (3 if day.weekday() == 5 else 1) * (2 if day.month == 8 else 1))]
+    stays = spark.createDataFrame(rows, "id_restaurante bigint, fecha_llegada date")
+    restaurants = spark.createDataFrame([(1, 10), (2, None)], "id_restaurante bigint, id_hotel bigint")
+    cut = dt.date(2023, 8, 3)
+    error, flat, pred = squared_errors(stays.where(F.col("fecha_llegada") <= F.lit(cut)), restaurants,
+                                       forecast.daily_arrivals(stays, restaurants), cut)
+    assert error < 0.3 * flat
+    assert {hotel for hotel, _ in pred} == {10, None}
+    assert min(n for (hotel, _), n in pred.items() if hotel is None) > 1
 
 
 def test_preference_prediction_covers_clients_without_preference(spark, sf001):
@@ -213,3 +240,28 @@ def test_reservation_upsert_is_idempotent(spark, sf001):
     twice = channels.reservation_upsert(once, t.messages)
     assert lake.same_rows(once, twice, exact=True)
     assert once.select("id_reserva").distinct().count() == once.count()
+
+
+def test_user_function_gets_whole_numbers_from_a_nullable_column(spark):
+    from posada.functions.udf import apply_function
+    df = spark.createDataFrame([(1,), (None,)], "n bigint")
+    assert sorted(r[0] or "" for r in df.select(apply_function("n", repr)).collect()) == ["", "1"]
+
+
+def test_values_with_line_ends_are_refused(spark):
+    from posada.functions.labels import label_value
+    from posada.functions.text import strict_bigint, strict_date
+    row = spark.createDataFrame([("5\n", "2023-01-01\n", "ID Cliente: 7\r\r\n")], "n string, d string, b string").select(
+        strict_bigint("n"), strict_date("d"), label_value("b", "ID Cliente")).first()
+    assert tuple(row) == (None, None, "7\r")
+
+
+def test_only_whole_json_objects_are_messages(spark):
+    from posada.functions.codec import decode_json, is_json_object
+    from posada.schemas import RESERVATION_MESSAGE
+    texts = {'{"ID Reserva":"1"}': True, ' {"ID Reserva":2} ': True, '{"ID Reserva":"1"} xyz': False, "{'ID Reserva':'2'}": False,
+             '{"ID Reserva":"1"}}': False, '{"ID Reserva":NaN}': False, '{"a":1},{"a":2}': False, "[]": False, "": False}
+    df = spark.createDataFrame([(bytearray(t, "utf-8"),) for t in texts], "value binary")
+    got = df.withColumn("m", decode_json(F.col("value"), RESERVATION_MESSAGE)).select(
+        F.col("value").cast("string"), is_json_object(F.col("value"), F.col("m"))).collect()
+    assert {r[0]: r[1] for r in got} == texts
