@@ -71,8 +71,13 @@ def duplicate_lines(text: Column) -> Column:
                lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint")
 
 
+def count_characters(text: Column, kind: str) -> Column:
+    """How many characters match ``kind``, as the length that the text loses without them."""
+    return (F.char_length(text) - F.char_length(F.regexp_replace(text, f"{kind}+", ""))).cast("bigint")
+
+
 def count_symbols(text: Column) -> Column:
-    return F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint")
+    return count_characters(text, "[#*$%&|<>]")
 
 
 def measure_texts(df: DataFrame, text: str) -> DataFrame:
@@ -98,9 +103,9 @@ def default_rules(text: Column) -> dict[str, Column]:
     n_words = F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+"))
     return {
         "symbols": count_symbols(text) > 0.1 * n_words,
-        "shouting": F.regexp_count(text, F.lit("\\p{Lu}")) > 0.5 * F.regexp_count(text, F.lit("\\p{L}")),
-        "exclamations": F.regexp_count(text, F.lit("!")) > 0.2 * n_words,
-        "few_letters": F.regexp_count(text, F.lit("\\p{L}")) < 0.5 * length,
+        "shouting": count_characters(text, "\\p{Lu}") > 0.5 * count_characters(text, "\\p{L}"),
+        "exclamations": count_characters(text, "!") > 0.2 * n_words,
+        "few_letters": count_characters(text, "\\p{L}") < 0.5 * length,
         "long_words": F.char_length(text) > 40 * F.greatest(n_words, F.lit(1)),
         "repeated_lines": duplicate_lines(text) > 0.3 * F.size(F.split(text, "\n")),
     }
