@@ -97,36 +97,42 @@ def fails_base(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 10) | (100 * n_repeat_words > 20 * n_words)
 
 
-def default_rules(text: Column) -> dict[str, Column]:
-    """Rules that are true for a text to reject; each stands alone, so they can run in any order."""
-    length = F.greatest(F.char_length(text), F.lit(1))
-    n_words = F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+"))
+def default_rules(text: Column, n_words: Column, n_symbols: Column, n_dup_lines: Column) -> dict[str, Column]:
+    """Rules that are true for a text to reject; each stands alone, so they can run in any order.
+
+    The counts are columns that are measured already, or expressions that a rule evaluates when its turn comes.
+    """
+    length = F.char_length(text)
+    without = lambda char: F.char_length(F.replace(text, F.lit(char), F.lit("")))
     return {
-        "symbols": count_symbols(text) > 0.1 * n_words,
+        "symbols": n_symbols > 0.1 * n_words,
         "shouting": count_characters(text, "\\p{Lu}") > 0.5 * count_characters(text, "\\p{L}"),
-        "exclamations": count_characters(text, "!") > 0.2 * n_words,
-        "few_letters": count_characters(text, "\\p{L}") < 0.5 * length,
-        "long_words": F.char_length(text) > 40 * F.greatest(n_words, F.lit(1)),
-        "repeated_lines": duplicate_lines(text) > 0.3 * F.size(F.split(text, "\n")),
+        "exclamations": length - without("!") > 0.2 * n_words,
+        "few_letters": count_characters(text, "\\p{L}") < 0.5 * F.greatest(length, F.lit(1)),
+        "long_words": length > 40 * F.greatest(n_words, F.lit(1)),
+        "repeated_lines": n_dup_lines > 0.3 * (length - without("\n") + 1),
     }
 
 
 def base_rules(text: Column) -> dict[str, Column]:
     """The two base limits as rules of a cascade."""
-    words = words_of(text)
     return {
         "too_short": F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")) < 10,
-        "repeated_passages": 100 * repeated_words(window_hashes(words)) > 20 * F.size(words),
+        "repeated_passages": let(words_of(text), lambda words: 100 * let(window_hashes(words), repeated_words) > 20 * F.size(words)),
     }
 
 
-def order_rules(df: DataFrame, text: str, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names, the most rejections per second first, as measured on at most ``sample_rows`` texts.
+def sample_texts(df: DataFrame, text: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` random rows of ``df``, in one partition so that timings on them compare."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return saved(df.select(F.col(text)).sample(share, seed=5)).coalesce(1)
 
-    ``rules`` read the column ``body``. Rules that reject nothing come last, the cheapest first.
-    """
-    sample = saved(df.select(F.coalesce(F.col(text), F.lit("")).alias("body")).limit(sample_rows))
 
+def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Rule names, the most rejections per second first, as measured on ``sample``, which has the columns they read.
+
+    Rules that reject nothing come last, the cheapest first.
+    """
     def timed(rule: Column) -> tuple[int, float]:
         start = time.perf_counter()
         rejected = sample.agg(F.count_if(rule)).first()[0]
@@ -153,8 +159,9 @@ def judge_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     A null text counts as empty and is rejected for having no words. Other columns
     are ignored, repeated rows are judged one by one.
     """
-    rules = default_rules(F.col("body"))
-    verdict = first_failure(rules, order_rules(df, text, rules))
+    rules = default_rules(*map(F.col, ("body", "n_words", "n_symbols", "n_dup_lines")))
+    sample = saved(measure_texts(sample_texts(df, text), text).drop("row"))
+    verdict = first_failure(rules, order_rules(sample, rules))
     failed = fails_base(F.col("n_words"), F.col("n_repeat_words"))
     return (measure_texts(df, text)
             .select(F.col("row")[key].alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -163,7 +170,10 @@ def judge_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 def keep_good_documents(df: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``df`` that pass every rule, with all their columns."""
-    rules = {**default_rules(F.col("body")), **base_rules(F.col("body"))}
-    verdict = first_failure(rules, order_rules(df, text, rules))
+    body = F.col("body")
+    counts = F.regexp_count(body, F.lit("[^\\x20\\x09-\\x0D]+")), count_symbols(body), duplicate_lines(body)
+    rules = {**default_rules(body, *counts), **base_rules(body)}
+    sample = sample_texts(df, text).select(F.coalesce(F.col(text), F.lit("")).alias("body"))
+    verdict = first_failure(rules, order_rules(sample, rules))
     return (df.select(packed_row(df).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
             .where(verdict.isNull()).select("row.*"))
