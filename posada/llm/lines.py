@@ -208,7 +208,7 @@ def similar_lines(texts: DataFrame, first: DataFrame, edits: int, min_chars: int
     """
     # Partitioned by key, copies of a line meet before the join and need no shuffle of their own.
     indexed = line_keys(texts, "own_segments", edits, min_chars).toDF("a", "x", "key").repartition("key").distinct()
-    looked_up = line_keys(texts, "matching_substrings", edits, min_chars).toDF("b", "y", "key")
+    looked_up = line_keys(texts, "matching_substrings", edits, min_chars).toDF("b", "y", "key").repartition("key").distinct()
     pairs = saved(indexed.join(looked_up, "key").where((F.col("a") != F.col("b")) & (letter_distance("x", "y") <= 2 * edits))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     ends = pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct()
