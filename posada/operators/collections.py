@@ -41,10 +41,10 @@ def sorted_list(value: Column, order: Column | None = None) -> Column:
     """All values of a group, repeats kept, sorted (by ``order`` when given).
 
     ``collect_list`` alone has no order and drops nulls; wrapping each value in
-    a struct with its sort key keeps nulls and makes the order total.
+    a struct, behind its sort key if it has one, keeps nulls and makes the order total.
     """
-    key = order if order is not None else value
-    items = F.sort_array(F.collect_list(F.struct(key.alias("k"), value.alias("v"))))
+    keys = [] if order is None else [order.alias("k")]
+    items = F.sort_array(F.collect_list(F.struct(*keys, value.alias("v"))))
     return F.transform(items, lambda s: s["v"])
 
 
