@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import (analyses, catalog, channels, clients, forecast, graph, lake, loaders,
-                          prediction, quality, report, stays, texts)
+from posada.plans import (analyses, catalog, channels, clients, dining, forecast, graph, guests, lake, loaders,
+                          prediction, quality, report, rooms, stays, texts)
 from posada.plans.inputs import HotelInputs
 from posada.schemas import RAW
 from posada.session import run_dir
@@ -178,6 +178,15 @@ def menu_allergens(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.menu_allergens(_graph(t).edges, t.dishes_raw)
 
 
+def dietary_need_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return dining.dietary_need_coverage(t.reservations, t.menus, graph.menu_allergens(_graph(t).edges, t.dishes_raw))
+
+
+def dishes_served_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dining.dishes_served_together(_graph(HotelInputs(spark, base_dir)).edges)
+
+
 def menu_dish_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.menu_dish_components(_graph(HotelInputs(spark, base_dir)).edges)
 
@@ -235,8 +244,36 @@ def sample_reservations(spark: SparkSession, base_dir: str, fraction: float = 0.
     return stays.sample_reservations(HotelInputs(spark, base_dir).reservations, fraction, seed)
 
 
+def occupancy_rate_by_hotel(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return rooms.occupancy_rate_by_hotel(t.reservations, t.raw("habitaciones_hotel"))
+
+
+def room_free_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return rooms.room_free_periods(t.reservations, t.rooms)
+
+
+def settle_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rooms.settle_double_bookings(HotelInputs(spark, base_dir).reservations)
+
+
 # Clients --------------------------------------------------------------------
 
+def client_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return guests.client_retention(HotelInputs(spark, base_dir).reservations)
+
+
+def client_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return guests.client_segments(t.clients, t.reservations, t.rooms)
+
+
+def profile_at_booking(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return guests.profile_at_booking(t.messages, t.documents)
+
+
 def client_names_upper(spark: SparkSession, base_dir: str) -> DataFrame:
     return clients.client_names_upper(HotelInputs(spark, base_dir).clients)
 

@@ -13,6 +13,7 @@ RAW = {
     "hoteles": "id_hotel bigint, nombre string, direccion string, id_empleados string",
     "empleados": "id_empleado bigint, nombre string, puesto string, fecha_contratacion string",
     "habitaciones": "numero_habitacion bigint, categoria string, tarifa_por_noche decimal(12,2)",
+    "habitaciones_hotel": "numero_habitacion bigint, id_hotel bigint",
     "restaurantes": "id_restaurante bigint, nombre string, id_hotel bigint",
     "clientes": ("id_cliente bigint, _id string, nombre string, direccion string, "
                  "preferencias_alimenticias string"),

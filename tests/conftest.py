@@ -15,7 +15,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from posada.session import build_session
 
-TABLES = ("hoteles", "empleados", "habitaciones", "restaurantes", "clientes", "reserva_bloques",
+TABLES = ("hoteles", "empleados", "habitaciones", "habitaciones_hotel", "restaurantes", "clientes", "reserva_bloques",
           "reserva_mensajes", "menus", "platos", "relaciones", "documents")
 
 
