@@ -274,8 +274,18 @@ def line_report(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
 
 def keep_new_lines(df: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``df`` without repeated lines; a document of which only short lines are left goes too."""
-    done = remove_repeated_lines(df, text=text, min_chars=min_chars)
-    left = (F.size("removed") == 0) | F.exists(F.split("clean", "\n"), lambda line: F.char_length(line) >= min_chars)
-    return done.where(left).select(*[(F.col("clean") if name == text else F.col("row")[name]).alias(name)
-                                     for name in df.columns])
+    """``df`` without repeated lines, and without documents of which they leave nothing new.
+
+    A document that lost lines stays if it still has a line of at least ``min_chars``
+    characters, or a shorter one with a letter or digit that no earlier document has. So
+    every such short line stays in the first document that holds it.
+    """
+    done = remove_repeated_lines(df, text=text, min_chars=min_chars).withColumn("_id", F.col("row")["doc_id"])
+    only_short = (F.size("removed") > 0) & ~F.exists(F.split("clean", "\n"), lambda line: F.char_length(line) >= min_chars)
+    short = (df.select("doc_id", F.explode(F.split(text, "\n")).alias("line"))
+             .where((F.char_length("line") < min_chars) & F.col("line").rlike("[\\p{L}\\p{N}]")))
+    with_new = short.groupBy("line").agg(F.min("doc_id").alias("_id")).select("_id").distinct()
+    nothing_new = saved(done.where(only_short).select("_id").distinct().join(with_new, "_id", "left_anti")
+                        .withColumn("_old", F.lit(True)))
+    return (done.join(small_side(nothing_new, 16), "_id", "left").where(~only_short | F.col("_old").isNull())
+            .select(*[(F.col("clean") if name == text else F.col("row")[name]).alias(name) for name in df.columns]))

@@ -249,6 +249,15 @@ def test_repeated_lines_match_all_pairs(docs, none):
     assert lines.keep_new_lines(docs).columns == docs.columns
 
 
+def test_documents_with_new_short_lines_survive_a_shared_footer(spark):
+    footer = "This made-up footer stands below every one of the texts."
+    texts = {1: f"first verse\n{footer}", 2: f"second verse\n\nits end\n{footer}", 3: f"first verse\n{footer}",
+             4: f"---\n{footer}", 5: "first verse", 6: f"its end\nfirst verse\n{footer}", 7: f"first verse\n7\n{footer}"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {row["doc_id"]: row["text"] for row in lines.keep_new_lines(df).collect()} == {
+        1: texts[1], 2: "second verse\n\nits end", 5: "first verse", 7: "first verse\n7"}
+
+
 @pytest.mark.parametrize("budget", [(2048, 512), (60, 25), (5, 5)])
 def test_conversations_survive_formatting(spark, budget):
     # Made-up turns, some of which imitate the template's marks.
