@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posada.llm.frames import saved, small_side
+from posada.llm.frames import packed_row, saved, small_side
 from posada.llm.shingles import mix, shingle_sets
 from posada.operators.components import connected_components
 
@@ -213,7 +213,25 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def drop_repeated_rows(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``df`` with one row for each id and text.
+
+    Only rows whose id occurs again are grouped; each task folds its own before they are shuffled.
+    """
+    ids = saved(df.groupBy(F.col(key).alias("_id")).count().where("count > 1").select("_id"))
+    if ids.isEmpty():
+        return df
+    ids = small_side(ids, 16)
+    same_id = df[key].eqNullSafe(ids["_id"])
+    row = packed_row(df)
+    folded = (df.join(ids, same_id, "left_semi")
+              .groupBy(F.col(key).alias("_id"), F.sha2(F.col(text), 256).alias("_text"))
+              .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")))
+    return df.join(ids, same_id, "left_anti").unionByName(saved(folded.select("row")).select("row.*"))
+
+
 def keep_one_of_each_group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without the documents that links connect to a document with a smaller id."""
+    """``df`` without repeated rows and without documents that links connect to one with a smaller id."""
+    df = drop_repeated_rows(df, key, text)
     others = saved(link_documents(df, key, text).where("doc_id != component_id").select(F.col("doc_id").alias(key)))
     return df.join(small_side(others, 16), key, "left_anti").select(df.columns)

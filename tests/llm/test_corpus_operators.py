@@ -194,6 +194,14 @@ def test_links_match_all_pairs(docs, none):
     assert neighbours.keep_one_of_each_group(docs).columns == docs.columns
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "ash birch cedar elm fir hazel", "a")] * 50 + [(2, "ash birch cedar elm fir hazel", "a"), (3, "ivy", "b"),
+                                                               (4, None, "b"), (4, None, "b"), (None, "oak", "b"), (None, "oak", "b")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(4)
+    kept = Counter(tuple(row) for row in neighbours.keep_one_of_each_group(df).collect())
+    assert kept == Counter({row for row in rows if row[0] != 2})
+
+
 def test_links_in_large_groups_of_edited_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "INDEX_SHINGLES", 2000)
     monkeypatch.setattr(neighbours, "MEMBERS_PER_TASK", 30)
