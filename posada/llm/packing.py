@@ -151,13 +151,17 @@ def piece_batch(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
 
 
 def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limits: Limits = Limits(),
-                   tokenizer_dir: str | None = None) -> DataFrame:
+                   tokenizer_dir: str | None = None, loss_from: str | None = None) -> DataFrame:
     """One row per piece of a document: where it starts there, where it lies in which sequence, and its ids.
 
     ``token_bytes`` holds the ids as unsigned 32-bit little-endian numbers. A null
     text counts as empty and gives the end mark alone; a document may be cut
     anywhere and each of its ids lies in exactly one piece. Repeated rows are packed
     each on their own, other columns are ignored, an empty table gives no rows.
+
+    ``loss_from`` names a column with the number, from 0, of the first token that loss
+    falls on, such as the first of an answer. Without it, or where it is null, loss falls
+    on all tokens.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
@@ -167,9 +171,9 @@ def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limit
         next_id = TaskContext.get().partitionId() << 33
         gathered = 0
         for batch in batches:
-            for doc, body in zip(batch.column(0), batch.column(1)):
+            for doc, body, first_loss in zip(*batch.columns):
                 ids = np.array([*encode(encoding, body.as_py()), END_ID], dtype="<u4")
-                packer.add(Piece(doc.as_py(), 0, len(ids), ids))
+                packer.add(Piece(doc.as_py(), 0, len(ids), ids, first_loss.as_py()))
                 gathered += len(ids)
                 if gathered >= BATCH_TOKENS:
                     yield piece_batch(packer.closed, next_id)
@@ -177,7 +181,9 @@ def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limit
         packer.finish()
         yield piece_batch(packer.closed, next_id)
 
-    return (df.select(F.col(key).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    first_loss = F.lit(0) if loss_from is None else F.greatest(F.col(loss_from), F.lit(0))
+    return (df.select(F.col(key).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body"),
+                      first_loss.cast("bigint").alias("first_loss"))
             .mapInArrow(pack, PIECE_SCHEMA))
 
 

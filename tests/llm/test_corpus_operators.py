@@ -165,6 +165,20 @@ def test_packer_respects_all_three_limits():
     assert all(sorted(seen[key]) == list(range(size)) for key, size in enumerate(sizes))
 
 
+def test_loss_limit_counts_answers_only(spark):
+    # Made-up instructions: loss falls on the last tokens, on none, or, with null, on all.
+    rows = [(i, "word " * (20 + i % 7), (15, 18, 1000, None, 12)[i % 5]) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, answer_from int").coalesce(1)
+    limits = packing.Limits(tokens=128, segments=16, loss_tokens=32)
+    first = {i: answer_from or 0 for i, _, answer_from in rows}
+    tokens_in, loss_in = Counter(), Counter()
+    for p in packing.pack_documents(df, limits=limits, loss_from="answer_from").collect():
+        tokens_in[p["sequence_id"]] += p["length"]
+        loss_in[p["sequence_id"]] += max(0, p["start"] + p["length"] - max(p["start"], first[p["doc_id"]]))
+    assert max(loss_in.values()) <= 32 < max(tokens_in.values()) <= 128
+    assert max(p["length"] for p in packing.pack_documents(df, limits=limits).collect()) <= 32
+
+
 @pytest.mark.parametrize("options", [{}, {"chunk_bytes": 50}, {"chunk_bytes": 40, "fields": ((7, 3), (11, 5))}])
 def test_equal_texts_are_grouped_even_if_fingerprints_collide(docs, none, options):
     rows = by_id(exact.group_equal_texts(docs, **options))
