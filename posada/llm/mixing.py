@@ -85,6 +85,10 @@ def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens
     A text's tokens are its words plus an end mark, so empty and null texts count 1.
     Null sources and languages form categories of their own. The same key and seed
     always give the same draw, and repeated keys share it.
+
+    ``target_<margin>`` is the share of the sample's tokens that the document's category
+    should have, ``expected_<margin>`` the share that the probabilities give it. That is
+    less where a category has too few tokens for a sample of ``tokens_wanted``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     docs = df.select(packed_row(df).alias("row"), F.col(key).alias("doc_id"),
@@ -92,19 +96,22 @@ def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens
                      topic_of(body).alias("topic"), (F.regexp_count(body, F.lit("\\S+")) + 1).alias("n_tokens"))
     cells = docs.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
     fitted = rake(target_shares(saved(cells).coalesce(1), flatten), tokens_wanted)
+    share = lambda margin: F.sum("fitted").over(Window.partitionBy(margin)) / F.sum("fitted").over(Window.partitionBy(F.lit(0)))
+    shares = [column for m in MARGINS for column in (F.col(f"target_{m}"), share(m).alias(f"expected_{m}"))]
     odds = saved(fitted.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS],
-                               (F.col("fitted") / F.col("tokens")).alias("probability")))
+                               (F.col("fitted") / F.col("tokens")).alias("probability"), *shares))
     same_cell = None
     for margin in MARGINS:
         match = F.col(margin).eqNullSafe(F.col(f"cell_{margin}"))
         same_cell = match if same_cell is None else same_cell & match
-    return (docs.join(small_side(odds, 100), same_cell)
+    return (docs.join(small_side(odds, 150), same_cell)
             .select("row", "doc_id", *MARGINS, "n_tokens", "probability",
-                    (key_fraction(F.col("doc_id"), seed) < F.col("probability")).alias("kept")))
+                    (key_fraction(F.col("doc_id"), seed) < F.col("probability")).alias("kept"),
+                    *[f"{kind}_{m}" for m in MARGINS for kind in ("target", "expected")]))
 
 
 def mixing_report(df: DataFrame) -> DataFrame:
-    """One row per document: its cell, tokens, the probability of being sampled and whether it is."""
+    """One row per document: its cell, tokens, probability, whether it is sampled, and its categories' shares."""
     return mix_documents(df).drop("row")
 
 

@@ -122,6 +122,16 @@ def test_mixing_reaches_its_targets(spark, docs, none):
     assert mixing.sample_to_targets(docs).columns == docs.columns
 
 
+def test_mixing_tells_which_targets_it_misses(spark):
+    rng = random.Random(3)
+    rows = [(i, words(rng, 20), "en", "big" if i % 50 else "rare", 0, "", 0.0) for i in range(4000)]
+    sampled = [row for row in mixing.mixing_report(spark.createDataFrame(rows, SCHEMA)).collect() if row["kept"]]
+    rare = [row for row in sampled if row["source"] == "rare"]
+    assert len(rare) == 80 and abs(rare[0]["expected_source"] - len(rare) / len(sampled)) < 0.005
+    assert rare[0]["expected_source"] < 0.8 * rare[0]["target_source"]
+    assert all(abs(row["expected_lang"] - 1) < 1e-9 and abs(row["target_lang"] - 1) < 1e-9 for row in sampled)
+
+
 def test_token_ids_equal_those_of_the_tokenizer_file():
     import os
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
