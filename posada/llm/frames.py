@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posada.session import shared_dir
@@ -32,3 +35,18 @@ def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
 def packed_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that columns added beside it cannot clash with them."""
     return F.struct(*[df[f"`{name.replace('`', '``')}`"] for name in df.columns])
+
+
+def slices(batch: pa.RecordBatch, name: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows that hold about ``size`` bytes in the text column ``name``; a longer row is not cut."""
+    ends = np.cumsum(pc.binary_length(batch[name]).fill_null(0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling operator wrote itself and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.llm import exact, languages, lines, mixing, neighbours, packing, quality, sharding, toxicity
+from posada.llm import bpe, codes, exact, languages, lines, mixing, neighbours, packing, quality, sharding, toxicity
 
 #: Equal shards of the corpus, and the one that a larger cluster would add.
 SHARDS = {shard: 1.0 for shard in range(40)}
@@ -53,3 +53,11 @@ def identify_page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def compress_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return codes.code_report(read(spark, base_dir, "embeddings"))
+
+
+def encode_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bpe.encoding_report(read(spark, base_dir, "documents"))
