@@ -35,14 +35,16 @@ WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SETTLED = re.compile(r"[\0-\u052f\u1e00-\u1fff\u2010-\u2027\u3040-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*")
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Characters that are encoded together, up to the next white space.
-PART_CHARS = 1 << 20
+PART_CHARS = 1 << 18
 #: Words whose ids a task remembers at most.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Longer fragments are merged one by one.
 SHORT = 64
 NEVER = 1 << 30
 #: Text that a task encodes before it hands the ids to Spark; a longer text goes alone.
 BATCH_BYTES = 4 << 20
+#: Tokens whose text is put together at once.
+BATCH_TOKENS = 1 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -63,7 +65,6 @@ class WordBpe:
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         ids = model["vocab"]
-        self.tokens = {i: token for token, i in (ids | self.special).items()}
         self.rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.result = np.array([ids[a + b] for a, b in model["merges"]])
         pairs = np.array([a << 16 | b for a, b in self.rank])
@@ -198,6 +199,14 @@ def load_bpe(vocabulary: bytes) -> WordBpe:
     return WordBpe(vocabulary)
 
 
+@lru_cache(maxsize=1)
+def token_texts(vocabulary: bytes) -> pa.Array:
+    """Every token as the file writes it, in the order of the ids."""
+    content = json.loads(vocabulary)
+    texts = {i: token for token, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    return pa.array([texts.get(i) for i in range(max(texts) + 1)])
+
+
 def encode_texts(df: DataFrame, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """``row`` (all columns of ``df`` in a struct) and ``token_ids`` of the whole text.
 
@@ -209,7 +218,7 @@ def encode_texts(df: DataFrame, text: str = "text", tokenizer_dir: str | None =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary.value)
         for batch in batches:
-            for rows in slices(batch, "body", BATCH_BYTES):
+            for rows in slices(batch, pc.binary_length(batch["body"]), BATCH_BYTES):
                 found = bpe.encode(rows["body"].to_pylist())
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
                 ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
@@ -228,12 +237,13 @@ def decode_ids(df: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = load_bpe(vocabulary.value).tokens
-        tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
+        tokens = token_texts(vocabulary.value)
         for batch in batches:
-            ids = batch["token_ids"]
-            texts = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(texts, " ")], names=[*batch.schema.names, "decoded"])
+            for rows in slices(batch, pc.list_value_length(batch["token_ids"]), BATCH_TOKENS):
+                ids = rows["token_ids"]
+                ends = pc.subtract(ids.offsets, ids.offsets[0])
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     return df.mapInArrow(decode, f"{columns}, decoded string")

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +36,10 @@ def packed_row(df: DataFrame) -> Column:
     return F.struct(*[df[f"`{name.replace('`', '``')}`"] for name in df.columns])
 
 
-def slices(batch: pa.RecordBatch, name: str, size: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut into runs of rows that hold about ``size`` bytes in the text column ``name``; a longer row is not cut."""
-    ends = np.cumsum(pc.binary_length(batch[name]).fill_null(0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows whose ``sizes`` add up to about ``most``; a larger row is not cut."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // most)) + 1
     for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
         if stop > start:
             yield batch.slice(start, stop - start)
