@@ -24,15 +24,22 @@ def decode_json(value: Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(value: Column, decoded: Column) -> Column:
-    """True when the bytes are valid UTF-8 and hold one JSON object and nothing else.
-
-    The parser stops at the object's end. Put in brackets, text behind the object
-    breaks the array or adds an element.
-    """
+    """True when the bytes are valid UTF-8 and hold one JSON object and nothing else."""
     text = value.cast("string")
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", STRICT)) == 1
     return (value.isNotNull() & F.is_valid_utf8(text) & decoded.isNotNull()
-            & decoded[CORRUPT].isNull() & F.coalesce(alone, F.lit(False)))
+            & decoded[CORRUPT].isNull() & nothing_behind(text))
+
+
+def nothing_behind(text: Column) -> Column:
+    """Whether a text that starts with a JSON object ends with it too; the parser itself stops at the object's end.
+
+    The text becomes the first of two elements of an array. Anything behind the object
+    breaks the array, adds an element or closes the array early. The second element is a
+    hash of the text, which the text cannot hold itself.
+    """
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_":"'), seal, F.lit('"}]')), "array<struct<_:string>>", STRICT)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1))["_"] == seal), F.lit(False))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -6,7 +6,9 @@ for Unicode normalisation, the ICU library that Spark itself ships.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES_AND_TABS = " \t"
@@ -76,3 +78,21 @@ def normalise_token(c: Column | str) -> Column:
 def split_list(c: Column | str) -> Column:
     """Cut a list at every comma and semicolon."""
     return F.split(_col(c), "[,;]")
+
+
+#: How CSV files of the lake write null, so that it differs from empty text.
+NULL_MARKER = "\\N"
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    names = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name in names}) if names else df
+
+
+def guard_null_marker(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that read like the null marker, or like a guarded one."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unguard_null_marker(df: DataFrame) -> DataFrame:
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 2 ** 31 - 1)).otherwise(c))

@@ -7,15 +7,22 @@ Parsed messages are typed exactly like exported blocks.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posada.functions.codec import decode_json, is_json_object
+from posada.functions.codec import STRICT, decode_json, is_json_object, nothing_behind
 from posada.functions.text import trim_blanks
 from posada.plans.loaders import LOADED_RESERVATIONS_SQL, date_sql, int_sql, type_reservation
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS, RESERVATION_ID_LABEL,
                             RESERVATION_LABELS, RESERVATION_MESSAGE)
 
+#: Names of the variant types that are no numbers, and what JSON calls them.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+#: Lets a variant's objects repeat a name; the last value counts.
+VARIANT_REPEATS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def decode_reservation_messages(messages: DataFrame) -> DataFrame:
     """Raw message fields as text plus ``_ok`` (decodes to a JSON object)."""
@@ -82,6 +89,26 @@ def booking_lead_time(messages: DataFrame) -> DataFrame:
             .groupBy(lead.cast("int").alias("dias_antelacion")).agg(F.count("*").alias("n")))
 
 
+def message_field_profile(messages: DataFrame) -> DataFrame:
+    """In how many messages each top-level field has which JSON type, to notice a producer that changes the format.
+
+    Messages are parsed without a schema, as maps of variants, so unexpected names are
+    found too; names are compared exactly. Of a name that repeats within a message the
+    last value counts. Objects inside a value may repeat names only where the session
+    sets ``VARIANT_REPEATS``.
+    """
+    text = F.col("value").cast("string")
+    objects = (messages.where(F.is_valid_utf8(text) & nothing_behind(text))
+               .select(F.map_entries(F.from_json(text, "map<string,variant>", STRICT)).alias("fields")))
+    names = F.col("fields.key")
+    last_ones = F.filter("fields", lambda field, i: F.array_position(F.slice(names, i + 2, F.size("fields")), field["key"]) == 0)
+    fields = F.when(F.size(F.array_distinct(names)) < F.size(names), last_ones).otherwise(F.col("fields"))
+    kind = F.regexp_extract(F.schema_of_variant("field.value"), "^[A-Z]+", 0)
+    tipo = F.coalesce(F.create_map(*map(F.lit, chain(*JSON_TYPES.items())))[kind], F.lit("number"))
+    return (objects.select(F.explode(fields).alias("field")).groupBy(F.col("field.key").alias("campo"), tipo.alias("tipo"))
+            .agg(F.count("*").alias("n")))
+
+
 # Reference SQL (DuckDB): messages decoded with DuckDB's JSON functions.
 
 def _message_field_sql(label: str) -> str:

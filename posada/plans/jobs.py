@@ -15,11 +15,11 @@ from posada.plans import (analyses, catalog, channels, clients, dining, forecast
                           prediction, quality, report, rooms, stays, texts)
 from posada.plans.inputs import HotelInputs
 from posada.schemas import RAW
-from posada.session import run_dir
+from posada.session import run_dir, setting
 from posada.sources.files import scan_format
 from posada.sources.tables import table_path
 from posada.streaming import jobs as streams
-from posada.streaming import publish
+from posada.streaming import publish, topics
 from posada.streaming.sources import stream_files
 
 
@@ -343,6 +343,13 @@ def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.booking_lead_time(HotelInputs(spark, base_dir).messages)
 
 
+def message_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "field-profile")
+    with setting(spark, channels.VARIANT_REPEATS, "true"):
+        channels.message_field_profile(HotelInputs(spark, base_dir).messages).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Lake, publishing, report, forecast ----------------------------------------
 
 def stage_restaurants_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,6 +388,15 @@ def publish_menu_dishes(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.menu_dish_messages(graph.flatten_menu_graph(_graph(HotelInputs(spark, base_dir))))
 
 
+def publish_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All three topics, each a folder of message files, sent and read back."""
+    root = run_dir(spark, "topics")
+    due = {"reservas_topic": publish.encode_message_map(publish_reservations(spark, base_dir)),
+           "clientes_stream": publish_clients(spark, base_dir), "menus_stream": publish_menu_dishes(spark, base_dir)}
+    return topics.publish_topics(spark, {name: (messages, topics.FolderTopic(f"{root}/{name}")) for name, messages in due.items()},
+                                 f"{root}/outbox")
+
+
 def full_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = HotelInputs(spark, base_dir)
     return report.full_report(spark, t.reservations, t.clients, t.menus, t.dishes_raw, t.dishes,
@@ -408,7 +424,7 @@ def stream_clients_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.run_to_end(streams.stream_clients_to_lake(
         _stream_table(spark, base_dir, "clientes").select(*publish.CLIENT_FIELDS), out, cp,
         available_now=True))
-    return scan_format(spark, "csv", out, streams.CLIENT_ROW, multiLine="true")
+    return scan_format(spark, "csv", out, streams.CLIENT_ROW)
 
 
 def stream_menu_dishes(spark: SparkSession, base_dir: str) -> DataFrame:

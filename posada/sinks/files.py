@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posada.functions.text import NULL_MARKER, guard_null_marker
+
 # CSV options that make a round trip exact: values keep their surrounding
 # spaces, and null is written as \N so that it stays distinct from empty text
 # (written as ""). Readers of these files pass the same null marker.
-NULL_MARKER = "\\N"
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "nullValue": NULL_MARKER}
 
@@ -23,7 +24,7 @@ def _writer(df: DataFrame, mode: str, partition_by: list[str] | None, options: d
 
 def sink_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
              partition_by: list[str] | None = None, **options) -> None:
-    _writer(df, mode, partition_by, {**EXACT_CSV, **options}).option("header", header).csv(path)
+    _writer(guard_null_marker(df), mode, partition_by, {**EXACT_CSV, **options}).option("header", header).csv(path)
 
 
 def sink_json(df: DataFrame, path: str, mode: str = "overwrite",
@@ -54,5 +55,5 @@ def sink_key_value(df: DataFrame, path: str, sep: str = "\t", mode: str = "overw
 def sink_format(df: DataFrame, fmt: str, path: str, mode: str = "overwrite", **options) -> None:
     """Any file format by name; CSV gets a header and the exact-round-trip options."""
     if fmt == "csv":
-        options = {**EXACT_CSV, "header": "true", **options}
+        df, options = guard_null_marker(df), {**EXACT_CSV, "header": "true", **options}
     _writer(df, mode, None, options).format(fmt).save(path)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from posada.functions.text import NULL_MARKER, unguard_null_marker
+
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None,
              header: bool = True, **options) -> DataFrame:
@@ -73,14 +75,14 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 def scan_format(spark: SparkSession, fmt: str, path: str, schema: str | None = None,
                 **options) -> DataFrame:
-    """Any file format by name. CSV defaults to a header and the ``\\N`` null
-    marker that the lake's CSV sink writes."""
+    """Any file format by name. CSV is read as the lake's CSV sink writes it: with a header, the
+    null marker and line breaks inside values, so that each file goes to one task."""
     if fmt == "csv":
-        options = {"header": "true", "escape": '"', "nullValue": "\\N", **options}
+        options = {"header": "true", "escape": '"', "nullValue": NULL_MARKER, "multiLine": "true", **options}
     reader = spark.read.format(fmt).options(**options)
     if schema:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return unguard_null_marker(reader.load(path)) if fmt == "csv" else reader.load(path)
 
 
 def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -9,11 +9,14 @@ replaces its earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from posada.functions.codec import decode_json
+from posada.functions.text import guard_null_marker
 from posada.plans.channels import decode_reservation_messages, parse_reservation_messages
 from posada.plans.graph import flatten_menu_graph, MenuGraph
 from posada.schemas import CLIENT_MESSAGE
@@ -30,6 +33,13 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``write``; after a stop, the open batch is repeated under its number."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def _batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -44,7 +54,7 @@ def stream_clients_to_lake(documents: DataFrame, path: str, checkpoint: str,
                            available_now: bool = False,
                            processing_time: str | None = None) -> StreamingQuery:
     """Append client documents to CSV files with a header, resuming from the checkpoint."""
-    writer = (documents.writeStream.format("csv").outputMode("append")
+    writer = (guard_null_marker(documents).writeStream.format("csv").outputMode("append")
               .options(**EXACT_CSV).option("header", "true")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, processing_time).start(path)
@@ -153,7 +163,7 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be used, with the reason: ``malformed`` or ``missing_id``."""
     fields = decode_reservation_messages(messages)
     motivo = (F.when(~F.col("_ok"), F.lit("malformed"))
-              .when(~F.coalesce(F.col("id_text").rlike("^[0-9]{1,18}$"), F.lit(False)),
+              .when(~F.coalesce(F.col("id_text").rlike(r"^[0-9]{1,18}\z"), F.lit(False)),
                     F.lit("missing_id")))
     return (fields.select("msg_offset", motivo.alias("motivo"), "value")
             .where(F.col("motivo").isNotNull()))
