@@ -4,7 +4,9 @@ Lines within ``edits`` edits of each other are found by segment partition (Li et
 al., "Pass-Join"): a line is cut into ``edits + 1`` segments, and a line at most
 ``edits`` away must contain one of them unchanged, near the same place. Each line
 therefore enters its segments in an index by line length and looks up the few of its
-own substrings that can match there. Candidates whose letter counts allow it are verified by an automaton whose
+own substrings that can match there. As one earlier line is enough for a line to go, a list
+is compared with its earliest line first, and only lines that are still open with the others.
+Candidates whose letter counts allow it are verified by an automaton whose
 states are the bits of a narrow band around the diagonal.
 """
 
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.llm.frames import packed_row, saved, small_side
@@ -25,6 +27,8 @@ from posada.llm.shingles import mix, powers
 EDITS = 2
 #: Shorter lines stay as they are: they repeat by chance.
 MIN_CHARS = 40
+#: Lines of one index list that a task holds in memory while the list passes by.
+HELD_LINES = 2048
 #: Characters that are hashed together.
 STEP = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -109,23 +113,18 @@ class Lines:
     def key(self, i: int, size: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         return mix(hashes + np.uint64((i + 1) * BASE % 2 ** 64) + size.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
 
-    def own_segments(self, edits: int) -> list[np.ndarray]:
-        """The keys under which each line is indexed: one for each of its segments."""
-        return [self.key(i, self.size, self.hashes(*self.segment(self.size, i, edits))) for i in range(edits + 1)]
-
-    def matching_substrings(self, edits: int) -> list[np.ndarray]:
-        """The keys under which lines at most ``edits`` away, and not longer than this one, are indexed.
+    def matching_substrings(self, edits: int) -> Iterator[tuple[np.ndarray, bool]]:
+        """The keys of all substrings that a line at most ``edits`` away, and not longer, can have as a segment.
 
         For a line shorter by ``less`` characters, segment ``i`` can have moved by at most ``i``
-        edits before it, and by what the edits behind it leave over.
+        edits before it, and by what the edits behind it leave over. The second value says
+        whether these substrings are the segments of the lines themselves.
         """
-        keys = []
         for less in range(edits + 1):
             for i in range(edits + 1):
                 start, size = self.segment(self.size - less, i, edits)
                 for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                    keys.append(self.key(i, self.size - less, self.hashes(start + shift, size)))
-        return keys
+                    yield self.key(i, self.size - less, self.hashes(start + shift, size)), less == shift == 0
 
 
 def lines_in(batch: pa.RecordBatch, min_chars: int) -> Iterator[Lines]:
@@ -177,18 +176,18 @@ def line_places(texts: DataFrame, min_chars: int) -> DataFrame:
     return texts.mapInArrow(places, "doc_id bigint, line_no int, h1 bigint, h2 bigint")
 
 
-def line_keys(texts: DataFrame, find: str, edits: int, min_chars: int) -> DataFrame:
-    """``h1``, ``letters`` and each ``key`` of every line; ``find`` names the method of ``Lines`` that gives the keys."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def index_entries(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``h1``, ``letters`` and each ``key`` of every line; ``own`` marks the keys of its own segments."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in lines_in(batch, min_chars):
                 h1, once = np.unique(lines.identity()[0], return_index=True)
                 letters = lines.letters()[once]
-                for key in getattr(lines, find)(edits):
-                    yield pa.RecordBatch.from_arrays([signed(h1), signed(letters), signed(key[once])],
-                                                     names=["h1", "letters", "key"])
+                for key, own in lines.matching_substrings(edits):
+                    yield pa.RecordBatch.from_arrays([signed(h1), signed(letters), signed(key[once]), pa.array(np.full(len(h1), own))],
+                                                     names=["h1", "letters", "key", "own"])
 
-    return texts.mapInArrow(keys, "h1 bigint, letters bigint, key bigint")
+    return texts.mapInArrow(entries, "h1 bigint, letters bigint, key bigint, own boolean")
 
 
 def letter_distance(x: str, y: str) -> Column:
@@ -201,28 +200,80 @@ def letter_distance(x: str, y: str) -> Column:
     return total
 
 
-def similar_lines(texts: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines, by ``h1``, at most ``edits`` edits apart; each pair once.
+def index_lists(texts: DataFrame, first: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """The lists of lines that share a key, with each ``line`` and its first place; lists without a possible match are gone.
 
-    ``first`` tells where each line occurs first, to fetch its text.
+    Two lines of a list can match if the key belongs to a segment of one of them.
     """
-    # Partitioned by key, copies of a line meet before the join and need no shuffle of their own.
-    indexed = line_keys(texts, "own_segments", edits, min_chars).toDF("a", "x", "key").repartition("key").distinct()
-    looked_up = line_keys(texts, "matching_substrings", edits, min_chars).toDF("b", "y", "key").repartition("key").distinct()
-    pairs = saved(indexed.join(looked_up, "key").where((F.col("a") != F.col("b")) & (letter_distance("x", "y") <= 2 * edits))
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct()
-    wanted = saved(first.join(ends, "h1").select("h1", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")))
+    # Partitioned by key, copies of a line meet without a shuffle of their own.
+    entries = (index_entries(texts, edits, min_chars).repartition("key")
+               .groupBy("key", "h1", "letters").agg(F.max("own").alias("own")))
+    whole = Window.partitionBy("key")
+    lists = saved(entries.withColumn("_lines", F.count("*").over(whole)).withColumn("_own", F.max("own").over(whole))
+                  .where("_lines > 1 AND _own").drop("_lines", "_own"))
+    wanted = saved(first.join(lists.select("h1").distinct(), "h1").select("h1", "first.doc_id", "first.line_no"))
     found = saved(texts.join(small_side(wanted, 40), "doc_id")
-                  .select("h1", F.get(F.split("body", "\n"), F.col("line_no")).alias("line")))
+                  .select("h1", "doc_id", "line_no", F.get(F.split("body", "\n"), F.col("line_no")).alias("line"))
+                  .where("line IS NOT NULL").distinct())
+    return saved(lists.join(found, "h1"))
+
 
+def near_first_lines(lists: DataFrame, edits: int) -> DataFrame:
+    """``h1`` of the lines at most ``edits`` away from the earliest line of one of their lists."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(x, y, edits) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            near = [within_edits(x, y, edits) for x, y in zip(batch["line"].to_pylist(), batch["earliest"].to_pylist())]
+            yield batch.select(["h1"]).filter(pa.array(near, pa.bool_()))
+
+    head = F.min(F.struct("doc_id", "line_no", "h1", "letters", "own", "line")).over(Window.partitionBy("key"))
+    return (lists.withColumn("head", head)
+            .where((F.col("h1") != F.col("head.h1")) & (F.col("own") | F.col("head.own"))
+                   & (letter_distance(F.col("letters"), F.col("head.letters")) <= 2 * edits))
+            .select("h1", "line", F.col("head.line").alias("earliest")).mapInArrow(verify, "h1 bigint").distinct())
+
+
+def letter_counts(letters: list[int]) -> np.ndarray:
+    return np.array(letters, dtype=np.int64).view(np.uint8).reshape(-1, 8).astype(np.int64)
 
-    return (pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(verify, "a bigint, b bigint"))
+
+def near_later_lines(lists: DataFrame, near: DataFrame, edits: int) -> DataFrame:
+    """``h1`` of further lines that resemble an earlier line of a list, other than its earliest.
+
+    The lines of a list that are still open are held in blocks of bounded size, and the whole
+    list passes by each block. A block returns each of its lines once at most.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held, counts, still_open = None, [], None, None
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if (row["key"], row["block"]) != place:
+                    place, held, counts = (row["key"], row["block"]), [], None
+                if row["role"] == 0:
+                    held.append(row)
+                    continue
+                if counts is None:
+                    counts, still_open = letter_counts([r["letters"] for r in held]), np.ones(len(held), dtype=bool)
+                apart = np.abs(counts - letter_counts([row["letters"]]))
+                close = np.minimum(apart, 256 - apart).sum(axis=1) <= 2 * edits
+                for i in np.flatnonzero(still_open & close).tolist():
+                    later = held[i]
+                    if ((row["doc_id"], row["line_no"]) < (later["doc_id"], later["line_no"]) and (row["own"] or later["own"])
+                            and within_edits(row["line"], later["line"], edits)):
+                        still_open[i] = False
+                        found.append(later["h1"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["h1"])
+
+    whole = Window.partitionBy("key")
+    marked = saved(lists.join(near.withColumn("_near", F.lit(True)), "h1", "left")
+                   .withColumn("_head", F.min(F.struct("doc_id", "line_no")).over(whole))
+                   .withColumn("open", F.col("_near").isNull() & (F.struct("doc_id", "line_no") != F.col("_head")))
+                   .withColumn("blocks", F.ceil(F.count_if("open").over(whole) / HELD_LINES).cast("int"))
+                   .where((F.col("blocks") > 0)).drop("_near", "_head"))
+    held = marked.where("open").withColumn("block", F.pmod(F.xxhash64("h1"), "blocks").cast("int")).withColumn("role", F.lit(0))
+    passing = marked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("role", F.lit(1))
+    return (held.unionByName(passing).repartition("key", "block").sortWithinPartitions("key", "block", "role")
+            .mapInArrow(search, "h1 bigint"))
 
 
 def repeated_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -234,12 +285,10 @@ def repeated_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     places = saved(line_places(texts, min_chars))
     first = (places.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")))
     first = saved(first.select("h1", "h2", "n", "first"))
-    near = saved(similar_lines(texts, first, edits, min_chars))
-    ends = near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    resembling = (ends.join(first.select(F.col("h1").alias("a"), F.col("first").alias("earlier")), "a")
-                  .groupBy(F.col("b").alias("h1")).agg(F.min("earlier").alias("earlier")))
-    repeated = (first.join(resembling, "h1", "left")
-                .withColumn("resembles", F.coalesce(F.col("earlier") < F.col("first"), F.lit(False)))
+    lists = index_lists(texts, first, edits, min_chars)
+    near = saved(near_first_lines(lists, edits))
+    near = near.unionByName(near_later_lines(lists, near, edits)).distinct().withColumn("near", F.lit(True))
+    repeated = (first.join(near, "h1", "left").withColumn("resembles", F.col("near").isNotNull())
                 .where("n > 1 OR resembles").select("h1", "h2", "first", "resembles"))
     return (places.join(small_side(saved(repeated), 64), ["h1", "h2"])
             .where(F.col("resembles") | (F.struct("doc_id", "line_no") != F.col("first")))
@@ -252,9 +301,9 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
 
     The first occurrence of a line in the corpus stays. A null text has no lines and stays
     null; lines under ``min_chars`` characters always stay. Rows that repeat an id are
-    taken as one document.
+    taken as one document; rows without an id keep all their lines and are compared with none.
     """
-    texts = df.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    texts = df.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     removed = small_side(saved(repeated_lines(texts, edits, min_chars)), 200)
     rows = (df.select(packed_row(df).alias("row"), F.col(key).alias("_doc"), F.col(text).alias("_text"))
             .join(removed.withColumnRenamed("doc_id", "_doc"), "_doc", "left"))

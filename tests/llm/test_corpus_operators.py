@@ -281,6 +281,33 @@ def test_repeated_lines_match_all_pairs(docs, none):
     assert lines.keep_new_lines(docs).columns == docs.columns
 
 
+def test_variants_of_a_common_line(spark, monkeypatch):
+    """Thousands of forms of one line: each is found, but the number of compared lines stays in proportion."""
+    rng = random.Random(6)
+    common = words(rng, 14)
+
+    def edited(edits: int) -> str:
+        chars = list(common)
+        for place in rng.sample(range(len(chars)), edits):
+            chars[place] = rng.choice("0123456789XYZ")
+        return "".join(chars)
+
+    forms = [edited(2), *(edited(rng.randrange(3)) for _ in range(150)), common, *(edited(rng.choice([1, 2, 4])) for _ in range(150))]
+    df = spark.createDataFrame([(i, form, None, None, 1, "x", 0.5) for i, form in enumerate(forms)], SCHEMA)
+    want = {i for i, form in enumerate(forms) if any(lines.within_edits(form, earlier, lines.EDITS) for earlier in forms[:i])}
+    for held in (lines.HELD_LINES, 7):
+        monkeypatch.setattr(lines, "HELD_LINES", held)
+        assert {row["doc_id"] for row in lines.line_report(df).where("n_removed > 0").collect()} == want
+
+
+def test_lines_of_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(7)
+    text = f"{words(rng, 12)}\n{words(rng, 12)}"
+    rows = [(1, text)] * 400 + [(2, text + "s"), (None, text), (None, None)]
+    found = lines.line_report(spark.createDataFrame(rows, "doc_id bigint, text string")).groupBy("doc_id", "n_removed").count().collect()
+    assert {tuple(row) for row in found} == {(1, 0, 400), (2, 2, 1), (None, 0, 2)}
+
+
 def test_documents_with_new_short_lines_survive_a_shared_footer(spark):
     footer = "This made-up footer stands below every one of the texts."
     texts = {1: f"first verse\n{footer}", 2: f"second verse\n\nits end\n{footer}", 3: f"first verse\n{footer}",
