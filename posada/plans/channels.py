@@ -17,6 +17,7 @@ from posada.functions.text import trim_blanks
 from posada.plans.loaders import LOADED_RESERVATIONS_SQL, date_sql, int_sql, type_reservation
 from posada.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, RESERVATION_COLUMNS, RESERVATION_ID_LABEL,
                             RESERVATION_LABELS, RESERVATION_MESSAGE)
+from posada.sinks.keyed import KeyedTable
 
 #: Names of the variant types that are no numbers, and what JSON calls them.
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
@@ -78,6 +79,14 @@ def reservation_upsert(reservas: DataFrame, messages: DataFrame) -> DataFrame:
         F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
 
 
+def merge_reservations(table: KeyedTable, messages: DataFrame) -> None:
+    """Apply the topic's changes to the stored reservations in place; see :func:`reservation_upsert`."""
+    newest = Window.partitionBy("id_reserva").orderBy(F.desc("msg_offset"))
+    changes = (parse_reservation_messages(messages).withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+               .select(*RESERVATION_COLUMNS))
+    table.merge(changes, lambda stored, changed: stored.join(changed, "id_reserva", "left_anti").unionByName(changed))
+
+
 def booking_lead_time(messages: DataFrame) -> DataFrame:
     """Days between a reservation's first message (broker date, UTC) and its arrival."""
     first = (parse_reservation_messages(messages).groupBy("id_reserva")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from posada.plans import (analyses, catalog, channels, clients, dining, forecast, graph, guests, lake, loaders,
                           prediction, quality, report, rooms, stays, texts)
 from posada.plans.inputs import HotelInputs
-from posada.schemas import RAW
+from posada.schemas import RAW, RESERVAS
 from posada.session import run_dir, setting
+from posada.sinks.keyed import KeyedTable
 from posada.sources.files import scan_format
 from posada.sources.tables import table_path
 from posada.streaming import jobs as streams
@@ -336,7 +337,10 @@ def clients_in_both_channels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reservation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     t = HotelInputs(spark, base_dir)
-    return channels.reservation_upsert(t.reservations, t.messages)
+    table = KeyedTable(spark, run_dir(spark, "reservas"), RESERVAS, "id_reserva")
+    table.replace(t.reservations)
+    channels.merge_reservations(table, t.messages)
+    return table.read()
 
 
 def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,7 +80,9 @@ def last_serial(spark: SparkSession, path: str, column: str = "id_serial") -> in
     no such table yet); pass it as ``start`` to ``loaders.assign_serial_keys``."""
     try:
         table = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     return table.agg(F.max(column)).first()[0] or 0
 

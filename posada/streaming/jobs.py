@@ -21,6 +21,7 @@ from posada.plans.channels import decode_reservation_messages, parse_reservation
 from posada.plans.graph import flatten_menu_graph, MenuGraph
 from posada.schemas import CLIENT_MESSAGE
 from posada.sinks.files import EXACT_CSV
+from posada.sinks.keyed import KeyedTable
 
 BATCH = "batch_id"
 
@@ -188,32 +189,30 @@ def _latest_documents(docs: DataFrame) -> DataFrame:
                     *[F.col(f"d.{f}").alias(f) for f in fields[1:]]))
 
 
+def clients_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, CLIENT_ROW, "id_cliente")
+
+
 def client_upsert_stream(documents: DataFrame, path: str, checkpoint: str,
                          available_now: bool = False,
                          processing_time: str | None = None) -> StreamingQuery:
     """Upsert client documents by ``id_cliente``; a document wins only with a greater ``_id``.
 
-    Every micro-batch writes its latest document per client as one batch of a
-    merge log; the table is the log folded by ``_id``
-    (:func:`current_clients`), so the result does not depend on batch
-    boundaries or arrival order, and a retried batch overwrites itself.
+    Every micro-batch becomes one version of the clients table, so that a batch that is
+    repeated after a stop changes nothing more, and the result does not depend on batch
+    boundaries or arrival order. Start a table with a new checkpoint.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _latest_documents(batch).write.mode("overwrite").parquet(_batch_path(path, batch_id))
-    writer = (documents.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+        clients_table(batch.sparkSession, path).merge(
+            _latest_documents(batch), lambda stored, arrived: _latest_documents(stored.unionByName(arrived)), batch_id)
+
+    return start_batches(documents, merge, checkpoint, available_now, processing_time)
 
 
 def current_clients(spark: SparkSession, path: str) -> DataFrame:
     """The clients table: per client, the stored document with the greatest ``_id``."""
-    latest = _latest_documents(read_log(spark, path, CLIENT_ROW).drop(BATCH))
-    return latest.select("id_cliente", "nombre", "direccion",
-                         F.col("preferencias_alimenticias").alias("preferencias_dieteticas"))
-
-
-def compact_clients(spark: SparkSession, path: str, target: str) -> None:
-    """Fold the merge log into one snapshot (one row per client) at ``target``."""
-    _latest_documents(read_log(spark, path, CLIENT_ROW).drop(BATCH)).write.mode("overwrite").parquet(target)
+    return clients_table(spark, path).read().select("id_cliente", "nombre", "direccion",
+                                                    F.col("preferencias_alimenticias").alias("preferencias_dieteticas"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -82,7 +82,7 @@ def test_text_outputs(spark, sf001):
     assert docs.where(F.col("_id").isNull()).count() == 0
 
 
-def test_word_counts_violations_and_client_log(spark, sf001, odd):
+def test_word_counts_violations_and_client_messages(spark, sf001, odd):
     from posada.streaming import jobs as streams
     from posada.sinks.files import sink_text
     d = _scratch()
@@ -94,17 +94,12 @@ def test_word_counts_violations_and_client_log(spark, sf001, odd):
     assert spark.read.parquet(os.path.join(d, "violations")).count() == report.count()
     sink_text(spark.createDataFrame([("x y",)], "value string"), os.path.join(d, "text"))
     assert spark.read.text(os.path.join(d, "text")).first().value == "x y"
-    # Client documents as topic messages, decoded, upserted and compacted.
+    # Client documents as topic messages, decoded.
     from posada.streaming.publish import client_messages
     messages = client_messages(jobs.load_documents(spark, sf001)).select(
         F.col("value").cast("binary").alias("value"))
     docs = streams.decode_client_messages(messages)
     assert as_bag(docs.collect()) == as_bag(jobs.load_documents(spark, sf001).collect())
-    log = os.path.join(d, "log")
-    docs.write.parquet(os.path.join(log, "batch_id=0"))
-    streams.compact_clients(spark, log, os.path.join(d, "snapshot"))
-    snap = spark.read.parquet(os.path.join(d, "snapshot"))
-    assert snap.count() == jobs.load_clients(spark, sf001).count()
 
 
 def test_analyses_over_the_warehouse_equal_those_over_raw_tables(spark, sf001):
