@@ -105,7 +105,7 @@ def colliding_fingerprints(texts: DataFrame, prints: DataFrame, chunk_bytes: int
     found before the shuffle, however many copies a group has.
     """
     shared = prints.groupBy("size", "f1", "f2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(prints.join(shared, ["size", "f1", "f2"], "left_semi").select("doc_id", "size", "f1", "f2"))
+    members = saved(prints.join(shared, ["size", "f1", "f2"], "left_semi").select("doc_id", "size", "f1", "f2").distinct())
     start = F.col("number") * chunk_bytes
     chunks = (texts.join(small_side(members, 40), "doc_id")
               .select("size", "f1", "f2", F.col("body").cast("binary").alias("body"),

@@ -16,6 +16,10 @@ from posada.functions.hashing import key_fraction
 from posada.llm.frames import let, packed_row, saved, small_side
 
 MARGINS = ("source", "lang", "topic")
+#: How far the corpus' own shares are kept where no targets are given.
+FLATTEN = 0.9
+#: Smaller categories do not limit the size of the sample.
+RARE = 0.01
 
 #: Words that mark a topic, in the languages of the corpus; the first topic that matches counts.
 TOPIC_WORDS = {
@@ -40,21 +44,40 @@ def topic_of(text: Column) -> Column:
     return let(found, first_match)
 
 
-def target_shares(cells: DataFrame, flatten: float) -> DataFrame:
-    """Add ``target_<margin>``: each category's share of the tokens to the power ``flatten``, scaled to sum to 1.
+def target_shares(cells: DataFrame, targets: dict[str, dict[str | None, float]], flatten: float) -> DataFrame:
+    """Add ``target_<margin>``: the share of the sample's tokens that each category should have.
 
-    1 keeps the corpus as it is, 0 gives every category the same share.
+    ``targets`` gives weights for the categories of a margin; those it does not name get
+    nothing. Without weights a category has its own share of the tokens to the power
+    ``flatten``: 1 keeps the corpus as it is, 0 gives every category the same share.
     """
     everything = Window.partitionBy(F.lit(0))
     for margin in MARGINS:
         group = Window.partitionBy(margin)
-        raised = F.pow(F.sum("tokens").over(group) / F.sum("tokens").over(everything), F.lit(flatten))
-        cells = (cells.withColumn("_raised", raised).withColumn("_cells", F.count("*").over(group))
-                 .withColumn(f"target_{margin}", F.col("_raised") / F.sum(F.col("_raised") / F.col("_cells")).over(everything))
-                 .drop("_raised", "_cells"))
+        weight = F.pow(F.sum("tokens").over(group) / F.sum("tokens").over(everything), F.lit(flatten))
+        if margin in targets:
+            weight = F.lit(0.0)
+            for category, value in targets[margin].items():
+                weight = F.when(F.col(margin).eqNullSafe(F.lit(category)), float(value)).otherwise(weight)
+        cells = (cells.withColumn("_weight", weight).withColumn("_cells", F.count("*").over(group))
+                 .withColumn(f"target_{margin}", F.col("_weight") / F.sum(F.col("_weight") / F.col("_cells")).over(everything))
+                 .drop("_weight", "_cells"))
     return cells
 
 
+def reachable_share(cells: DataFrame) -> float:
+    """The largest share of all tokens with which every category can have its target.
+
+    Categories with less than ``RARE`` of the tokens do not count: they give what they have.
+    """
+    total = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
+    limits = []
+    for margin in MARGINS:
+        own = F.sum("tokens").over(Window.partitionBy(margin)) / total
+        limits.append(F.when((own >= RARE) & (F.col(f"target_{margin}") > 0), own / F.col(f"target_{margin}")))
+    return min(1.0, cells.select(F.least(*limits).alias("limit")).agg(F.min("limit")).first()[0] or 1.0)
+
+
 def rake(cells: DataFrame, tokens_wanted: float, tolerance: float = 0.005, max_sweeps: int = 40) -> DataFrame:
     """Add ``fitted``: the tokens to take from each cell so that every margin meets its target share.
 
@@ -69,7 +92,8 @@ def rake(cells: DataFrame, tokens_wanted: float, tolerance: float = 0.005, max_s
             if sweep == 3:
                 cells = cells.withColumn("last", F.col("fitted"))
             for margin in MARGINS:
-                scale = F.col("wanted") * F.col(f"target_{margin}") / F.sum("fitted").over(Window.partitionBy(margin))
+                held = F.sum("fitted").over(Window.partitionBy(margin))
+                scale = F.when(held > 0, F.col("wanted") * F.col(f"target_{margin}") / held).otherwise(0.0)
                 cells = cells.withColumn("fitted", F.least(F.col("fitted") * scale, F.col("tokens")))
         cells = saved(cells).coalesce(1)
         change = cells.agg(F.max(F.abs(F.col("fitted") - F.col("last")) / F.col("tokens"))).first()[0]
@@ -78,8 +102,8 @@ def rake(cells: DataFrame, tokens_wanted: float, tolerance: float = 0.005, max_s
     return cells
 
 
-def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens_wanted: float = 0.5,
-                  flatten: float = 0.7, seed: int = 17) -> DataFrame:
+def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens_wanted: float | None = None,
+                  flatten: float = FLATTEN, seed: int = 17, targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
     """``row`` (all columns of ``df`` in a struct) with its cell, tokens, probability and whether it is sampled.
 
     A text's tokens are its words plus an end mark, so empty and null texts count 1.
@@ -88,14 +112,17 @@ def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens
 
     ``target_<margin>`` is the share of the sample's tokens that the document's category
     should have, ``expected_<margin>`` the share that the probabilities give it. That is
-    less where a category has too few tokens for a sample of ``tokens_wanted``.
+    less where a category has too few tokens for a sample of ``tokens_wanted``. Without
+    that share the sample is as large as the targets allow, and a corpus that is at its
+    targets loses nothing. See :func:`target_shares` for ``targets`` and ``flatten``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     docs = df.select(packed_row(df).alias("row"), F.col(key).alias("doc_id"),
                      F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                      topic_of(body).alias("topic"), (F.regexp_count(body, F.lit("\\S+")) + 1).alias("n_tokens"))
     cells = docs.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
-    fitted = rake(target_shares(saved(cells).coalesce(1), flatten), tokens_wanted)
+    cells = saved(target_shares(saved(cells).coalesce(1), targets or {}, flatten)).coalesce(1)
+    fitted = rake(cells, reachable_share(cells) if tokens_wanted is None else tokens_wanted)
     share = lambda margin: F.sum("fitted").over(Window.partitionBy(margin)) / F.sum("fitted").over(Window.partitionBy(F.lit(0)))
     shares = [column for m in MARGINS for column in (F.col(f"target_{m}"), share(m).alias(f"expected_{m}"))]
     odds = saved(fitted.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS],

@@ -112,7 +112,8 @@ def test_quality_counts_match_plain_python(docs, none):
 def test_mixing_reaches_its_targets(spark, docs, none):
     rng = random.Random(1)
     rows = [(i, words(rng, 20), "en" if i % 4 else "de", "big" if i % 5 else "small", 0, "", 0.0) for i in range(4000)]
-    sampled = [row for row in mixing.mixing_report(spark.createDataFrame(rows, SCHEMA)).collect() if row["kept"]]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), tokens_wanted=0.5, flatten=0.7)
+    sampled = [row for row in mixed.collect() if row["kept"]]
     share = Counter(row["source"] for row in sampled)["small"] / len(sampled)
     small, big = 0.2 ** 0.7, 0.8 ** 0.7
     assert abs(share - small / (small + big)) < 0.03
@@ -122,10 +123,36 @@ def test_mixing_reaches_its_targets(spark, docs, none):
     assert mixing.sample_to_targets(docs).columns == docs.columns
 
 
+def test_mixing_to_given_weights(spark):
+    """The cells' probabilities equal a plain fit; a corpus at its targets is kept whole."""
+    rng = random.Random(2)
+    rows = [(i, words(rng, 9), "en" if rng.random() < (0.7 if i % 5 else 0.3) else "de", "big" if i % 5 else None, 0, "", 0.0)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    targets = {"source": {"big": 1, None: 1}, "lang": {"en": 3, "de": 2}, "topic": {"general": 1}}
+    cells = Counter((row[3], row[2]) for row in rows)
+    sums = {name: sum(n for cell, n in cells.items() if name in cell) for name in ("big", None, "en", "de")}
+    share = {"big": 0.5, None: 0.5, "en": 0.6, "de": 0.4}
+    total = min(sums[name] / share[name] for name in share)
+    fitted = {cell: n * total / 3000 for cell, n in cells.items()}
+    for _ in range(200):
+        for place in (0, 1):
+            held = Counter()
+            for cell, n in fitted.items():
+                held[cell[place]] += n
+            fitted = {cell: min(cells[cell], n * total * share[cell[place]] / held[cell[place]]) for cell, n in fitted.items()}
+    for row in mixing.mix_documents(df, targets=targets).select("source", "lang", "probability").distinct().collect():
+        assert abs(row["probability"] - fitted[row["source"], row["lang"]] / cells[row["source"], row["lang"]]) < 0.03
+    own = {"source": {name: sums[name] for name in ("big", None)}, "lang": {name: sums[name] for name in ("en", "de")}}
+    assert mixing.mix_documents(df, targets=own, flatten=1).where("NOT kept").count() <= 3
+    assert {row["lang"] for row in mixing.mix_documents(df, targets={"lang": {"de": 1}}).where("kept").collect()} == {"de"}
+
+
 def test_mixing_tells_which_targets_it_misses(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, 20), "en", "big" if i % 50 else "rare", 0, "", 0.0) for i in range(4000)]
-    sampled = [row for row in mixing.mixing_report(spark.createDataFrame(rows, SCHEMA)).collect() if row["kept"]]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), tokens_wanted=0.5, flatten=0.7)
+    sampled = [row for row in mixed.collect() if row["kept"]]
     rare = [row for row in sampled if row["source"] == "rare"]
     assert len(rare) == 80 and abs(rare[0]["expected_source"] - len(rare) / len(sampled)) < 0.005
     assert rare[0]["expected_source"] < 0.8 * rare[0]["target_source"]
@@ -300,6 +327,12 @@ def test_variants_of_a_common_line(spark, monkeypatch):
         assert {row["doc_id"] for row in lines.line_report(df).where("n_removed > 0").collect()} == want
 
 
+def test_repeated_rows_are_grouped_in_proportion(spark):
+    df = spark.range(20_000).selectExpr("CAST(1 AS BIGINT) AS doc_id", "'made up' AS text").repartition(4)
+    found = exact.group_equal_texts(df).groupBy("keep_id", "group_size", "kept").count().collect()
+    assert [tuple(row) for row in found] == [(1, 20_000, True, 20_000)]
+
+
 def test_lines_of_repeated_rows_and_rows_without_id(spark):
     rng = random.Random(7)
     text = f"{words(rng, 12)}\n{words(rng, 12)}"
