@@ -92,9 +92,9 @@ def rake(cells: DataFrame, tokens_wanted: float, tolerance: float = 0.005, max_s
             if sweep == 3:
                 cells = cells.withColumn("last", F.col("fitted"))
             for margin in MARGINS:
-                held = F.sum("fitted").over(Window.partitionBy(margin))
-                scale = F.when(held > 0, F.col("wanted") * F.col(f"target_{margin}") / held).otherwise(0.0)
-                cells = cells.withColumn("fitted", F.least(F.col("fitted") * scale, F.col("tokens")))
+                # Null only where a category has nothing left to scale.
+                scale = F.try_divide(F.col("wanted") * F.col(f"target_{margin}"), F.sum("fitted").over(Window.partitionBy(margin)))
+                cells = cells.withColumn("fitted", F.least(F.col("fitted") * F.coalesce(scale, F.lit(0.0)), F.col("tokens")))
         cells = saved(cells).coalesce(1)
         change = cells.agg(F.max(F.abs(F.col("fitted") - F.col("last")) / F.col("tokens"))).first()[0]
         if change is None or change < tolerance:
