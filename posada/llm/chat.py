@@ -1,8 +1,8 @@
 """Format conversations as training texts of a limited number of tokens.
 
 A running sum of turn lengths cuts a conversation between turns. Each window
-starts with the system turn, repeats the last turns before the cut as far as
-``history_tokens`` allow, and goes on with new turns. Only the texts of new
+starts with the system turn if that fills no more than half of it, repeats the last turns before the
+cut as far as ``history_tokens`` allow, and goes on with new turns. Only the texts of new
 assistant turns bear loss, so each is learned once.
 
 A turn is written as ``<turn role>``, a line end, its text and ``</turn>``. Where a text
@@ -80,7 +80,7 @@ class Conversation:
     windows: int = 0
 
     def add(self, turn: Turn) -> Iterator[tuple]:
-        if turn.role == "system" and self.system is None and not self.turns:
+        if turn.role == "system" and self.system is None and not self.turns and not self.windows:
             self.system = turn
             return
         fixed = self.system.tokens if self.system else 0
@@ -111,6 +111,8 @@ class Conversation:
             at += len(turn.text)
         row = (self.conv_id, self.windows, "".join(parts), n_repeated, starts, ends)
         self.windows += 1
+        if self.system and 2 * self.system.tokens > self.window_tokens:
+            self.system = None  # repeated with every window, it would leave no room for turns
         self.n_old = len(self.turns)
         self.forget(bisect_left(self.sums, self.sums[-1] - self.history_tokens))
         return row
@@ -122,7 +124,8 @@ def format_conversations(df: DataFrame, window_tokens: int = 2048, history_token
 
     ``df`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are taken in
     the order of ``turn``, then role and text; null roles and texts count as empty. A turn
-    that is longer than a window gets one of its own, whole. A conversation passes through
+    that is longer than a window gets one of its own, whole; a system turn of more than half a window
+    stands in the first one only. A conversation passes through
     one task as a stream that holds no more than a window.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))

@@ -104,7 +104,8 @@ def normalised(logs: list[Column]) -> Column:
 def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """Per page its language, the probability of that, what the markup declares and the page's host.
 
-    Null addresses form one host, null pages have no text; other columns are ignored. Equal
+    Null addresses form one host, null pages have no text; other columns are ignored; repeated rows
+    count as pages of their own. A page's own evidence does not count towards its host's prior. Equal
     probabilities go to the language that comes first in the alphabet.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.lit("")))
@@ -124,14 +125,21 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     hosts = own.groupBy("domain", "host").agg(*sums)
     domains = hosts.groupBy("domain").agg(*[F.sum(f"n{i}").alias(f"d{i}") for i in range(len(LANGUAGES))])
     overall = domains.agg(*[F.sum(f"d{i}").alias(f"a{i}") for i in range(len(LANGUAGES))])
-    smooth = lambda counts, priors: [(F.col(c) + SMOOTHING * p) / (sum(map(F.col, counts)) + SMOOTHING)
-                                     for c, p in zip(counts, priors)]
-    names = lambda letter: [f"{letter}{i}" for i in range(len(LANGUAGES))]
-    everywhere = [(F.col(c) + 1) / (sum(map(F.col, names("a"))) + len(LANGUAGES)) for c in names("a")]
-    priors = (hosts.join(domains, "domain").join(F.broadcast(overall))
-              .select("domain", "host", F.array(*[F.log(p) for p in smooth(names("n"), smooth(names("d"), everywhere))]).alias("prior")))
-    fused = own.join(priors, ["domain", "host"]).withColumn(
-        "posterior", normalised([F.col("own")[i] + F.col("prior")[i] for i in range(len(LANGUAGES))]))
+    counts = hosts.join(domains, "domain").join(F.broadcast(overall))
+
+    def others(letter: str) -> list[Column]:
+        # Sums of shares without the page's own; rounding may leave them just below zero.
+        return [F.greatest(F.col(f"{letter}{i}") - F.col("share")[i], F.lit(0.0)) for i in range(len(LANGUAGES))]
+
+    def smoothed(counts: list[Column], priors: list[Column], weight: float) -> list[Column]:
+        return [(c + weight * p) / (sum(counts) + weight) for c, p in zip(counts, priors)]
+
+    priors = [F.lit(1 / len(LANGUAGES))] * len(LANGUAGES)
+    fused = own.join(counts, ["domain", "host"])
+    for letter, weight in (("a", float(len(LANGUAGES))), ("d", SMOOTHING), ("n", SMOOTHING)):
+        fused = fused.withColumn("prior", F.array(*smoothed(others(letter), priors, weight)))
+        priors = [F.col("prior")[i] for i in range(len(LANGUAGES))]
+    fused = fused.withColumn("posterior", normalised([F.col("own")[i] + F.log(priors[i]) for i in range(len(LANGUAGES))]))
     best = F.array_max("posterior")
     return fused.select("page_id", F.get(F.array(*map(F.lit, LANGUAGES)), (F.array_position("posterior", best) - 1).cast("int")).alias("lang"),
                         best.alias("probability"), F.nullif("declared", F.lit("")).alias("declared"), "host")

@@ -34,7 +34,7 @@ BATCH_TOKENS = 1 << 20
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold; the defaults suit instruction data."""
 
     tokens: int = 2048
     segments: int = 256
@@ -150,7 +150,7 @@ def piece_batch(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
                                       names=[*rows, "token_bytes"])
 
 
-def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limits: Limits = Limits(),
+def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limits: Limits | None = None,
                    tokenizer_dir: str | None = None, loss_from: str | None = None) -> DataFrame:
     """One row per piece of a document: where it starts there, where it lies in which sequence, and its ids.
 
@@ -161,8 +161,11 @@ def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", limit
 
     ``loss_from`` names a column with the number, from 0, of the first token that loss
     falls on, such as the first of an answer. Without it, or where it is null, loss falls
-    on all tokens.
+    on all tokens, and the default limits let a sequence hold as many segments as tokens, so
+    that very short texts fill it too.
     """
+    if limits is None:
+        limits = Limits(segments=Limits.tokens) if loss_from is None else Limits()
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

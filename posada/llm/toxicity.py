@@ -96,25 +96,26 @@ def score_documents(df: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     """Per document whether it is held out, its score from 0 to 1, and 1 in ``predicted`` from a score of 0.7 on.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null); at most ``training_rows`` of them are used, chosen by a hash.
-    Null texts count as empty; other columns of ``df`` are ignored. If no text of one of the
-    two classes is labelled, texts are scored by their insults alone.
+    Null texts count as empty; other columns of ``df`` are ignored; repeated rows are scored alike.
+    With too few labels to fit and to calibrate the trees on texts of both classes, texts are
+    scored by their insults alone.
     """
     texts = df.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
     chosen = (labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
               .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(training_rows))
-    labelled = saved(texts.join(F.broadcast(chosen), "doc_id"))
-    classes = {row["toxic"] for row in labelled.select("toxic").distinct().collect()}
+    labelled = saved(texts.join(F.broadcast(chosen), "doc_id")
+                     .withColumn("fits_trees", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) > 0))
+    parts = labelled.select("toxic", "fits_trees").distinct().count()
     result = [F.col("doc_id"), is_held_out(F.col("doc_id")).alias("held_out"), F.col("score"),
               (F.col("score") >= 0.7).cast("int").alias("predicted")]
-    if len(classes) < 2:
+    if parts < 4:
         known = add_features(texts, frozenset())
         return known.withColumn("score", 1 - F.exp(-100 * (F.col("insults") + F.col("hidden")))).select(*result)
 
     stems = learn_stems(labelled)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    training = saved(add_features(labelled, stems)
-                     .withColumn("fits_trees", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) > 0))
+    training = saved(add_features(labelled, stems))
     vectors = assembler.transform(training)
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=seed).fit(vectors.where("fits_trees"))
 

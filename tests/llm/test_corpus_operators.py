@@ -366,6 +366,47 @@ def test_conversations_survive_formatting(spark, budget):
     assert chat.read_back(chat.format_conversations(df.where("false"))).count() == 0
 
 
+def test_windows_keep_their_budget_and_repeat_the_system_turn(spark):
+    # Made-up turns.
+    rng = random.Random(8)
+    turns = [(conv, i, "system" if i == 0 else ("user", "assistant")[i % 2], words(rng, 300 if conv == 2 and i == 0 else 9))
+             for conv in (1, 2) for i in range(30)]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    encoding = tokens.load_encoding(tokens.read_vocabulary())
+    size = lambda said: sum(len(tokens.encode(encoding, chat.format_turn(role, text)[0])) for role, text in said)
+    for conv in (1, 2):
+        own = [(role, text) for c, _, role, text in turns if c == conv]
+        windows = chat.format_conversations(df.where(f"conv_id = {conv}"), 400, 100).orderBy("window").collect()
+        assert len(windows) > 2
+        done = 0
+        for window in windows:
+            said, repeated = list(chat.read_turns(window["text"])), window["n_repeated"]
+            # A system turn of more than half a window is not repeated.
+            keeps_system = conv == 1 and done > 0
+            assert said[repeated:] == own[done:done + len(said) - repeated]
+            assert said[:keeps_system] == own[:keeps_system]
+            history = said[keeps_system:repeated]
+            assert history == own[done - len(history):done] and size(history) <= 100
+            assert (conv, done) == (2, 0) or size(said) <= 400
+            done += len(said) - repeated
+        assert done == len(own)
+
+
+def test_very_short_texts_fill_their_sequences(spark):
+    df = spark.range(6000).selectExpr("id AS doc_id", "'ab' AS text").coalesce(1)
+    lengths = Counter()
+    for piece in packing.packed_pieces(df).collect():
+        lengths[piece["sequence_id"]] += piece["length"]
+    assert sum(n != 2048 for n in lengths.values()) <= 11 and all(n & (n - 1) == 0 for n in lengths.values())
+
+
+def test_toxicity_with_few_labels(spark, docs):
+    labels = spark.createDataFrame([(0, 1), (3, 0), (6, 1), (9, 0), (12, None)], "doc_id bigint, toxic int")
+    for n in range(6):
+        scored = toxicity.score_documents(docs, labels.orderBy("doc_id").limit(n))
+        assert scored.where("score between 0 and 1").count() == docs.count()
+
+
 def test_toxicity_on_held_out_documents(spark, docs, none, sf0001):
     base = sf0001.replace("sf0.001", "sf0.1")
     given, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
@@ -390,3 +431,10 @@ def test_languages_of_pages(spark, none, sf001):
     assert np.mean([found[i] == lang for i, lang in said.items()]) > 0.97
     assert found[-3] == "de" and len(found) == len(rows) + 3
     assert languages.identify_languages(pages.where("false"), documents).count() == 0
+
+
+def test_own_evidence_of_a_page_counts_once(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    page = spark.createDataFrame([(1, "http://alone.org/", '<html lang="de"></html>')], "page_id bigint, url string, html string")
+    row = languages.identify_languages(page, documents).first()
+    assert (row["lang"], round(row["probability"], 6)) == ("de", languages.DECLARED_RIGHT)
