@@ -233,5 +233,5 @@ def drop_repeated_rows(df: DataFrame, key: str, text: str) -> DataFrame:
 def keep_one_of_each_group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without repeated rows and without documents that links connect to one with a smaller id."""
     df = drop_repeated_rows(df, key, text)
-    others = saved(link_documents(df, key, text).where("doc_id != component_id").select(F.col("doc_id").alias(key)))
-    return df.join(small_side(others, 16), key, "left_anti").select(df.columns)
+    others = saved(link_documents(df, key, text).where("doc_id != component_id").select(F.col("doc_id").alias("_id")))
+    return df.join(small_side(others, 16), df[key] == others["_id"], "left_anti")
