@@ -25,23 +25,23 @@ JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT"
 VARIANT_REPEATS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def decode_reservation_messages(messages: DataFrame) -> DataFrame:
-    """Raw message fields as text plus ``_ok`` (decodes to a JSON object)."""
-    decoded = messages.select("msg_offset", "ts_kafka", "value",
+def decode_reservation_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """Raw message fields as text plus ``_ok`` (decodes to a JSON object) and the columns named in ``more``."""
+    decoded = messages.select("msg_offset", "ts_kafka", "value", *more,
                               decode_json(F.col("value"), RESERVATION_MESSAGE).alias("m"))
     return decoded.select(
-        "msg_offset", "ts_kafka", "value",
+        "msg_offset", "ts_kafka", "value", *more,
         is_json_object(F.col("value"), F.col("m")).alias("_ok"),
         trim_blanks(F.col("m")[RESERVATION_ID_LABEL]).alias("id_text"),
         *[trim_blanks(F.col("m")[label]).alias(col) for label, col in RESERVATION_LABELS.items()])
 
 
-def parse_reservation_messages(messages: DataFrame) -> DataFrame:
-    """``msg_offset, ts_kafka`` and the typed reservation of every usable message."""
-    fields = decode_reservation_messages(messages).where(F.col("_ok")).drop("value", "_ok")
+def parse_reservation_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """``msg_offset, ts_kafka``, the columns named in ``more`` and the typed reservation of every usable message."""
+    fields = decode_reservation_messages(messages, *more).where(F.col("_ok")).drop("value", "_ok")
     typed = type_reservation(fields)
     return (typed.where(F.col("id_reserva").isNotNull())
-            .select("msg_offset", "ts_kafka", *RESERVATION_COLUMNS))
+            .select("msg_offset", "ts_kafka", *more, *RESERVATION_COLUMNS))
 
 
 def all_reservation_records(reservas: DataFrame, messages: DataFrame) -> DataFrame:
@@ -79,6 +79,26 @@ def reservation_upsert(reservas: DataFrame, messages: DataFrame) -> DataFrame:
         F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
 
 
+def reservation_change_log(reservas: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per message and field that it changed in its reservation, with the values before and after as text.
+
+    A reservation's versions are its loaded row, if any, and then its messages by offset,
+    partition and topic. The first version changes nothing.
+    """
+    source = ["topic", "particion", "msg_offset", "ts_kafka"]
+    fields = [c for c in RESERVATION_COLUMNS if c != "id_reserva"]
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("state")
+    versions = (parse_reservation_messages(messages, "topic", "particion").select("id_reserva", *source, values)
+                .unionByName(reservas.select("id_reserva", values), allowMissingColumns=True))
+    # The loaded row has no offset, and nulls come first.
+    in_order = Window.partitionBy("id_reserva").orderBy("msg_offset", "particion", "topic")
+    changes = F.array(*[F.struct(F.lit(c).alias("campo"), F.col("before")[c].alias("antes"), F.col("state")[c].alias("despues"))
+                        for c in fields])
+    changed = F.filter(changes, lambda c: ~c["antes"].eqNullSafe(c["despues"]))
+    return (versions.withColumn("before", F.lag("state").over(in_order)).where(F.col("before").isNotNull())
+            .select(*source, "id_reserva", F.inline(changed)))
+
+
 def merge_reservations(table: KeyedTable, messages: DataFrame) -> None:
     """Apply the topic's changes to the stored reservations in place; see :func:`reservation_upsert`."""
     newest = Window.partitionBy("id_reserva").orderBy(F.desc("msg_offset"))
@@ -165,6 +185,21 @@ RESERVATION_UPSERT_SQL = (
     f"SELECT * FROM latest UNION ALL SELECT * FROM reservas "
     "WHERE id_reserva NOT IN (SELECT id_reserva FROM latest)")
 
+_VALUES_SQL = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in RESERVATION_COLUMNS if c != "id_reserva")
+
+# Each field is compared on its own; offsets identify the messages of a partition and topic.
+RESERVATION_CHANGE_LOG_SQL = (
+    f"WITH reservas AS ({LOADED_RESERVATIONS_SQL}), m AS ("
+    + " UNION ALL ".join(["SELECT NULL AS topic, NULL AS particion, NULL AS msg_offset, NULL AS ts_kafka, id_reserva, "
+                          f"{_VALUES_SQL} FROM reservas",
+                          f"SELECT r.topic, r.particion, r.msg_offset, r.ts_kafka, p.id_reserva, {_VALUES_SQL} "
+                          f"FROM ({PARSED_MESSAGES_SQL}) p JOIN reserva_mensajes r USING (msg_offset) WHERE p.id_reserva IS NOT NULL"])
+    + "), v AS (SELECT *, row_number() OVER w AS version FROM m "
+    "WINDOW w AS (PARTITION BY id_reserva ORDER BY msg_offset NULLS FIRST)) "
+    + " UNION ALL ".join(f"SELECT b.topic, b.particion, b.msg_offset, b.ts_kafka, b.id_reserva, '{c}' AS campo, a.{c} AS antes, "
+                         f"b.{c} AS despues FROM v a JOIN v b ON b.id_reserva = a.id_reserva AND b.version = a.version + 1 "
+                         f"WHERE a.{c} IS DISTINCT FROM b.{c}" for c in RESERVATION_COLUMNS if c != "id_reserva"))
+
 BOOKING_LEAD_TIME_SQL = (
     f"WITH m AS ({PARSED_MESSAGES_SQL}), first AS (SELECT * FROM m WHERE id_reserva IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY id_reserva ORDER BY msg_offset) = 1) "

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posada.plans import (analyses, catalog, channels, clients, dining, forecast, graph, guests, lake, loaders,
-                          prediction, quality, report, rooms, stays, texts)
+                          prediction, quality, references, report, rooms, stays, texts)
 from posada.plans.inputs import HotelInputs
 from posada.schemas import RAW, RESERVAS
 from posada.session import run_dir, setting
@@ -255,6 +255,12 @@ def room_free_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return rooms.room_free_periods(t.reservations, t.rooms)
 
 
+def hotel_monthly_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts of the reservations as the topic's messages have changed them."""
+    t = HotelInputs(spark, base_dir)
+    return rooms.hotel_monthly_accounts(channels.reservation_upsert(t.reservations, t.messages), t.rooms, t.raw("habitaciones_hotel"))
+
+
 def settle_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rooms.settle_double_bookings(HotelInputs(spark, base_dir).reservations)
 
@@ -343,6 +349,15 @@ def reservation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
+def reservation_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return channels.reservation_change_log(t.reservations, t.messages)
+
+
+def missing_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return references.missing_references(HotelInputs(spark, base_dir))
+
+
 def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.booking_lead_time(HotelInputs(spark, base_dir).messages)
 

@@ -1,8 +1,8 @@
 """The full business report: fourteen analyses over inputs loaded once.
 
-The loaded reservations, clients, menus and dishes feed several analyses
-each, so they are persisted (memory, spilling to disk) for the duration of the
-report and released at the end. Each result is written to its own location;
+The loaded reservations, clients and menus feed several analyses each, so they
+are saved as tables in the shared folder first: each analysis reads the columns
+it needs, and a lost executor takes nothing with it. Each result is written to its own location;
 the report's own result lists every analysis with its heading and row count.
 """
 
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from posada.plans import analyses
+from posada.session import run_dir
 from posada.sinks.files import sink_parquet
 
 # Report headings, in report order, with the analyses listed under each.
@@ -56,34 +56,29 @@ def full_report(spark: SparkSession, reservas: DataFrame, clientes: DataFrame, m
                 restaurantes: DataFrame, output_root: str, parallel_jobs: int | None = None) -> DataFrame:
     """Write all fourteen results under ``output_root`` and list them with row counts.
 
-    The shared inputs are materialised once; the fourteen writes are then
+    The shared inputs are loaded once; the fourteen writes are then
     independent Spark jobs, submitted ``parallel_jobs`` at a time (by default
     one per two cores, between 2 and 8) so that small analyses do not leave
     the cluster idle.
     """
     if parallel_jobs is None:
         parallel_jobs = min(8, max(2, spark.sparkContext.defaultParallelism // 2))
-    shared = [reservas, clientes, menus]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for df in shared:
-            df.count()
-        plans = report_plans(reservas, clientes, menus, platos_raw, platos, edges, hoteles,
-                             restaurantes)
-        root = output_root.rstrip("/")
-
-        def write(name: str) -> int:
-            path = f"{root}/{name}"
-            sink_parquet(plans[name], path)
-            return spark.read.parquet(path).count()
-
-        names = [name for _, names in SECTIONS for name in names]
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            counts = dict(zip(names, pool.map(write, names)))
-    finally:
-        for df in shared:
-            df.unpersist()
+    root, inputs = output_root.rstrip("/"), run_dir(spark, "report-inputs")
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        sink_parquet(df, f"{inputs}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{inputs}/{name}")
+
+    def write(name: str) -> int:
+        path = f"{root}/{name}"
+        sink_parquet(plans[name], path)
+        return spark.read.parquet(path).count()
+
+    names = [name for _, names in SECTIONS for name in names]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        shared = pool.map(save, ("reservas", "clientes", "menus"), (reservas, clientes, menus))
+        plans = report_plans(*shared, platos_raw, platos, edges, hoteles, restaurantes)
+        counts = dict(zip(names, pool.map(write, names)))
     rows = [(section, name, counts[name]) for section, names in SECTIONS for name in names]
     return spark.createDataFrame(rows, "section string, analysis string, n bigint")
 

@@ -1,4 +1,4 @@
-"""Room analyses: occupancy rates, free periods and which of several overlapping stays keeps the room."""
+"""Room analyses: occupancy rates, free periods, which of several overlapping stays keeps the room, and room income."""
 
 from __future__ import annotations
 
@@ -82,25 +82,62 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*batch.schema.names, "bloqueo"])
 
 
-def settle_double_bookings(reservas: DataFrame) -> DataFrame:
-    """Whether each stay keeps its room, decided by ascending reservation number, and which stay refused it.
+def room_stays(reservas: DataFrame) -> DataFrame:
+    """Stays of at least a night in a known room, with their dates as day numbers."""
+    return (reservas.where(F.col("id_habitacion").isNotNull() & (F.col("fecha_salida") > F.col("fecha_llegada")))
+            .select("id_reserva", "id_habitacion", F.unix_date("fecha_llegada").alias("desde"),
+                    F.unix_date("fecha_salida").alias("hasta")))
+
+
+def decide_stays(stays: DataFrame) -> DataFrame:
+    """The first reservation of each room and pair of dates, and the confirmed stay that refuses it (``bloqueo``).
 
     Of stays with the same room and dates only the first can be confirmed, so the decisions
     are made once per room and pair of dates. Their number depends on the calendar, not on
     how often a room is booked.
     """
-    stays = (reservas.where(F.col("id_habitacion").isNotNull() & (F.col("fecha_salida") > F.col("fecha_llegada")))
-             .select("id_reserva", "id_habitacion", F.unix_date("fecha_llegada").alias("desde"),
-                     F.unix_date("fecha_salida").alias("hasta")))
-    dates = ["id_habitacion", "desde", "hasta"]
-    decided = (stays.groupBy(*dates).agg(F.min("id_reserva").alias("primera"))
-               .repartition("id_habitacion").sortWithinPartitions("id_habitacion", "primera")
-               .mapInArrow(_settle, "id_habitacion bigint, desde int, hasta int, primera bigint, bloqueo bigint"))
+    return (stays.groupBy("id_habitacion", "desde", "hasta").agg(F.min("id_reserva").alias("primera"))
+            .repartition("id_habitacion").sortWithinPartitions("id_habitacion", "primera")
+            .mapInArrow(_settle, "id_habitacion bigint, desde int, hasta int, primera bigint, bloqueo bigint"))
+
+
+def settle_double_bookings(reservas: DataFrame) -> DataFrame:
+    """Whether each stay keeps its room, decided by ascending reservation number, and which stay refused it."""
+    stays = room_stays(reservas)
     blocker = F.coalesce("bloqueo", F.when(F.col("id_reserva") != F.col("primera"), F.col("primera")))
-    return (stays.join(decided, dates)
+    return (stays.join(decide_stays(stays), ["id_habitacion", "desde", "hasta"])
             .select("id_reserva", "id_habitacion", blocker.isNull().alias("confirmada"), blocker.alias("id_bloqueo")))
 
 
+def hotel_monthly_accounts(reservas: DataFrame, habitaciones: DataFrame, habitaciones_hotel: DataFrame) -> DataFrame:
+    """Nights sold, nights available and income per hotel and month, with totals per hotel, per month and for all.
+
+    Only stays that keep their room count (:func:`settle_double_bookings`). A night belongs to
+    the month that holds it and earns the room's rate; rooms without a rate earn nothing. Totals
+    have null for what they add up; months in which a hotel sold nothing are left out.
+    """
+    owned = (habitaciones_hotel.where(F.col("id_hotel").isNotNull())
+             .select(F.col("numero_habitacion").alias("id_habitacion"), "id_hotel"))
+    rates = habitaciones.select(F.col("numero_habitacion").alias("id_habitacion"), "tarifa_por_noche")
+    dates = [F.date_from_unix_date(c).alias(c) for c in ("desde", "hasta")]
+    months = F.explode(F.sequence(F.trunc("desde", "month"), F.date_sub("hasta", 1), F.expr("INTERVAL 1 MONTH")))
+    nights = F.datediff(F.least("hasta", F.add_months("mes", 1)), F.greatest("desde", "mes"))
+    # Summed per room before rates and hotels are looked up.
+    sold = (decide_stays(room_stays(reservas)).where("bloqueo IS NULL").select("id_habitacion", *dates)
+            .select("id_habitacion", "desde", "hasta", months.alias("mes"))
+            .groupBy("id_habitacion", "mes").agg(F.sum(nights).alias("noches")))
+    income = F.col("noches") * F.coalesce("tarifa_por_noche", F.lit(0).cast("decimal(12,2)"))
+    by_month = (sold.join(owned, "id_habitacion").join(rates, "id_habitacion", "left")
+                .groupBy("id_hotel", "mes").agg(F.sum("noches").alias("noches"), F.sum(income).alias("ingresos"))
+                .join(owned.groupBy("id_hotel").agg(F.count("*").alias("habitaciones")), "id_hotel")
+                .withColumn("noches_disponibles", F.col("habitaciones") * F.dayofmonth(F.last_day("mes"))))
+    totals = (by_month.withColumn("month_year", F.date_format("mes", "yyyy-MM")).cube("id_hotel", "month_year")
+              .agg(*[F.sum(c).alias(c) for c in ("noches", "noches_disponibles", "ingresos")]))
+    ratio = lambda part: F.col("ingresos").cast("double") / F.col(part)
+    return totals.select("id_hotel", "month_year", "noches", "noches_disponibles", F.col("ingresos").cast("decimal(38,2)").alias("ingresos"),
+                         ratio("noches").alias("tarifa_media"), ratio("noches_disponibles").alias("ingreso_por_disponible"))
+
+
 # Reference SQL (DuckDB).
 
 _ROOM_NIGHTS_SQL = (

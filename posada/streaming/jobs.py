@@ -20,10 +20,14 @@ from posada.functions.text import guard_null_marker
 from posada.plans.channels import decode_reservation_messages, parse_reservation_messages
 from posada.plans.graph import flatten_menu_graph, MenuGraph
 from posada.schemas import CLIENT_MESSAGE
+from posada.session import setting
 from posada.sinks.files import EXACT_CSV
 from posada.sinks.keyed import KeyedTable
 
 BATCH = "batch_id"
+#: Keeps the state of long-running jobs on executors' disks, with snapshots in the checkpoint.
+STATE_ON_DISK = ("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -75,24 +79,26 @@ def stream_menu_dishes(edges: DataFrame, graph: MenuGraph, path: str, checkpoint
 def stream_reservation_dedup(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = False,
                              processing_time: str | None = None) -> StreamingQuery:
-    """Keep each distinct message value once, with its smallest offset.
+    """Append each distinct message value once, with the smallest offset of the micro-batch that brought it.
 
-    A streaming aggregation keeps the smallest offset per distinct value
-    (byte-exact) in the state store, so a redelivery in any later micro-batch
-    is recognised. Every micro-batch appends the values it touched, with
-    their smallest offset so far, to an update log; :func:`first_copies`
-    reads the kept messages from it.
+    The state holds every value (byte-exact) with the time of the micro-batch in
+    which it first came. Only values whose time is that of the current
+    micro-batch are written, so a redelivery in a later one adds nothing. A
+    repeated micro-batch keeps its time and replaces its own folder.
     """
-    firsts = messages.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
+    now = F.current_timestamp()
+    firsts = (messages.select("value", "msg_offset", now.alias("seen")).groupBy("value")
+              .agg(F.min("msg_offset").alias("msg_offset"), F.min("seen").alias("first_seen"))
+              .where(F.col("first_seen") == now).select("msg_offset", "value"))
     writer = (firsts.writeStream.outputMode("update").foreachBatch(_log_writer(path))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    with setting(messages.sparkSession, *STATE_ON_DISK):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def first_copies(spark: SparkSession, path: str) -> DataFrame:
-    """The kept messages: one row per distinct value with its smallest offset."""
-    log = read_log(spark, path, "value binary, msg_offset bigint")
-    return log.groupBy("value").agg(F.min("msg_offset").alias("msg_offset")).select("msg_offset", "value")
+    """The kept messages: one row per distinct value with its first offset."""
+    return read_log(spark, path, "msg_offset bigint, value binary").drop(BATCH)
 
 
 def _log_writer(path: str):
@@ -120,7 +126,8 @@ def stream_arrivals_per_day(messages: DataFrame, path: str, checkpoint: str,
     counts = parsed.groupBy("fecha_llegada").agg(F.count("*").alias("n"))
     writer = (counts.writeStream.outputMode("update").foreachBatch(_log_writer(path))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    with setting(messages.sparkSession, *STATE_ON_DISK):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def arrivals_per_day_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -39,6 +42,31 @@ def test_double_bookings_of_the_tables(spark, folder):
     assert_same_rows(jobs.settle_double_bookings(spark, data_dir(folder)), settled_one_by_one(stays))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_accounts_add_up_every_night(spark, folder):
+    base = data_dir(folder)
+    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+    owned, rates = {room: hotel for room, hotel in read("habitaciones_hotel") if hotel is not None}, {r[0]: r[2] for r in read("habitaciones")}
+    stays = jobs.reservation_upsert(spark, base).where("id_habitacion IS NOT NULL AND fecha_salida > fecha_llegada")
+    stays = {r[0]: tuple(r) for r in stays.select("id_reserva", "id_habitacion", "fecha_llegada", "fecha_salida").collect()}
+    nights, income = Counter(), defaultdict(Decimal)
+    for number, room, confirmed, _ in settled_one_by_one(stays.values()):
+        _, _, arrival, departure = stays[number]
+        for day in range((departure - arrival).days if confirmed and room in owned else 0):
+            month = f"{arrival + dt.timedelta(day):%Y-%m}"
+            nights[owned[room], month] += 1
+            income[owned[room], month] += rates.get(room) or 0
+    days = lambda month: (dt.date(int(month[:4]) + (month[5:] == "12"), int(month[5:]) % 12 + 1, 1) - dt.date.fromisoformat(f"{month}-01")).days
+    size, sums = Counter(owned.values()), defaultdict(lambda: [0, 0, Decimal(0)])
+    for (hotel, month), n in nights.items():
+        for group in ((hotel, month), (hotel, None), (None, month), (None, None)):
+            for i, value in enumerate((n, size[hotel] * days(month), income[hotel, month])):
+                sums[group][i] += value
+    want = [(*group, n, free, earned, float(earned) / n, float(earned) / free) for group, (n, free, earned) in sums.items()]
+    assert want
+    assert_same_rows(jobs.hotel_monthly_accounts(spark, base), want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_segments_hold_similar_clients(spark, folder):
     rows = jobs.client_segments(spark, data_dir(folder)).collect()

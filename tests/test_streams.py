@@ -42,6 +42,8 @@ def test_messages_dedup_keeps_smallest_offset_and_survives_restart(spark, sf001)
         stream_files(spark, folder, RAW["reserva_mensajes"]), out, cp, available_now=True))
     assert as_bag(streams.first_copies(spark, out).collect()) == as_bag(
         want.select("msg_offset", "value").collect())
+    # The redelivered messages were seen, but not written again.
+    assert spark.read.parquet(out).count() == want.count()
 
 
 def test_arrivals_per_day_equals_batch_count(spark, sf001):
