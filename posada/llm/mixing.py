@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.hashing import key_fraction
 from posada.llm.frames import let, packed_row, saved, small_side
+from posada.session import run_dir
 
 MARGINS = ("source", "lang", "topic")
 #: How far the corpus' own shares are kept where no targets are given.
@@ -103,9 +104,13 @@ def rake(cells: DataFrame, tokens_wanted: float, tolerance: float = 0.005, max_s
 
 
 def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens_wanted: float | None = None,
-                  flatten: float = FLATTEN, seed: int = 17, targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
+                  flatten: float = FLATTEN, seed: int = 17, targets: dict[str, dict[str | None, float]] | None = None,
+                  with_rows: bool = True) -> DataFrame:
     """``row`` (all columns of ``df`` in a struct) with its cell, tokens, probability and whether it is sampled.
 
+    ``with_rows=False`` leaves ``row`` out. Texts are searched for words once; what was found is saved
+    with the rows in the shared folder.
+
     A text's tokens are its words plus an end mark, so empty and null texts count 1.
     Null sources and languages form categories of their own. The same key and seed
     always give the same draw, and repeated keys share it.
@@ -117,9 +122,13 @@ def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens
     targets loses nothing. See :func:`target_shares` for ``targets`` and ``flatten``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    docs = df.select(packed_row(df).alias("row"), F.col(key).alias("doc_id"),
+    row = [packed_row(df).alias("row")] if with_rows else []
+    docs = df.select(*row, F.col(key).alias("doc_id"),
                      F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                      topic_of(body).alias("topic"), (F.regexp_count(body, F.lit("\\S+")) + 1).alias("n_tokens"))
+    path = run_dir(df.sparkSession, "mixing")
+    docs.write.parquet(path)
+    docs = df.sparkSession.read.schema(docs.schema).parquet(path)
     cells = docs.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
     cells = saved(target_shares(saved(cells).coalesce(1), targets or {}, flatten)).coalesce(1)
     fitted = rake(cells, reachable_share(cells) if tokens_wanted is None else tokens_wanted)
@@ -132,14 +141,14 @@ def mix_documents(df: DataFrame, key: str = "doc_id", text: str = "text", tokens
         match = F.col(margin).eqNullSafe(F.col(f"cell_{margin}"))
         same_cell = match if same_cell is None else same_cell & match
     return (docs.join(small_side(odds, 150), same_cell)
-            .select("row", "doc_id", *MARGINS, "n_tokens", "probability",
+            .select(*(["row"] if with_rows else []), "doc_id", *MARGINS, "n_tokens", "probability",
                     (key_fraction(F.col("doc_id"), seed) < F.col("probability")).alias("kept"),
                     *[f"{kind}_{m}" for m in MARGINS for kind in ("target", "expected")]))
 
 
 def mixing_report(df: DataFrame) -> DataFrame:
     """One row per document: its cell, tokens, probability, whether it is sampled, and its categories' shares."""
-    return mix_documents(df).drop("row")
+    return mix_documents(df, with_rows=False)
 
 
 def sample_to_targets(df: DataFrame) -> DataFrame:
