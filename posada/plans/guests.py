@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posada.operators.hotels import stay_nights
+from posada.functions.text import nfc
+from posada.operators.hotels import attach_hotel, stay_nights
 from posada.plans.channels import parse_reservation_messages, parsed_messages_sql
 from posada.plans.clients import CLIENT_PROFILE_HISTORY_SQL, client_profile_history
 from posada.plans.loaders import with_loaded
+from posada.session import run_dir
 
 SEGMENTS = 5
 MEASURES = ("n_reservas", "noches", "gasto")
+#: What the published statistics group by, from the most detailed level to the least.
+DETAIL = (("month_year", "id_hotel", "tipo_habitacion", "preferencia"), ("month_year", "id_hotel", "preferencia"),
+          ("id_hotel", "preferencia"), ("preferencia",))
 
 
 def client_retention(reservas: DataFrame) -> DataFrame:
@@ -28,6 +35,29 @@ def client_retention(reservas: DataFrame) -> DataFrame:
     return counts.select(name.alias("cohorte"), "meses", "n_clientes", (F.col("n_clientes") / cohort).alias("retencion"))
 
 
+def anonymous_guest_statistics(reservas: DataFrame, restaurantes: DataFrame, k: int = 5) -> DataFrame:
+    """Food requests in groups of at least ``k`` distinct clients, each reservation in the most detailed one that has them.
+
+    A level of ``DETAIL`` groups only what the levels before it have not released; the columns it leaves
+    out are null. Reservations that no level releases appear nowhere.
+    """
+    spark, path = reservas.sparkSession, run_dir(reservas.sparkSession, "guest-groups")
+    tidy = lambda c: nfc(F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))
+    (attach_hotel(reservas.where(F.col("id_cliente").isNotNull()), restaurantes)
+     .select(F.date_format("fecha_llegada", "yyyy-MM").alias("month_year"), F.col("id_hotel").cast("bigint").alias("id_hotel"),
+              tidy("tipo_habitacion").alias("tipo_habitacion"), tidy("preferencias_comida").alias("preferencia"), "id_cliente")
+     .groupBy(*DETAIL[0], "id_cliente").agg(F.count("*").alias("n")).write.parquet(path))
+    rest, levels = spark.read.parquet(path), []
+    for level, names in enumerate(DETAIL, 1):
+        groups = (rest.groupBy(*names).agg(F.sum("n").alias("n_reservas"), F.count_distinct("id_cliente").alias("n_clientes"))
+                  .where(F.col("n_clientes") >= k))
+        levels.append(groups.select(F.lit(level).alias("nivel"), *[F.col(c) if c in names else F.lit(None).cast(rest.schema[c].dataType).alias(c)
+                                                                    for c in DETAIL[0]], "n_reservas", "n_clientes"))
+        released = groups.select(*[F.col(c).alias(f"_{c}") for c in names])
+        rest = rest.join(released, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left_anti")
+    return reduce(DataFrame.unionByName, levels)
+
+
 def client_measures(clientes: DataFrame, reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
     """Per client the number of reservations, the nights and what the rooms cost; 0 where there is nothing to count.
 
@@ -103,3 +133,23 @@ PROFILE_AT_BOOKING_SQL = (
     "FROM m LEFT JOIN p ON p.id_cliente = m.id_cliente AND p.valido_desde <= timezone('UTC', m.ts_kafka) "
     "WHERE m.id_reserva IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY m.msg_offset ORDER BY p._id DESC NULLS LAST) = 1")
+
+
+def _anonymous_sql(k: int = 5) -> str:
+    tidy = lambda c: f"nfc_normalize(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')))"
+    steps = [f"l0 AS (SELECT strftime(fecha_llegada, '%Y-%m') AS month_year, h.id_hotel, {tidy('tipo_habitacion')} AS tipo_habitacion, "
+             f"{tidy('preferencias_comida')} AS preferencia, id_cliente, 0 AS nivel FROM reservas r "
+             "LEFT JOIN restaurantes h ON h.id_restaurante = r.id_restaurante WHERE id_cliente IS NOT NULL)"]
+    parts = []
+    for level, names in enumerate(DETAIL, 1):
+        group = ", ".join(names)
+        steps.append(f"l{level} AS (SELECT * EXCLUDE (nivel), CASE WHEN nivel > 0 THEN nivel WHEN count(DISTINCT id_cliente) "
+                     f"OVER (PARTITION BY nivel, {group}) >= {k} THEN {level} ELSE 0 END AS nivel FROM l{level - 1})")
+        shown = ", ".join(c if c in names else f"NULL AS {c}" for c in DETAIL[0])
+        parts.append(f"SELECT {level} AS nivel, {shown}, count(*) AS n_reservas, count(DISTINCT id_cliente) AS n_clientes "
+                     f"FROM l{len(DETAIL)} WHERE nivel = {level} GROUP BY {group}")
+    return with_loaded(f"SELECT * FROM (WITH {', '.join(steps)} {' UNION ALL '.join(parts)})", "reservas")
+
+
+# Each reservation is marked with the first level that releases it.
+ANONYMOUS_GUEST_STATISTICS_SQL = _anonymous_sql()

@@ -255,6 +255,16 @@ def room_free_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return rooms.room_free_periods(t.reservations, t.rooms)
 
 
+def move_refused_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return rooms.move_refused_stays(t.reservations, t.rooms, t.raw("habitaciones_hotel"))
+
+
+def anonymous_guest_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = HotelInputs(spark, base_dir)
+    return guests.anonymous_guest_statistics(t.reservations, t.restaurants)
+
+
 def hotel_monthly_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts of the reservations as the topic's messages have changed them."""
     t = HotelInputs(spark, base_dir)

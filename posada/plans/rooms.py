@@ -109,6 +109,57 @@ def settle_double_bookings(reservas: DataFrame) -> DataFrame:
             .select("id_reserva", "id_habitacion", blocker.isNull().alias("confirmada"), blocker.alias("id_bloqueo")))
 
 
+def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find rooms for refused stays; a hotel's rooms of a category come first, then their confirmed stays."""
+    group, booked = None, {}
+    for batch in batches:
+        ids, found = [], []
+        for hotel, category, kind, number, room, arrival, departure in zip(*(column.to_pylist() for column in batch.columns)):
+            if (hotel, category) != group:
+                group, booked = (hotel, category), {}
+            if kind == 0:
+                booked[room] = ([], [])
+                continue
+            if kind == 2:
+                places = ((r, bisect_right(departures, arrival), arrivals) for r, (arrivals, departures) in booked.items())
+                room = next((r for r, at, arrivals in places if at == len(arrivals) or arrivals[at] >= departure), None)
+                ids.append(number)
+                found.append(room)
+            if room is not None:
+                arrivals, departures = booked[room]
+                at = bisect_right(departures, arrival)
+                arrivals.insert(at, arrival)
+                departures.insert(at, departure)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int64())],
+                                         names=["id_reserva", "id_habitacion_nueva"])
+
+
+def move_refused_stays(reservas: DataFrame, habitaciones: DataFrame, habitaciones_hotel: DataFrame) -> DataFrame:
+    """Another room of the same hotel and category for each refused stay, or null; lower reservation numbers choose first.
+
+    Of the stays that ask for the same dates no more can move than there are rooms, so later
+    ones are left out before a hotel's stays of a category meet in one task. What is left
+    depends on rooms and dates, not on the number of reservations.
+    """
+    group, dates = ["id_hotel", "categoria"], ["desde", "hasta"]
+    stays = room_stays(reservas)
+    decided = decide_stays(stays)
+    refused = (stays.join(decided, ["id_habitacion", *dates]).where("bloqueo IS NOT NULL OR id_reserva != primera")
+               .select("id_reserva", "id_habitacion", *dates))
+    rooms = (habitaciones_hotel.join(habitaciones, "numero_habitacion").where("id_hotel IS NOT NULL AND categoria IS NOT NULL")
+             .select(F.col("numero_habitacion").alias("id_habitacion"), *group,
+                     F.count("*").over(Window.partitionBy(*group)).alias("n_rooms")))
+    row = lambda kind, number: [*group, F.lit(kind).alias("kind"), F.col(number).alias("number"), "id_habitacion", *dates]
+    same_dates = Window.partitionBy(*group, *dates).orderBy("id_reserva")
+    asking = (refused.join(rooms, "id_habitacion").withColumn("place", F.row_number().over(same_dates))
+              .where("place <= n_rooms").select(*row(2, "id_reserva")))
+    confirmed = decided.where("bloqueo IS NULL").join(rooms, "id_habitacion").select(*row(1, "primera"))
+    empty = rooms.withColumns({c: F.lit(None).cast("int") for c in dates}).select(*row(0, "id_habitacion"))
+    moved = (empty.unionByName(confirmed).unionByName(asking).repartition(*group)
+             .sortWithinPartitions(*group, "kind", "number").mapInArrow(_move, "id_reserva bigint, id_habitacion_nueva bigint"))
+    return refused.join(moved, "id_reserva", "left").select("id_reserva", "id_habitacion", "id_habitacion_nueva")
+
+
 def hotel_monthly_accounts(reservas: DataFrame, habitaciones: DataFrame, habitaciones_hotel: DataFrame) -> DataFrame:
     """Nights sold, nights available and income per hotel and month, with totals per hotel, per month and for all.
 

@@ -42,6 +42,29 @@ def test_double_bookings_of_the_tables(spark, folder):
     assert_same_rows(jobs.settle_double_bookings(spark, data_dir(folder)), settled_one_by_one(stays))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refused_stays_move_to_the_first_free_room(spark, folder):
+    base = data_dir(folder)
+    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+    hotels, kinds = dict(read("habitaciones_hotel")), {r[0]: r[1] for r in read("habitaciones")}
+    group = {room: (hotel, kinds[room]) for room, hotel in hotels.items() if hotel is not None and kinds.get(room) is not None}
+    stays = jobs.load_reservations(spark, base).where("id_habitacion IS NOT NULL AND fecha_salida > fecha_llegada")
+    stays = {r[0]: tuple(r) for r in stays.select("id_reserva", "id_habitacion", "fecha_llegada", "fecha_salida").collect()}
+    nights = lambda number: {stays[number][2] + dt.timedelta(i) for i in range((stays[number][3] - stays[number][2]).days)}
+    settled, taken, want = settled_one_by_one(stays.values()), defaultdict(set), []
+    for number, room, confirmed, _ in settled:
+        if confirmed:
+            taken[room] |= nights(number)
+    for number, room, confirmed, _ in settled:
+        if not confirmed:
+            own = nights(number)
+            new = next((r for r in sorted(group) if group[r] == group.get(room) and not taken[r] & own), None)
+            if new is not None:
+                taken[new] |= own
+            want.append((number, room, new))
+    assert_same_rows(jobs.move_refused_stays(spark, base), want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_accounts_add_up_every_night(spark, folder):
     base = data_dir(folder)
