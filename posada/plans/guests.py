Guest statistics move each reservation once instead of once per level

Symptom: anonymous_guest_statistics shuffled many times what it read: every level counted distinct clients and joined the released groups back to all reservations, and the later levels did the earlier ones' work again.
Evidence: on 0.033 GB of input the profiler counted 240 MB of shuffle written and 309 MB read, 54 exchanges and 10 sort-merge joins; loading the reservations takes 43 MB of that.
Fix: windows over a group's clients decide whether it is released, and a released group goes on as one row. Clients are first counted in eight parts per group, so a large group is spread over tasks. Each level is saved once and passes only the rest on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 514 s, shuffle 2.00 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.34 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 269 -> 135 MB; at 6 GB of input CPU 3126 -> 2066 s, shuffle 11.55 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.02 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 726 -> 534 s, shuffle 2.00 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.34 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 269 -> 135 MB.

@@ -21,6 +21,8 @@ MEASURES = ("n_reservas", "noches", "gasto")
 #: What the published statistics group by, from the most detailed level to the least.
 DETAIL = (("month_year", "id_hotel", "tipo_habitacion", "preferencia"), ("month_year", "id_hotel", "preferencia"),
           ("id_hotel", "preferencia"), ("preferencia",))
+#: Tasks that share the clients of one group.
+PARTS = 8
 
 
 def client_retention(reservas: DataFrame) -> DataFrame:
@@ -35,26 +37,48 @@ def client_retention(reservas: DataFrame) -> DataFrame:
     return counts.select(name.alias("cohorte"), "meses", "n_clientes", (F.col("n_clientes") / cohort).alias("retencion"))
 
 
+def _sum_large_groups(guests: DataFrame, names: tuple[str, ...], k: int) -> DataFrame:
+    """Groups with at least ``k`` clients as one row without ``id_cliente``; smaller groups keep a row per client."""
+    in_order = Window.partitionBy(*names).orderBy("id_cliente")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    large = F.col("clients") >= k
+    return (guests.withColumns({"clients": F.sum("n_clientes").over(whole), "stays": F.sum("n_reservas").over(whole),
+                                "place": F.row_number().over(in_order)})
+            .where(~large | (F.col("place") == 1))
+            .select(*names, F.when(~large, F.col("id_cliente")).alias("id_cliente"),
+                    F.when(large, F.col("stays")).otherwise(F.col("n_reservas")).alias("n_reservas"),
+                    F.when(large, F.col("clients")).otherwise(F.col("n_clientes")).alias("n_clientes")))
+
+
 def anonymous_guest_statistics(reservas: DataFrame, restaurantes: DataFrame, k: int = 5) -> DataFrame:
     """Food requests in groups of at least ``k`` distinct clients, each reservation in the most detailed one that has them.
 
     A level of ``DETAIL`` groups only what the levels before it have not released; the columns it leaves
     out are null. Reservations that no level releases appear nowhere.
+
+    A group's clients are first counted in ``PARTS`` parts, each in its own task. A part with ``k`` clients
+    is enough to release the group and goes on as one row, so even a very large group is never gathered whole.
     """
     spark, path = reservas.sparkSession, run_dir(reservas.sparkSession, "guest-groups")
     tidy = lambda c: nfc(F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))
-    (attach_hotel(reservas.where(F.col("id_cliente").isNotNull()), restaurantes)
-     .select(F.date_format("fecha_llegada", "yyyy-MM").alias("month_year"), F.col("id_hotel").cast("bigint").alias("id_hotel"),
-              tidy("tipo_habitacion").alias("tipo_habitacion"), tidy("preferencias_comida").alias("preferencia"), "id_cliente")
-     .groupBy(*DETAIL[0], "id_cliente").agg(F.count("*").alias("n")).write.parquet(path))
-    rest, levels = spark.read.parquet(path), []
+    rest = (attach_hotel(reservas.where(F.col("id_cliente").isNotNull()), restaurantes)
+            .select(F.date_format("fecha_llegada", "yyyy-MM").alias("month_year"), F.col("id_hotel").cast("bigint").alias("id_hotel"),
+                    tidy("tipo_habitacion").alias("tipo_habitacion"), tidy("preferencias_comida").alias("preferencia"), "id_cliente")
+            .withColumn("n_reservas", F.lit(1).cast("bigint")))
+    types, levels = dict(rest.dtypes), []
     for level, names in enumerate(DETAIL, 1):
-        groups = (rest.groupBy(*names).agg(F.sum("n").alias("n_reservas"), F.count_distinct("id_cliente").alias("n_clientes"))
-                  .where(F.col("n_clientes") >= k))
-        levels.append(groups.select(F.lit(level).alias("nivel"), *[F.col(c) if c in names else F.lit(None).cast(rest.schema[c].dataType).alias(c)
-                                                                    for c in DETAIL[0]], "n_reservas", "n_clientes"))
-        released = groups.select(*[F.col(c).alias(f"_{c}") for c in names])
-        rest = rest.join(released, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left_anti")
+        part = (*names, "part")
+        by_client = Window.partitionBy(*part).orderBy("id_cliente")
+        guests = (rest.withColumn("part", F.pmod(F.hash("id_cliente"), F.lit(PARTS)))
+                  .withColumns({"n_reservas": F.sum("n_reservas").over(by_client.rangeBetween(Window.currentRow, Window.currentRow)),
+                                "before": F.lag("id_cliente").over(by_client)})
+                  .where(~F.col("before").eqNullSafe(F.col("id_cliente"))).withColumn("n_clientes", F.lit(1).cast("bigint")))
+        _sum_large_groups(_sum_large_groups(guests, part, k), names, k).write.parquet(f"{path}/{level}")
+        groups = spark.read.parquet(f"{path}/{level}")
+        levels.append(groups.where("id_cliente IS NULL").select(
+            F.lit(level).alias("nivel"), *[F.col(c) if c in names else F.lit(None).cast(types[c]).alias(c) for c in DETAIL[0]],
+            "n_reservas", "n_clientes"))
+        rest = groups.where("id_cliente IS NOT NULL")
     return reduce(DataFrame.unionByName, levels)
 
 

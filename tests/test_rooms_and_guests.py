@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from posada.plans import guests, jobs, rooms
 from posada.schemas import CLIENTES, RESERVAS
@@ -109,6 +110,34 @@ def test_segments_hold_similar_clients(spark, folder):
     assert within <= 0.3 * squares(scaled)
 
 
+def test_each_stay_counts_in_the_most_detailed_group_with_enough_clients(spark):
+    """Large and small groups, clients with several stays and missing values; made up for the test."""
+    pick = random.Random(7)
+    rows = [(n, pick.choice([None, *range(60)]), pick.choice([None, 1, 2, 3, 9]), pick.choice([None, "Suite", " suite"]),
+             pick.choice(["Vegana", "vegana ", None, *"abcdefgh"]), pick.choice([None, "2024-01-05", "2024-01-31", "2024-02-01"])) for n in range(500)]
+    rows += [(1000 + n, n % 300, 1, "doble", "ninguna", "2024-03-01") for n in range(600)]
+    rows += [(2000 + n, 7, 1, "doble", "sin sal", "2024-03-01") for n in range(50)]
+    rows += [(3000 + n, n, 1 + n % 2 * 2, "doble", "cruda", "2024-03-01") for n in range(8)]
+    stays = spark.createDataFrame(rows, "id_reserva bigint, id_cliente bigint, id_restaurante bigint, tipo_habitacion string, "
+                                        "preferencias_comida string, dia string").withColumn("fecha_llegada", F.to_date("dia"))
+    hotels = {1: 10, 2: 10, 3: None}
+    tidy = lambda text: text and text.strip().lower()
+    rest = [((day and day[:7], hotels.get(place), tidy(kind), tidy(food)), client) for _, client, place, kind, food, day in rows if client is not None]
+    want = []
+    for level, kept in enumerate([(0, 1, 2, 3), (0, 1, 3), (1, 3), (3,)], 1):
+        groups = defaultdict(list)
+        for values, client in rest:
+            groups[tuple(v if i in kept else None for i, v in enumerate(values))].append((values, client))
+        large = {key: found for key, found in groups.items() if len({client for _, client in found}) >= 5}
+        want += [(level, *key, len(found), len({client for _, client in found})) for key, found in large.items()]
+        rest = [visit for key, found in groups.items() if key not in large for visit in found]
+    assert {w[0] for w in want} == {1, 2, 3, 4} and rest
+    found = guests.anonymous_guest_statistics(stays, spark.createDataFrame([*hotels.items()], "id_restaurante bigint, id_hotel bigint"))
+    assert_same_rows(found, want)
+    # Every level is saved once; putting them together moves no rows.
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_reservations(spark):
     none = spark.createDataFrame([], RESERVAS)
     some_rooms = spark.createDataFrame([(1, None), (2, None)], "numero_habitacion bigint, tarifa_por_noche decimal(12,2)")
