@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from posada.operators.intervals import change_points
 from posada.plans.loaders import with_loaded
+from posada.session import run_dir
 
 
 def room_use(stays: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find rooms for refused stays; a hotel's rooms of a category come first, then their confirmed stays."""
     group, booked = None, {}
     for batch in batches:
-        ids, found = [], []
+        ids, own, found = [], [], []
         for hotel, category, kind, number, room, arrival, departure in zip(*(column.to_pylist() for column in batch.columns)):
             if (hotel, category) != group:
                 group, booked = (hotel, category), {}
@@ -121,17 +122,18 @@ def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 booked[room] = ([], [])
                 continue
             if kind == 2:
+                ids.append(number)
+                own.append(room)
                 places = ((r, bisect_right(departures, arrival), arrivals) for r, (arrivals, departures) in booked.items())
                 room = next((r for r, at, arrivals in places if at == len(arrivals) or arrivals[at] >= departure), None)
-                ids.append(number)
                 found.append(room)
             if room is not None:
                 arrivals, departures = booked[room]
                 at = bisect_right(departures, arrival)
                 arrivals.insert(at, arrival)
                 departures.insert(at, departure)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int64())],
-                                         names=["id_reserva", "id_habitacion_nueva"])
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (ids, own, found)],
+                                         names=["id_reserva", "id_habitacion", "id_habitacion_nueva"])
 
 
 def move_refused_stays(reservas: DataFrame, habitaciones: DataFrame, habitaciones_hotel: DataFrame) -> DataFrame:
@@ -144,20 +146,26 @@ def move_refused_stays(reservas: DataFrame, habitaciones: DataFrame, habitacione
     group, dates = ["id_hotel", "categoria"], ["desde", "hasta"]
     stays = room_stays(reservas)
     decided = decide_stays(stays)
-    refused = (stays.join(decided, ["id_habitacion", *dates]).where("bloqueo IS NOT NULL OR id_reserva != primera")
-               .select("id_reserva", "id_habitacion", *dates))
-    rooms = (habitaciones_hotel.join(habitaciones, "numero_habitacion").where("id_hotel IS NOT NULL AND categoria IS NOT NULL")
-             .select(F.col("numero_habitacion").alias("id_habitacion"), *group,
-                     F.count("*").over(Window.partitionBy(*group)).alias("n_rooms")))
+    kept = decided.where("bloqueo IS NULL")
+    # Loading leaves the reservations dealt out by number, so this join moves only the numbers of the confirmed ones.
+    refused = stays.join(kept.select(F.col("primera").alias("id_reserva")), "id_reserva", "left_anti")
+    path = run_dir(reservas.sparkSession, "rooms")
+    (habitaciones_hotel.join(habitaciones, "numero_habitacion").where("id_hotel IS NOT NULL AND categoria IS NOT NULL")
+     .select(F.col("numero_habitacion").alias("id_habitacion"), *group,
+             F.count("*").over(Window.partitionBy(*group)).alias("n_rooms")).write.parquet(path))
+    # Read back, the list has a known size, by which Spark can tell whether stays must be moved to join it.
+    rooms = reservas.sparkSession.read.parquet(path)
     row = lambda kind, number: [*group, F.lit(kind).alias("kind"), F.col(number).alias("number"), "id_habitacion", *dates]
     same_dates = Window.partitionBy(*group, *dates).orderBy("id_reserva")
-    asking = (refused.join(rooms, "id_habitacion").withColumn("place", F.row_number().over(same_dates))
-              .where("place <= n_rooms").select(*row(2, "id_reserva")))
-    confirmed = decided.where("bloqueo IS NULL").join(rooms, "id_habitacion").select(*row(1, "primera"))
+    ranked = (refused.join(rooms, "id_habitacion", "left")
+              .withColumn("may_move", F.coalesce(F.row_number().over(same_dates) <= F.col("n_rooms"), F.lit(False))))
+    confirmed = kept.join(rooms, "id_habitacion").select(*row(1, "primera"))
     empty = rooms.withColumns({c: F.lit(None).cast("int") for c in dates}).select(*row(0, "id_habitacion"))
-    moved = (empty.unionByName(confirmed).unionByName(asking).repartition(*group)
-             .sortWithinPartitions(*group, "kind", "number").mapInArrow(_move, "id_reserva bigint, id_habitacion_nueva bigint"))
-    return refused.join(moved, "id_reserva", "left").select("id_reserva", "id_habitacion", "id_habitacion_nueva")
+    placed = (empty.unionByName(confirmed).unionByName(ranked.where("may_move").select(*row(2, "id_reserva"))).repartition(*group)
+              .sortWithinPartitions(*group, "kind", "number")
+              .mapInArrow(_move, "id_reserva bigint, id_habitacion bigint, id_habitacion_nueva bigint"))
+    return placed.unionByName(ranked.where(~F.col("may_move")).select(
+        "id_reserva", "id_habitacion", F.lit(None).cast("bigint").alias("id_habitacion_nueva")))
 
 
 def hotel_monthly_accounts(reservas: DataFrame, habitaciones: DataFrame, habitaciones_hotel: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -43,16 +44,10 @@ def test_double_bookings_of_the_tables(spark, folder):
     assert_same_rows(jobs.settle_double_bookings(spark, data_dir(folder)), settled_one_by_one(stays))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_refused_stays_move_to_the_first_free_room(spark, folder):
-    base = data_dir(folder)
-    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
-    hotels, kinds = dict(read("habitaciones_hotel")), {r[0]: r[1] for r in read("habitaciones")}
-    group = {room: (hotel, kinds[room]) for room, hotel in hotels.items() if hotel is not None and kinds.get(room) is not None}
-    stays = jobs.load_reservations(spark, base).where("id_habitacion IS NOT NULL AND fecha_salida > fecha_llegada")
-    stays = {r[0]: tuple(r) for r in stays.select("id_reserva", "id_habitacion", "fecha_llegada", "fecha_salida").collect()}
+def moved_one_by_one(stays, group):
+    """Look through all rooms with the booked room's hotel and category; ``stays`` by number, ``group`` by room."""
     nights = lambda number: {stays[number][2] + dt.timedelta(i) for i in range((stays[number][3] - stays[number][2]).days)}
-    settled, taken, want = settled_one_by_one(stays.values()), defaultdict(set), []
+    settled, taken, rows = settled_one_by_one(stays.values()), defaultdict(set), []
     for number, room, confirmed, _ in settled:
         if confirmed:
             taken[room] |= nights(number)
@@ -62,8 +57,35 @@ def test_refused_stays_move_to_the_first_free_room(spark, folder):
             new = next((r for r in sorted(group) if group[r] == group.get(room) and not taken[r] & own), None)
             if new is not None:
                 taken[new] |= own
-            want.append((number, room, new))
-    assert_same_rows(jobs.move_refused_stays(spark, base), want)
+            rows.append((number, room, new))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refused_stays_move_to_the_first_free_room(spark, folder):
+    base = data_dir(folder)
+    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+    hotels, kinds = dict(read("habitaciones_hotel")), {r[0]: r[1] for r in read("habitaciones")}
+    group = {room: (hotel, kinds[room]) for room, hotel in hotels.items() if hotel is not None and kinds.get(room) is not None}
+    stays = jobs.load_reservations(spark, base).where("id_habitacion IS NOT NULL AND fecha_salida > fecha_llegada")
+    stays = {r[0]: tuple(r) for r in stays.select("id_reserva", "id_habitacion", "fecha_llegada", "fecha_salida").collect()}
+    assert_same_rows(jobs.move_refused_stays(spark, base), moved_one_by_one(stays, group))
+
+
+def test_refused_stays_of_crowded_and_unknown_rooms(spark):
+    pick = random.Random(5)
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    stays = {n: (n, pick.choice([1, 2, 3, 4, 5, 6, 7, 99, None]), start := day(pick.randint(0, 20)), start + dt.timedelta(pick.randint(0, 3)))
+             for n in range(400)}
+    owned, kinds = {1: 1, 2: 1, 3: 1, 4: 1, 5: 2, 6: None, 7: 2}, {1: "doble", 2: "doble", 3: "doble", 4: "suite", 5: "doble", 6: "doble", 7: None}
+    table = lambda rows, schema: spark.createDataFrame([*rows], schema)
+    found = rooms.move_refused_stays(
+        table(stays.values(), "id_reserva bigint, id_habitacion bigint, fecha_llegada date, fecha_salida date"),
+        table(kinds.items(), "numero_habitacion bigint, categoria string"), table(owned.items(), "numero_habitacion bigint, id_hotel bigint"))
+    group = {room: (owned[room], kinds[room]) for room in owned if owned[room] and kinds[room]}
+    assert_same_rows(found, moved_one_by_one({n: s for n, s in stays.items() if s[1] and s[3] > s[2]}, group))
+    # Stays are not moved by room and dates to learn which were refused.
+    assert not re.search(r"Join \[id_habitacion#\w+, desde", found._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
