Change log joins loaded reservations where they lie

Symptom: reservation_change_log shuffled all loaded reservations twice, though only those that a message names matter: once to load them, and again together with the messages.
Evidence: on 0.048 GB of input the profiler counted 151 MB of shuffle written and read, of which loading takes 53 MB and the second move of reservations and messages 99 MB.
Fix: messages are compared among themselves, and only a reservation's first message with its loaded row. The rows are joined by reservation number, by which loading has already dealt them out, so only messages move. Values become text after the shuffle instead of before it.
Effect: at 1 GB of input CPU 574 -> 540 s, shuffle 1.55 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 2374 -> 2280 s, shuffle 9.24 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 548 -> 500 s, shuffle 1.55 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -84,19 +84,21 @@ def reservation_change_log(reservas: DataFrame, messages: DataFrame) -> DataFram
 
     A reservation's versions are its loaded row, if any, and then its messages by offset,
     partition and topic. The first version changes nothing.
+
+    Only a reservation's first message is compared with the loaded row. Loading leaves the rows
+    dealt out by reservation number, so they are joined where they lie and only messages are moved.
     """
     source = ["topic", "particion", "msg_offset", "ts_kafka"]
     fields = [c for c in RESERVATION_COLUMNS if c != "id_reserva"]
-    values = F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("state")
-    versions = (parse_reservation_messages(messages, "topic", "particion").select("id_reserva", *source, values)
-                .unionByName(reservas.select("id_reserva", values), allowMissingColumns=True))
-    # The loaded row has no offset, and nulls come first.
     in_order = Window.partitionBy("id_reserva").orderBy("msg_offset", "particion", "topic")
-    changes = F.array(*[F.struct(F.lit(c).alias("campo"), F.col("before")[c].alias("antes"), F.col("state")[c].alias("despues"))
-                        for c in fields])
+    versions = (parse_reservation_messages(messages, "topic", "particion").select("id_reserva", *source, F.struct(*fields).alias("state"))
+                .withColumn("before", F.lag("state").over(in_order))
+                .join(reservas.select("id_reserva", F.struct(*fields).alias("loaded")), "id_reserva", "left")
+                .withColumn("before", F.coalesce("before", "loaded")))
+    changes = F.array(*[F.struct(F.lit(c).alias("campo"), F.col("before")[c].cast("string").alias("antes"),
+                                 F.col("state")[c].cast("string").alias("despues")) for c in fields])
     changed = F.filter(changes, lambda c: ~c["antes"].eqNullSafe(c["despues"]))
-    return (versions.withColumn("before", F.lag("state").over(in_order)).where(F.col("before").isNotNull())
-            .select(*source, "id_reserva", F.inline(changed)))
+    return versions.where(F.col("before").isNotNull()).select(*source, "id_reserva", F.inline(changed))
 
 
 def merge_reservations(table: KeyedTable, messages: DataFrame) -> None:

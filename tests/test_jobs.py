@@ -10,8 +10,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from posada.plans import forecast, jobs, lake, prediction, report
+from posada.plans import channels, forecast, jobs, lake, loaders, prediction, report
 from posada.plans.inputs import HotelInputs
+from posada.schemas import RAW
 
 
 def test_publish_reservations_messages(spark, sf001):
@@ -242,6 +243,23 @@ def test_reservation_upsert_is_idempotent(spark, sf001):
     assert once.select("id_reserva").distinct().count() == once.count()
 
 
+def test_change_log_compares_each_version_with_the_one_before(spark):
+    """The blocks and messages are made up for the test."""
+    blocks = [(1, "*** Reserva 1 ***\nID Cliente: 5\nFecha Llegada: 2024-01-02"), (2, "*** Reserva 2 ***\nID Cliente: 6"),
+              (3, "*** Reserva 1 ***\nID Cliente: 7\nFecha Llegada: 2024-01-02")]
+    sent = [(4, 0, {"ID Reserva": "1", "ID Cliente": "8"}), (3, 1, {"ID Reserva": "1", "ID Cliente": "7", "Fecha Llegada": "2024-01-02"}),
+            (5, 0, {"ID Reserva": "9", "Tipo Habitacion": "Suite"}), (5, 1, {"ID Reserva": "9", "Tipo Habitacion": "suite"}),
+            (6, 0, {"ID Reserva": "x", "ID Cliente": "8"}), (7, 0, {"ID Reserva": "9", "Tipo Habitacion": "suite"})]
+    when = dt.datetime(2024, 1, 1)
+    messages = spark.createDataFrame([(offset, part, "reservas", when, None, bytearray(json.dumps(m).encode())) for offset, part, m in sent],
+                                     RAW["reserva_mensajes"])
+    log = channels.reservation_change_log(loaders.load_reservations(spark.createDataFrame(blocks, RAW["reserva_bloques"])), messages)
+    assert sorted(tuple(r)[1:3] + tuple(r)[4:] for r in log.collect()) == [
+        (0, 4, 1, "fecha_llegada", "2024-01-02", None), (0, 4, 1, "id_cliente", "7", "8"), (1, 5, 9, "tipo_habitacion", "Suite", "suite")]
+    # Loaded reservations are not mixed with the messages, which would move all of them once more.
+    assert "Union" not in log._jdf.queryExecution().executedPlan().toString()
+
+
 def test_user_function_gets_whole_numbers_from_a_nullable_column(spark):
     from posada.functions.udf import apply_function
     df = spark.createDataFrame([(1,), (None,)], "n bigint")
