@@ -115,9 +115,9 @@ def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     group, booked = None, {}
     for batch in batches:
         ids, own, found = [], [], []
-        for hotel, category, kind, number, room, arrival, departure in zip(*(column.to_pylist() for column in batch.columns)):
-            if (hotel, category) != group:
-                group, booked = (hotel, category), {}
+        for own_group, kind, number, room, arrival, departure in zip(*(column.to_pylist() for column in batch.columns)):
+            if own_group != group:
+                group, booked = own_group, {}
             if kind == 0:
                 booked[room] = ([], [])
                 continue
@@ -143,26 +143,29 @@ def move_refused_stays(reservas: DataFrame, habitaciones: DataFrame, habitacione
     ones are left out before a hotel's stays of a category meet in one task. What is left
     depends on rooms and dates, not on the number of reservations.
     """
-    group, dates = ["id_hotel", "categoria"], ["desde", "hasta"]
+    dates = ["desde", "hasta"]
     stays = room_stays(reservas)
     decided = decide_stays(stays)
     kept = decided.where("bloqueo IS NULL")
     # Loading leaves the reservations dealt out by number, so this join moves only the numbers of the confirmed ones.
     refused = stays.join(kept.select(F.col("primera").alias("id_reserva")), "id_reserva", "left_anti")
-    path = run_dir(reservas.sparkSession, "rooms")
+    # Rooms of the same hotel and category are known by the first of them, which is shorter to move than both.
+    alike, path = Window.partitionBy("id_hotel", "categoria"), run_dir(reservas.sparkSession, "rooms")
     (habitaciones_hotel.join(habitaciones, "numero_habitacion").where("id_hotel IS NOT NULL AND categoria IS NOT NULL")
-     .select(F.col("numero_habitacion").alias("id_habitacion"), *group,
-             F.count("*").over(Window.partitionBy(*group)).alias("n_rooms")).write.parquet(path))
+     .select(F.col("numero_habitacion").alias("id_habitacion"), F.min("numero_habitacion").over(alike).alias("first_room"),
+             F.count("*").over(alike).alias("n_rooms")).write.parquet(path))
     # Read back, the list has a known size, by which Spark can tell whether stays must be moved to join it.
     rooms = reservas.sparkSession.read.parquet(path)
-    row = lambda kind, number: [*group, F.lit(kind).alias("kind"), F.col(number).alias("number"), "id_habitacion", *dates]
-    same_dates = Window.partitionBy(*group, *dates).orderBy("id_reserva")
+    row = lambda kind, number: ["first_room", F.lit(kind).alias("kind"), F.col(number).alias("number"), "id_habitacion", *dates]
+    same_dates = Window.partitionBy("first_room", *dates).orderBy("id_reserva")
     ranked = (refused.join(rooms, "id_habitacion", "left")
               .withColumn("may_move", F.coalesce(F.row_number().over(same_dates) <= F.col("n_rooms"), F.lit(False))))
     confirmed = kept.join(rooms, "id_habitacion").select(*row(1, "primera"))
     empty = rooms.withColumns({c: F.lit(None).cast("int") for c in dates}).select(*row(0, "id_habitacion"))
-    placed = (empty.unionByName(confirmed).unionByName(ranked.where("may_move").select(*row(2, "id_reserva"))).repartition(*group)
-              .sortWithinPartitions(*group, "kind", "number")
+    # A fixed number of tasks: merged by their size, which is small, the searches would take few long ones.
+    tasks = int(reservas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (empty.unionByName(confirmed).unionByName(ranked.where("may_move").select(*row(2, "id_reserva"))).repartition(tasks, "first_room")
+              .sortWithinPartitions("first_room", "kind", "number")
               .mapInArrow(_move, "id_reserva bigint, id_habitacion bigint, id_habitacion_nueva bigint"))
     return placed.unionByName(ranked.where(~F.col("may_move")).select(
         "id_reserva", "id_habitacion", F.lit(None).cast("bigint").alias("id_habitacion_nueva")))
